@@ -8,7 +8,7 @@ absent, null or mistyped ones.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Wire shapes of the two record kinds carried by the logs.
@@ -25,6 +25,29 @@ def is_json_object(text: Column | str) -> Column:
     return F.coalesce(F.json_object_keys(_c(text)).isNotNull(), F.lit(False))
 
 
+def with_parsed(df: DataFrame, text: Column | str, schema: str, out: str) -> DataFrame:
+    """Add struct ``out``: the typed fields of ``text`` plus ``_ok``, whether it is one
+    complete JSON object.
+
+    The value is parsed once, in its own projection.  Only values the typed parse
+    flags as corrupt (cut off, not JSON, or holding a mistyped field) are checked a
+    second time, to tell a malformed text from an object with a mistyped field.
+    """
+    t = _c(text)
+    raw = "_raw_" + out
+    parse = F.from_json(t, f"{schema}, _corrupt string",
+                        {"columnNameOfCorruptRecord": "_corrupt", "allowNonNumericNumbers": "false"})
+    # The parse is produced by a one-element generator: the optimizer cannot push
+    # later filters on the decoded fields below it, so it never copies the parse
+    # into each filter predicate and every value is parsed exactly once.
+    parsed = df.select("*", F.inline(F.array(F.struct(parse.alias(raw), t.alias("_text_" + out)))))
+    r, tc = F.col(raw), F.col("_text_" + out)
+    ok = (F.when(tc.isNull(), F.lit(False))
+           .when(r["_corrupt"].isNull(), r.isNotNull())
+           .otherwise(is_json_object(tc)))
+    return parsed.withColumn(out, r.withField("_ok", ok)).drop(raw, "_text_" + out)
+
+
 def decode_json(text: Column | str, schema: str) -> Column:
     """Typed struct of ``text``; null when it is not a complete JSON object."""
     t = _c(text)

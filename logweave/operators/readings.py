@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweave.functions.json import READING_SCHEMA, is_json_object
+from logweave.functions.json import READING_SCHEMA, with_parsed
 from logweave.operators.scans import running_max_before
 
 INDOOR, OUTDOOR = "temp-indoor", "temp-outdoor"
@@ -31,19 +31,19 @@ def decode_readings(log: DataFrame) -> DataFrame:
     Keeps the record coordinates and time; fields are null unless status is 'ok'.
     """
     text = F.col("value").cast("string")
-    ok = is_json_object(text)
-    j = F.from_json(text, READING_SCHEMA)
-    status = (F.when(F.col("value").isNull(), F.lit("tombstone"))
+    base = log.select("topic", "partition", "offset", "timestamp",
+                      F.col("key").cast("string").alias("key"), text.alias("value_text"))
+    parsed = with_parsed(base, "value_text", READING_SCHEMA, "_j")
+    ok = F.col("_j._ok")
+    status = (F.when(F.col("value_text").isNull(), F.lit("tombstone"))
                .when(~ok, F.lit("corrupt")).otherwise(F.lit("ok")))
-    return log.select(
-        "topic", "partition", "offset", "timestamp",
-        F.col("key").cast("string").alias("key"),
-        text.alias("value_text"),
+    return parsed.select(
+        "topic", "partition", "offset", "timestamp", "key", "value_text",
         status.alias("status"),
-        F.when(ok, j["id"]).alias("reading_id"),
-        F.when(ok, j["sensorId"]).alias("sensor_id"),
-        F.when(ok, j["value"]).alias("value"),
-        F.when(ok, j["timestamp"]).alias("t_ms"),
+        F.when(ok, F.col("_j.id")).alias("reading_id"),
+        F.when(ok, F.col("_j.sensorId")).alias("sensor_id"),
+        F.when(ok, F.col("_j.value")).alias("value"),
+        F.when(ok, F.col("_j.timestamp")).alias("t_ms"),
     )
 
 

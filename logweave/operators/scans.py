@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweave.session import checkpoint_dir
+from logweave.session import materialize
 
 
 _EXACT = "decimal(38,10)"
@@ -40,12 +40,17 @@ def running_max_before(df: DataFrame, keys: Sequence[str], order: str, value: st
     keys = list(keys)
     contrib = F.when(where, F.col(value)) if where is not None else F.col(value)
     b = df.withColumns({"_blk": block, "_contrib": contrib})
-    inner = Window.partitionBy(*keys, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    b = b.withColumn("_inner", F.max("_contrib").over(inner))
-    summary = b.groupBy(*keys, "_blk").agg(F.max("_contrib").alias("_bmax"))
+    part = Window.partitionBy(*keys, "_blk")
+    b = b.withColumns({
+        "_inner": F.max("_contrib").over(part.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)),
+        # The block summary comes from the windowed rows, so the summary and the
+        # rows share one shuffle instead of reading and decoding the input twice.
+        "_bmax": F.max("_contrib").over(part),
+    })
+    summary = b.groupBy(*keys, "_blk").agg(F.max("_bmax").alias("_bmax"))
     carry_w = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.withColumn("_carry", F.max("_bmax").over(carry_w)).drop("_bmax")
-    return (b.join(summary, [*keys, "_blk"], "left")
+    return (b.drop("_bmax").join(summary, [*keys, "_blk"], "left")
              .withColumn(out, F.greatest("_carry", "_inner"))
              .drop("_blk", "_contrib", "_inner", "_carry"))
 
@@ -59,12 +64,13 @@ def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str], bloc
     """
     keys, order = list(keys), list(order)
     b = df.withColumn("_blk", block)
-    inner = Window.partitionBy(*keys, "_blk").orderBy(*order)
-    b = b.withColumn("_inner", F.row_number().over(inner))
-    summary = b.groupBy(*keys, "_blk").agg(F.count(F.lit(1)).alias("_bn"))
+    part = Window.partitionBy(*keys, "_blk")
+    b = b.withColumns({"_inner": F.row_number().over(part.orderBy(*order)),
+                       "_bn": F.count(F.lit(1)).over(part)})
+    summary = b.groupBy(*keys, "_blk").agg(F.max("_bn").alias("_bn"))
     carry_w = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.withColumn("_carry", F.coalesce(F.sum("_bn").over(carry_w), F.lit(0))).drop("_bn")
-    return (b.join(summary, [*keys, "_blk"], "left")
+    return (b.drop("_bn").join(summary, [*keys, "_blk"], "left")
              .withColumn(out, (F.col("_carry") + F.col("_inner")).cast("long"))
              .drop("_blk", "_inner", "_carry"))
 
@@ -89,13 +95,18 @@ def gap_integral(df: DataFrame, keys: Sequence[str], order: Sequence[str], time:
     b = b.withColumn("_step", F.when(F.col("_prev_t").isNotNull(),
                                      (F.col("_w") * (F.col(time) - F.col("_prev_t"))).cast(_EXACT))
                                .otherwise(F.lit(0).cast(_EXACT)))
-    run = Window.partitionBy(*keys, "_blk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    b = b.withColumn("_inner", F.sum("_step").over(run))
+    part = Window.partitionBy(*keys, "_blk")
+    run = part.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    b = b.withColumns({
+        "_inner": F.sum("_step").over(run),
+        "_bsum": F.sum("_step").over(part),
+        "_first_t": F.min(time).over(part),
+        "_last_t": F.max(time).over(part),
+        "_first_w": F.max(F.when(F.col("_rn") == 1, F.col("_w"))).over(part),
+    })
     summary = (b.groupBy(*keys, "_blk")
-                .agg(F.sum("_step").alias("_bsum"),
-                     F.min(time).alias("_first_t"),
-                     F.max(time).alias("_last_t"),
-                     F.max(F.when(F.col("_rn") == 1, F.col("_w"))).alias("_first_w")))
+                .agg(*[F.max(c).alias(c) for c in ("_bsum", "_first_t", "_last_t", "_first_w")]))
+    b = b.drop("_bsum", "_first_t", "_last_t", "_first_w")
     sw = Window.partitionBy(*keys).orderBy("_blk")
     summary = summary.withColumn("_prev_last", F.lag("_last_t").over(sw))
     summary = summary.withColumn(
@@ -124,8 +135,7 @@ def number_rows(df: DataFrame, order: Sequence[Column], out: str = "position",
     """
     sorted_df = df.orderBy(*order)
     if spark_checkpoint:
-        checkpoint_dir(df.sparkSession)
-        sorted_df = sorted_df.checkpoint(eager=True)
+        sorted_df = materialize(sorted_df)
     tagged = sorted_df.withColumns({"_pid": F.spark_partition_id(),
                                     "_mid": F.monotonically_increasing_id()})
     # monotonically_increasing_id = partition id in the upper 31 bits, row index below.

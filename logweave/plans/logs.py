@@ -12,13 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.functions.json import QUOTE_SCHEMA, decode_json, decode_json_map, encode_json, is_json_object
+from logweave.functions.json import QUOTE_SCHEMA, decode_json_map, encode_json, is_json_object, with_parsed
 from logweave.operators.aggregates import (compact_latest, count_by, end_offsets, next_offsets,
                                            partition_skew, size_stats)
 from logweave.operators.readings import INDOOR, decode_readings, in_bounds
 from logweave.operators.routing import route_by_integer, route_by_ordinal, route_hot_keys
 from logweave.operators.scans import number_rows, running_max_before
-from logweave.sources.tables import load_table
+from logweave.session import materialize
+from logweave.sources.tables import load_log, load_table
 from logweave.sources.topics import as_text, resume_from_offsets
 
 # Stock symbols the price partitioner knows, in partition order.
@@ -28,11 +29,11 @@ HOT_SENSORS = ["hf-sensor-01", "hf-sensor-02"]
 
 
 def _temps(spark, data_dir):
-    return load_table(spark, data_dir, "temperature_log")
+    return load_log(spark, data_dir, "temperature_log")
 
 
 def _quotes(spark, data_dir):
-    return load_table(spark, data_dir, "quote_log")
+    return load_log(spark, data_dir, "quote_log")
 
 
 # ---------------------------------------------------------------- compaction and counts
@@ -76,10 +77,11 @@ def partition_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- quotes
 
 def decoded_quotes(log: DataFrame) -> DataFrame:
+    """Quote records whose value is one complete JSON object, with the typed quote ``q``."""
     text = F.col("value").cast("string")
-    q = decode_json(text, QUOTE_SCHEMA)
-    return log.where(is_json_object(text)).select(
-        "topic", "partition", "offset", "timestamp", text.alias("value_text"), q.alias("q"))
+    base = log.select("topic", "partition", "offset", "timestamp", text.alias("value_text"))
+    parsed = with_parsed(base, "value_text", QUOTE_SCHEMA, "q")
+    return parsed.where(F.col("q._ok"))
 
 
 def encode_quotes_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,7 +196,8 @@ def latest_reading_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event time of every decodable reading: payload, else partition stream time, else append."""
-    d = decode_readings(_temps(spark, data_dir)).where(F.col("status") == "ok")
+    d = materialize(decode_readings(_temps(spark, data_dir)).where(F.col("status") == "ok")
+                    .select("topic", "partition", "offset", "timestamp", "t_ms"))
     append_ms = F.unix_millis("timestamp")
     first = d.groupBy("topic", "partition").agg(F.min("offset").alias("_first"))
     d = d.join(first, ["topic", "partition"])

@@ -20,7 +20,8 @@ from logweave.operators.readings import (HIGH, HIGH_AVERAGING, INDOOR, LOW, OUTD
 from logweave.operators.scans import gap_integral
 from logweave.operators.windows import (closed_windows, window_average, window_changelog,
                                         window_counts, window_stats)
-from logweave.sources.tables import load_table
+from logweave.session import materialize
+from logweave.sources.tables import load_log
 
 JOIN_WITHIN_MS = 1000
 # Time blocks of the blocked running integrals: pairs come one per window, so an
@@ -30,7 +31,20 @@ READING_BLOCK_MS = 10_000
 
 
 def temperature_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "temperature_log")
+    return load_log(spark, data_dir, "temperature_log")
+
+
+READING_COLUMNS = ["topic", "partition", "offset", "timestamp", "sensor_id", "value", "t_ms"]
+
+
+def readings_of(log: DataFrame, low: float = LOW, high: float = HIGH) -> DataFrame:
+    """Valid readings, decoded once and written to the checkpoint folder.
+
+    Lateness, window statistics and the closed-window test each read these rows;
+    materialising the narrow typed rows means the JSON of the log is parsed once
+    rather than once per branch of the plan.
+    """
+    return materialize(valid_readings(decode_readings(log), low, high).select(*READING_COLUMNS))
 
 
 # ---------------------------------------------------------------- heating bill
@@ -41,7 +55,7 @@ def heating_pairs(log: DataFrame, size_ms: int = WINDOW_MS,
 
     Columns: sensor_id, indoor_window_ms, outdoor_window_ms, time_ms, difference.
     """
-    valid = valid_readings(decode_readings(log))
+    valid = readings_of(log)
     counted = with_lateness(valid, size_ms).where(~F.col("late"))
     stats = (counted.groupBy("topic", "sensor_id", "window_ms")
                     .agg(F.avg("value").alias("mean"), F.max("t_ms").alias("last_ms")))
@@ -71,7 +85,8 @@ def bill_from_pairs(pairs: DataFrame, clamp: bool = True) -> DataFrame:
 
 def heating_bill_of(log: DataFrame, clamp: bool = True, size_ms: int = WINDOW_MS,
                     within_ms: int = JOIN_WITHIN_MS) -> DataFrame:
-    return bill_from_pairs(heating_pairs(log, size_ms, within_ms), clamp)
+    # Pairs are few (one per window pair); the blocked integral reads them twice.
+    return bill_from_pairs(materialize(heating_pairs(log, size_ms, within_ms)), clamp)
 
 
 def heating_bill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,8 +129,7 @@ def bill_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- window jobs
 
 def counted_of(log: DataFrame, high: float = HIGH, size_ms: int = WINDOW_MS) -> DataFrame:
-    valid = valid_readings(decode_readings(log), LOW, high)
-    return with_lateness(valid, size_ms).where(~F.col("late"))
+    return with_lateness(readings_of(log, LOW, high), size_ms).where(~F.col("late"))
 
 
 def window_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +150,7 @@ def window_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def window_stats_final_of(log: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
-    valid = valid_readings(decode_readings(log))
+    valid = readings_of(log)
     counted = with_lateness(valid, size_ms).where(~F.col("late"))
     closed = closed_windows(window_stats(counted), topic_stream_end(valid), size_ms)
     return closed.select("topic", "sensor_id", "window_ms", "n", "total", "mean",
@@ -226,8 +240,7 @@ def sensor_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid reading with its window and whether it arrived after the window closed."""
-    v = valid_readings(decode_readings(temperature_log(spark, data_dir)))
-    flagged = with_lateness(v, WINDOW_MS)
+    flagged = with_lateness(readings_of(temperature_log(spark, data_dir)), WINDOW_MS)
     return flagged.select("topic", "partition", "offset", "sensor_id",
                           F.col("t_ms"), "window_ms", "late")
 
@@ -248,7 +261,7 @@ def interval_join_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_integral(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running time integral of each sensor's valid readings per topic."""
-    v = valid_readings(decode_readings(temperature_log(spark, data_dir)))
+    v = readings_of(temperature_log(spark, data_dir))
     out = gap_integral(v, ["topic", "sensor_id"], ["t_ms", "partition", "offset"], "t_ms",
                        F.col("value"), F.floor(F.col("t_ms") / F.lit(READING_BLOCK_MS)))
     return out.select("topic", "partition", "offset", "sensor_id", "t_ms", "integral")

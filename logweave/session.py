@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here relies on: UTC wall clock, adaptive execution with
 # skew-join splitting, and Arrow for the few pandas-backed operators.
@@ -31,16 +33,31 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or keep streaming state write below it, so it must be
-    a folder every executor can reach (HDFS, S3, a shared mount).
+    a folder every executor can reach (HDFS, S3, a shared mount).  When the
+    session names none, a folder below the SQL warehouse (itself shared on a
+    cluster) is used and registered for the session.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
+        path = warehouse.rstrip("/") + "/_checkpoints"
     spark.sparkContext.setCheckpointDir(path)
-    return path.rstrip("/")
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared checkpoint folder and read it back.
+
+    Used where one intermediate result feeds several branches of a plan (so it is
+    not recomputed per branch) and to cut long lineage.  The table is written in
+    one pass (an RDD checkpoint would compute its input twice), keeps column
+    pruning and filter pushdown for the readers, and, unlike a local checkpoint,
+    survives the loss of an executor.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, "tables", uuid.uuid4().hex)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def scratch_path(spark: SparkSession, *parts: str) -> str:
