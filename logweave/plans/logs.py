@@ -477,3 +477,49 @@ FIRM_CDC_APPLY_SQL = """
 WITH c AS (SELECT *, CASE WHEN op = 'd' THEN before.id ELSE after.id END AS fid FROM firm_changes),
 l AS (SELECT *, row_number() OVER (PARTITION BY fid ORDER BY change_seq DESC) AS rn FROM c WHERE fid IS NOT NULL)
 SELECT fid AS id, after.name AS name, after.eik AS eik, after.address AS address FROM l WHERE rn = 1 AND op <> 'd'"""
+
+
+# ---------------------------------------------------------------- price store
+
+def write_price_store(prices: DataFrame, path: str, ranges: int) -> None:
+    """Write the price table clustered in ranges of ``quote_id`` (one file per range)."""
+    (prices.repartitionByRange(ranges, "quote_id").sortWithinPartitions("quote_id")
+           .write.mode("errorifexists").parquet(path))
+
+
+def scan_by_id_ranges(store: DataFrame, column: str, ranges: int) -> DataFrame:
+    """Tag each row with its id range, as a partitioned relational read splits the table.
+
+    The bounds come from one aggregate row; range ``i`` covers
+    ``[lo + i*stride, lo + (i+1)*stride)`` and the last range is open-ended, as
+    the JDBC source's ``partitionColumn``/``lowerBound``/``upperBound`` split does.
+    For a database, :func:`read_store_ranges` issues the same split to the server.
+    """
+    bounds = store.agg(F.min(column).alias("_lo"), F.max(column).alias("_hi")).withColumn("_one", F.lit(1))
+    stride = F.greatest(F.ceil((F.col("_hi") - F.col("_lo") + 1) / F.lit(ranges)), F.lit(1))
+    tagged = (store.withColumn("_one", F.lit(1)).join(F.broadcast(bounds), "_one")
+                   .withColumn("range_id", F.least(F.floor((F.col(column) - F.col("_lo")) / stride),
+                                                   F.lit(ranges - 1)).cast("int")))
+    return tagged.drop("_one", "_lo", "_hi")
+
+
+def read_store_ranges(spark: SparkSession, url: str, table: str, column: str, lower: int, upper: int,
+                      ranges: int, properties: dict[str, str] | None = None) -> DataFrame:
+    """Partitioned JDBC read: ``ranges`` parallel queries over ``column``."""
+    return spark.read.jdbc(url, table, column=column, lowerBound=lower, upperBound=upper,
+                           numPartitions=ranges, properties=properties or {})
+
+
+def write_store_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:
+    """Append rows to a database table in batches; the database assigns its own ids."""
+    df.write.jdbc(url, table, mode="append", properties={"batchsize": "1000", **(properties or {})})
+
+
+def price_store_scan(spark: SparkSession, data_dir: str, ranges: int = 4) -> DataFrame:
+    """The stored price table, written once and read back in parallel ranges of its id."""
+    import uuid
+
+    from logweave.session import scratch_path
+    path = scratch_path(spark, "price_store", uuid.uuid4().hex)
+    write_price_store(quotes_to_store(spark, data_dir), path, ranges)
+    return scan_by_id_ranges(spark.read.parquet(path), "quote_id", ranges)

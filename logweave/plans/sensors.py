@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweave.operators.folds import fold_by_key, for_each
 from logweave.operators.joins import interval_join
 from logweave.operators.readings import (HIGH, HIGH_AVERAGING, INDOOR, LOW, OUTDOOR, WINDOW_MS,
                                          decode_readings, in_bounds, topic_stream_end,
@@ -389,3 +390,113 @@ SELECT topic, "partition", "offset", sensor_id, t_ms,
        sum(coalesce(value * gap, 0)) OVER (PARTITION BY topic, sensor_id ORDER BY t_ms, "partition", "offset"
                                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS integral
 FROM g"""
+
+
+# ---------------------------------------------------------------- user folds and handlers
+
+def window_fold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic, sensor and 5 s window, the statistics accumulator folded in reading order.
+
+    The accumulator (count, sum, min, max, last value, last time) is updated
+    reading by reading in (time, partition, offset) order from an initial value,
+    as a windowed aggregate with an initialiser and an adder does; the window
+    bounds each group.
+    """
+    counted = counted_of(temperature_log(spark, data_dir))
+    init = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0.0).alias("total"),
+                    F.lit(None).cast("double").alias("min_value"), F.lit(None).cast("double").alias("max_value"),
+                    F.lit(None).cast("double").alias("last_value"), F.lit(None).cast("long").alias("last_ms"))
+
+    def step(acc, x):
+        return F.struct((acc["n"] + 1).alias("n"), (acc["total"] + x["v"]).alias("total"),
+                        F.least(acc["min_value"], x["v"]).alias("min_value"),
+                        F.greatest(acc["max_value"], x["v"]).alias("max_value"),
+                        x["v"].alias("last_value"), x["t"].alias("last_ms"))
+    element = F.struct(F.col("value").alias("v"), F.col("t_ms").alias("t"))
+    folded = fold_by_key(counted, ["topic", "sensor_id", "window_ms"], ["t_ms", "partition", "offset"],
+                         element, init, step)
+    return folded.select("topic", "sensor_id", "window_ms", "result.*").withColumn(
+        "mean", F.col("total") / F.col("n"))
+
+
+def reading_handler(rec: dict) -> None:
+    """Accept a decodable reading with a sensor id; anything else raises."""
+    if rec.get("status") != "ok":
+        raise ValueError(f"record is {rec.get('status')}")
+    if rec.get("sensor_id") is None:
+        raise ValueError("reading has no sensor id")
+
+
+def describe_failure(rec: dict, exc: Exception) -> str:
+    return f"{rec.get('topic')}/{rec.get('partition')}@{rec.get('offset')}: {exc}"
+
+
+def for_each_reading(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each temperature record handed to the reading handler, with its outcome."""
+    d = decode_readings(temperature_log(spark, data_dir)).select(
+        "topic", "partition", "offset", "status", "sensor_id")
+    return for_each(d, reading_handler, describe_failure, ["topic", "partition", "offset"])
+
+
+def delivery_audit(spark: SparkSession, data_dir: str, report_ms: int = WINDOW_MS) -> DataFrame:
+    """Per topic and 5 s reporting window of append time: records sent, acknowledged and failed.
+
+    The log shows every attempt that reached it; an attempt whose identical
+    record (same key and value) appears again at a later offset of the topic is
+    a send the producer saw fail and retried.  ``partitions`` lists the
+    partitions written in the window.  Windows without records give no row.
+    """
+    log = temperature_log(spark, data_dir).select("topic", "partition", "offset", "timestamp", "key", "value")
+    h = F.xxhash64("key", "value")
+    later = (log.where(F.col("value").isNotNull())
+                .groupBy(F.col("topic").alias("_topic"), h.alias("_h"), F.col("key").alias("_key"),
+                         F.col("value").alias("_value"))
+                .agg(F.max(F.struct("partition", "offset")).alias("_last")))
+    cond = ((F.col("topic") == F.col("_topic")) & (h == F.col("_h")) & F.col("key").eqNullSafe(F.col("_key"))
+            & (F.col("value") == F.col("_value")))
+    tagged = (log.join(later, cond, "left")
+                 .withColumn("_failed", F.col("_last").isNotNull()
+                             & (F.struct("partition", "offset") != F.col("_last"))))
+    append_ms = F.unix_millis("timestamp")
+    window = append_ms - F.pmod(append_ms, F.lit(report_ms))
+    return (tagged.groupBy("topic", window.alias("window_ms"))
+                  .agg(F.count(F.lit(1)).alias("sent"),
+                       F.count_if(~F.col("_failed")).alias("acknowledged"),
+                       F.count_if(F.col("_failed")).alias("failed"),
+                       F.sort_array(F.collect_set("partition")).alias("partitions")))
+
+
+def ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed readings table as the ingest stream lands it (one row per valid record)."""
+    from logweave.streaming.jobs import landed_readings
+    landed, _ = landed_readings(temperature_log(spark, data_dir))
+    return landed
+
+
+INGEST_READINGS_SQL = "WITH " + VALID_READINGS_SQL.replace(
+    "CASE WHEN json_type(j->'sensorId') = 'VARCHAR' THEN j->>'sensorId' END AS sensor_id,",
+    "CASE WHEN json_type(j->'sensorId') = 'VARCHAR' THEN j->>'sensorId' END AS sensor_id,\n"
+    "         CASE WHEN json_type(j->'id') = 'VARCHAR' THEN j->>'id' END AS reading_id,") + """
+SELECT CASE WHEN topic = 'temp-indoor' THEN 'indoor' ELSE 'outdoor' END AS side, "partition", "offset",
+       reading_id, sensor_id, value, make_timestamp(t_ms * 1000) AS reading_time,
+       CAST(make_timestamp(t_ms * 1000) AS DATE) AS day
+FROM valid WHERE reading_id IS NOT NULL"""
+
+WINDOW_FOLD_SQL = "WITH " + VALID_READINGS_SQL + """
+SELECT topic, sensor_id, window_ms, count(*) AS n, sum(value) AS total, min(value) AS min_value,
+       max(value) AS max_value, arg_max(value, (t_ms, "partition", "offset")) AS last_value,
+       arg_max(t_ms, (t_ms, "partition", "offset")) AS last_ms, avg(value) AS mean
+FROM counted GROUP BY ALL"""
+
+DELIVERY_AUDIT_SQL = """
+WITH l AS (
+  SELECT *, max(("partition", "offset")) OVER (PARTITION BY topic, key, value) AS last_copy
+  FROM temperature_log
+), t AS (
+  SELECT topic, "partition", epoch_ms("timestamp") - epoch_ms("timestamp") % 5000 AS window_ms,
+         value IS NOT NULL AND ("partition", "offset") <> last_copy AS failed
+  FROM l
+)
+SELECT topic, window_ms, count(*) AS sent, count(*) FILTER (WHERE NOT failed) AS acknowledged,
+       count(*) FILTER (WHERE failed) AS failed, list_sort(list(DISTINCT "partition")) AS partitions
+FROM t GROUP BY ALL"""
