@@ -140,3 +140,27 @@ def test_stateful_word_count_survives_restart(spark):
     want = text.running_word_count(spark, tables())
     assert got.count() == want.count()
     assert got.exceptAll(want.select(*got.columns)).count() == 0
+
+
+def test_heating_bill_stream_publishes_each_pair_once(spark):
+    from logweave.plans.sensors import heating_bill_of
+    from logweave.streaming.heating import bill_stream, window_means_stream
+    from logs import BASE_MS, readings_log
+    inside = [(100, -20), (1000, 34), (4500, 26), (9500, 32), (14500, 34), (19900, 30), (29000, 30), (60000, 25)]
+    outside = [(4000, 10), (9000, 12), (14900, 40), (20100, 20), (26000, 20), (60000, 25)]
+    log = readings_log(spark, {"temp-indoor": inside, "temp-outdoor": outside})
+    d = tempfile.mkdtemp(prefix="run-")
+    ordered = log.withColumn("_t", F.get_json_object(F.col("value").cast("string"), "$.timestamp").cast("long"))
+    rows = split_files(ordered, "_t", 4, f"{d}/in")
+    del rows
+    opts = stream_opts()
+    run(window_means_stream(spark, f"{d}/in", f"{d}/windows", f"{d}/ck1", options=opts,
+                            trigger={"availableNow": True}))
+    for _ in range(2):  # the second run replays nothing new and must add nothing
+        run(bill_stream(spark, f"{d}/windows", f"{d}/out", f"{d}/ck2", trigger={"availableNow": True}))
+    lines = spark.read.parquet(f"{d}/out/bill_topic")
+    got = {r.time_ms - BASE_MS: r.bill for r in lines.collect()}
+    assert lines.count() == len(got)
+    assert got == {4500: 0.0, 9500: 100000.0, 14900: 100000.0, 20100: 152000.0}
+    want = {r.time_ms - BASE_MS: r.bill for r in heating_bill_of(log).collect()}
+    assert got == want
