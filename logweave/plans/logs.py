@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweave.functions.time import utc_parts
 from logweave.functions.json import QUOTE_SCHEMA, decode_json_map, encode_json, is_json_object, with_parsed
 from logweave.operators.aggregates import (compact_latest, count_by, end_offsets, next_offsets,
                                            partition_skew, size_stats)
@@ -92,21 +93,12 @@ def encode_quotes_json(spark: SparkSession, data_dir: str) -> DataFrame:
                                   ["id", "symbol", "name", "price", "timestamp"]]).alias("json"))
 
 
-def time_parts(ts) -> F.Column:
-    """[year, month, day, hour, minute, second, nanosecond] of a UTC timestamp, zero tail omitted."""
-    nanos = F.pmod(F.unix_micros(ts), F.lit(1_000_000)) * 1000
-    parts = F.array(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts),
-                    F.second(ts), nanos.cast("int"))
-    size = F.when(nanos != 0, 7).when(F.second(ts) != 0, 6).otherwise(5)
-    return F.slice(parts, 1, size)
-
-
 def parse_quote_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quote epoch-millisecond time as a timestamp and as date-time parts."""
     q = decoded_quotes(_quotes(spark, data_dir)).where(F.col("q.timestamp").isNotNull())
-    ts = F.timestamp_millis(F.col("q.timestamp"))
-    return q.select("partition", "offset", F.col("q.timestamp").alias("quote_ms"),
-                    ts.alias("quote_time"), time_parts(ts).alias("parts"))
+    ms = F.col("q.timestamp")
+    return q.select("partition", "offset", ms.alias("quote_ms"),
+                    F.timestamp_millis(ms).alias("quote_time"), utc_parts(ms).alias("parts"))
 
 
 def latest_quote_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:

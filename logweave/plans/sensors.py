@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweave.functions.time import utc_day
 from logweave.operators.folds import fold_by_key, for_each
 from logweave.operators.joins import interval_join
 from logweave.operators.readings import (HIGH, HIGH_AVERAGING, INDOOR, LOW, OUTDOOR, WINDOW_MS,
@@ -233,7 +234,7 @@ def sensor_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic, sensor and UTC day: count, mean, min and max of valid readings."""
     v = valid_readings(decode_readings(temperature_log(spark, data_dir)))
-    day = F.to_date(F.timestamp_millis("t_ms"))
+    day = utc_day("t_ms")
     return (v.groupBy("topic", "sensor_id", day.alias("day"))
              .agg(F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"),
                   F.min("value").alias("min_value"), F.max("value").alias("max_value")))

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logweave.functions.text import tokens
+from logweave.functions.time import utc_day
 from logweave.operators.readings import (HIGH, INDOOR, LOW, OUTDOOR, WINDOW_MS, decode_readings,
                                          valid_readings)
 from logweave.plans.logs import reading_relay_of, storable_quotes, stream_pipe_of
 from logweave.sources.files import hoist_and_tag, read_lines
-from logweave.sources.topics import LOG_SCHEMA, read_topic, to_records
+from logweave.sources.topics import read_topic, to_records
 from logweave.streaming.sinks import append_new, read_if_exists
 
 LOG_KEY = ["topic", "partition", "offset"]
@@ -116,7 +117,7 @@ def landed_readings(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     landed = d.where(F.col("reason").isNull()).select(
         F.when(F.col("topic") == INDOOR, F.lit("indoor")).otherwise(F.lit("outdoor")).alias("side"),
         "partition", "offset", "reading_id", "sensor_id", "value", ts.alias("reading_time"),
-        F.to_date(ts).alias("day"))
+        utc_day("t_ms").alias("day"))
     rejected = d.where(F.col("reason").isNotNull()).select(*LOG_KEY, "value_text", "reason")
     return landed, rejected
 
@@ -189,5 +190,3 @@ def latest_counts(updates: DataFrame) -> DataFrame:
     """The final count per word from the update batches of :func:`word_count_stream`."""
     return updates.groupBy("word").agg(F.max_by("n", "batch_id").alias("n"))
 
-
-LOG_STREAM_SCHEMA = LOG_SCHEMA

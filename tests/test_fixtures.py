@@ -108,15 +108,28 @@ def test_hot_key_routes(spark):
     assert [x.route for x in r if x.key == "stranger"] == [11]
 
 
-def test_timestamps_roundtrip(spark):
-    from logweave.plans.logs import time_parts
-    rows = [(1769990411725,), (1769990400000,), (1769990401000,)]
-    df = spark.createDataFrame(rows, "ms long").select(
-        F.timestamp_millis("ms").alias("ts")).select("ts", time_parts(F.col("ts")).alias("p"))
-    got = [(r.ts.replace(tzinfo=None), r.p) for r in df.collect()]
-    assert got[0][1] == [2026, 2, 2, 0, 0, 11, 725000000]
-    assert got[1][1] == [2026, 2, 2, 0, 0]
-    assert got[2][1] == [2026, 2, 2, 0, 0, 1]
-    for ts, p in got:
+def test_time_parts_roundtrip(spark):
+    from logweave.functions.time import utc_parts
+    rows = [(1769990411725,), (1769990400000,), (1769990401000,), (-1,)]
+    df = spark.createDataFrame(rows, "ms long").select("ms", utc_parts(F.col("ms")).alias("p"))
+    got = {r.ms: r.p for r in df.collect()}
+    assert got[1769990411725] == [2026, 2, 2, 0, 0, 11, 725000000]
+    assert got[1769990400000] == [2026, 2, 2, 0, 0]
+    assert got[1769990401000] == [2026, 2, 2, 0, 0, 1]
+    assert got[-1] == [1969, 12, 31, 23, 59, 59, 999000000]
+    epoch = dt.datetime(1970, 1, 1)
+    for ms, p in got.items():
         p = p + [0] * (7 - len(p))
-        assert dt.datetime(*p[:6], p[6] // 1000) == ts
+        assert dt.datetime(*p[:6], p[6] // 1000) == epoch + dt.timedelta(milliseconds=ms)
+
+
+def test_time_parts_ignore_session_zone(spark):
+    from logweave.functions.time import utc_day, utc_parts
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        r = spark.createDataFrame([(1769990400000,)], "ms long").select(
+            utc_day("ms").alias("d"), utc_parts("ms").alias("p")).first()
+        assert r.d == dt.date(2026, 2, 2) and r.p == [2026, 2, 2, 0, 0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
