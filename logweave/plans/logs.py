@@ -482,17 +482,16 @@ def write_price_store(prices: DataFrame, path: str, ranges: int) -> None:
 def scan_by_id_ranges(store: DataFrame, column: str, ranges: int) -> DataFrame:
     """Tag each row with its id range, as a partitioned relational read splits the table.
 
-    The bounds come from one aggregate row; range ``i`` covers
+    The bounds are two scalars from one aggregate row; range ``i`` covers
     ``[lo + i*stride, lo + (i+1)*stride)`` and the last range is open-ended, as
     the JDBC source's ``partitionColumn``/``lowerBound``/``upperBound`` split does.
     For a database, :func:`read_store_ranges` issues the same split to the server.
     """
-    bounds = store.agg(F.min(column).alias("_lo"), F.max(column).alias("_hi")).withColumn("_one", F.lit(1))
-    stride = F.greatest(F.ceil((F.col("_hi") - F.col("_lo") + 1) / F.lit(ranges)), F.lit(1))
-    tagged = (store.withColumn("_one", F.lit(1)).join(F.broadcast(bounds), "_one")
-                   .withColumn("range_id", F.least(F.floor((F.col(column) - F.col("_lo")) / stride),
-                                                   F.lit(ranges - 1)).cast("int")))
-    return tagged.drop("_one", "_lo", "_hi")
+    lo, hi = store.agg(F.min(column), F.max(column)).first()
+    lo, hi = (lo or 0), (hi or 0)
+    stride = max(-(-(hi - lo + 1) // ranges), 1)
+    rid = F.least(F.floor((F.col(column) - F.lit(lo)) / F.lit(stride)), F.lit(ranges - 1)).cast("int")
+    return store.withColumn("range_id", rid)
 
 
 def read_store_ranges(spark: SparkSession, url: str, table: str, column: str, lower: int, upper: int,

@@ -57,16 +57,14 @@ def validate_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return violations(_t(spark, data_dir, "app_users"), "id", user_rules())
 
 
-def id_base(users: DataFrame, requests: DataFrame) -> DataFrame:
-    """One row: an id above every id of the table and of the request log."""
-    hi = users.select("id").unionByName(requests.select("id")).agg(
-        (F.coalesce(F.max("id"), F.lit(0)) + 1).alias("id_base"))
-    return hi.withColumn("_one", F.lit(1))
+def id_base(users: DataFrame, requests: DataFrame) -> int:
+    """An id above every id of the table and of the request log (one scalar)."""
+    hi = users.select("id").unionByName(requests.select("id")).agg(F.max("id")).first()[0]
+    return (hi or 0) + 1
 
 
-def _with_base(df: DataFrame, base: DataFrame) -> DataFrame:
-    # base is a single row, attached by an equi join on a constant.
-    return df.withColumn("_one", F.lit(1)).join(F.broadcast(base), "_one").drop("_one")
+def _with_base(df: DataFrame, base: int) -> DataFrame:
+    return df.withColumn("id_base", F.lit(base).cast("long"))
 
 
 def register_users_of(users: DataFrame, requests: DataFrame) -> DataFrame:

@@ -83,9 +83,8 @@ def bill_batch(new: DataFrame, out: str, clamp: bool = True, size_ms: int = WIND
     if known is None:
         return
     # Newest closed window end minus one window size is that window's start.
-    horizon = seen.agg(F.max("window_ms").alias("_h")).withColumn("_one", F.lit(1))
-    final = (known.withColumn("_one", F.lit(1)).join(F.broadcast(horizon), "_one")
-                  .where(F.col("time_ms") < F.col("_h")).drop("_one", "_h"))
+    horizon = seen.agg(F.max("window_ms")).first()[0]
+    final = known.where(F.col("time_ms") < F.lit(horizon))
     published = read_if_exists(spark, f"{out}/bill_topic")
     todo = final if published is None else final.join(published.select(*PAIR_KEY), PAIR_KEY, "left_anti")
     sensors = todo.select("sensor_id").distinct()
