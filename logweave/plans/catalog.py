@@ -220,7 +220,7 @@ def book_search_tags(spark: SparkSession, data_dir: str, tags: tuple[str, ...] =
     return b.select("id", F.when(hit, F.lit("any")).otherwise(F.lit("none")).alias("match"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # DuckDB statements over the catalog tables as views of their own names.
 
 _JOINED = """

@@ -319,7 +319,7 @@ def firm_cdc_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_changes(load_table(spark, data_dir, "firm_changes"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # DuckDB statements over the tables as views of their own names.
 
 _OBJ = "CASE WHEN value IS NOT NULL AND json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT' THEN decode(value) END"

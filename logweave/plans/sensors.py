@@ -10,7 +10,7 @@ jobs of their own, plus daily and quality summaries of the same readings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweave.functions.time import utc_day
@@ -269,7 +269,7 @@ def time_integral(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("topic", "partition", "offset", "sensor_id", "t_ms", "integral")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # DuckDB statements over the tables as views of their own names; they state
 # what the jobs above return and serve as their test oracles.
 
@@ -501,3 +501,36 @@ WITH l AS (
 SELECT topic, window_ms, count(*) AS sent, count(*) FILTER (WHERE NOT failed) AS acknowledged,
        count(*) FILTER (WHERE failed) AS failed, list_sort(list(DISTINCT "partition")) AS partitions
 FROM t GROUP BY ALL"""
+
+
+def hourly_heating_bill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor and UTC hour of the pair time: pairs, the bill added in the hour and the bill at its end.
+
+    The running bill is read at the last pair of the hour (in bill order); the
+    amount added is the clamped difference times the gap of each pair in the
+    hour, so the hours of a sensor add up to its final bill.
+    """
+    bill = heating_bill(spark, data_dir)
+    order = F.struct("time_ms", "indoor_window_ms", "outdoor_window_ms")
+    hour = F.col("time_ms") - F.pmod(F.col("time_ms"), F.lit(3_600_000))
+    per_hour = (bill.groupBy("sensor_id", hour.alias("hour_ms"))
+                    .agg(F.count(F.lit(1)).alias("pairs"), F.max_by("bill", order).alias("bill_at_end")))
+    # One row per sensor and hour: the window over a sensor's hours is small.
+    w = Window.partitionBy("sensor_id").orderBy("hour_ms")
+    prev_end = F.lag("bill_at_end").over(w)
+    return per_hour.select("sensor_id", "hour_ms", "pairs",
+                           (F.col("bill_at_end") - F.coalesce(prev_end, F.lit(0.0))).alias("bill_added"),
+                           "bill_at_end")
+
+
+HOURLY_HEATING_BILL_SQL = """
+WITH b AS (""" + HEATING_BILL_SQL + """),
+h AS (
+  SELECT sensor_id, time_ms - time_ms % 3600000 AS hour_ms, count(*) AS pairs,
+         arg_max(bill, (time_ms, indoor_window_ms, outdoor_window_ms)) AS bill_at_end
+  FROM b GROUP BY ALL
+)
+SELECT sensor_id, hour_ms, pairs,
+       bill_at_end - coalesce(lag(bill_at_end) OVER (PARTITION BY sensor_id ORDER BY hour_ms), 0) AS bill_added,
+       bill_at_end
+FROM h"""

@@ -237,7 +237,7 @@ def apply_user_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return table
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # DuckDB statements over app_users and user_requests as views of their own names.
 
 VALIDATE_USERS_SQL = """
