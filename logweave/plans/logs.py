@@ -314,6 +314,27 @@ def apply_changes(changes: DataFrame) -> DataFrame:
         F.col("l.after.eik").alias("eik"), F.col("l.after.address").alias("address"))
 
 
+def merge_changes(stored: DataFrame | None, changes: DataFrame) -> DataFrame:
+    """Merge captured changes into a stored state table; merging the same changes again is a no-op.
+
+    The stored table keeps, per id, the deciding ``change_seq`` and a ``deleted``
+    flag (deleted rows stay as markers), so a change older than or equal to what
+    is stored never wins.  ``current_rows`` drops the markers.
+    """
+    ch = changes.withColumn("_id", F.when(F.col("op") == "d", F.col("before.id")).otherwise(F.col("after.id")))
+    new = ch.where(F.col("_id").isNotNull()).select(
+        F.col("_id").alias("id"), "change_seq", (F.col("op") == "d").alias("deleted"),
+        F.col("after.name").alias("name"), F.col("after.eik").alias("eik"), F.col("after.address").alias("address"))
+    both = new if stored is None else stored.select(*new.columns).unionByName(new)
+    last = both.groupBy("id").agg(F.max_by(F.struct(*[c for c in new.columns if c != "id"]),
+                                           F.col("change_seq")).alias("l"))
+    return last.select("id", "l.*")
+
+
+def current_rows(state: DataFrame) -> DataFrame:
+    return state.where(~F.col("deleted")).select("id", "name", "eik", "address")
+
+
 def firm_cdc_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current firm table from its captured changes."""
     return apply_changes(load_table(spark, data_dir, "firm_changes"))

@@ -85,6 +85,16 @@ def register_users_of(users: DataFrame, requests: DataFrame) -> DataFrame:
         F.when(ok, F.col("at")).alias("created"))
 
 
+def users_after_registration(users: DataFrame, outcome: DataFrame, requests: DataFrame) -> DataFrame:
+    """The users table with the accepted inserts appended."""
+    acc = (outcome.where(F.col("outcome") == "accepted")
+                  .join(requests.select("request_id", "first_name", "last_name", "age", "phone", "password"),
+                        "request_id"))
+    added = acc.select(F.col("new_id").alias("id"), "first_name", "last_name", "age", "phone", "username",
+                       "password", "role", "active", "created", F.col("created").alias("modified"))
+    return users.unionByName(added.select(*users.columns))
+
+
 def register_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert requests: accepted with defaults and a new id, or rejected for a taken username."""
     return register_users_of(_t(spark, data_dir, "app_users"), _t(spark, data_dir, "user_requests"))

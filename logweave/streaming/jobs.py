@@ -190,3 +190,44 @@ def latest_counts(updates: DataFrame) -> DataFrame:
     """The final count per word from the update batches of :func:`word_count_stream`."""
     return updates.groupBy("word").agg(F.max_by("n", "batch_id").alias("n"))
 
+
+
+def filtered_merge_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, fmt: str = "parquet",
+                          options=None, trigger=None) -> StreamingQuery:
+    """Valid readings of both topics merged unchanged into one output topic (exactly once)."""
+    d = decode_readings(log_stream(spark, source, [INDOOR, OUTDOOR], fmt, options))
+    keep = (F.col("status") == "ok") & F.col("sensor_id").isNotNull() & (F.col("value") > LOW) & (F.col("value") < HIGH)
+    out = d.where(keep).select("topic", "partition", "offset", "key", F.col("value_text").alias("value"))
+    return _start(out.writeStream.format("parquet"), checkpoint, trigger).start(sink)
+
+
+def merged_window_stats_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
+                               size_ms: int = WINDOW_MS, fmt: str = "parquet", options=None,
+                               trigger=None) -> StreamingQuery:
+    """Closed window statistics of both sides tagged INTERNAL or EXTERNAL, in one output."""
+    r = _event_readings(log_stream(spark, source, [INDOOR, OUTDOOR], fmt, options))
+    r = r.withColumn("source", F.when(F.col("topic") == INDOOR, F.lit("INTERNAL")).otherwise(F.lit("EXTERNAL")))
+    stats = (r.withWatermark("event_time", "0 seconds")
+              .groupBy("source", "sensor_id", F.window("event_time", f"{size_ms} milliseconds").alias("w"))
+              .agg(F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"), F.min("value").alias("min_value"),
+                   F.max("value").alias("max_value"), F.max("t_ms").alias("last_ms"))
+              .select("source", "sensor_id", F.unix_millis(F.col("w.start")).alias("window_ms"), "n", "mean",
+                      "min_value", "max_value", "last_ms"))
+    return _start(stats.writeStream.format("parquet").outputMode("append"), checkpoint, trigger).start(sink)
+
+
+def for_each_stream(spark: SparkSession, source: str, outcomes: str, checkpoint: str, handler, on_error,
+                    topics=(INDOOR, OUTDOOR), fmt: str = "parquet", options=None, trigger=None) -> StreamingQuery:
+    """Hand every consumed reading to ``handler``; failures go to ``on_error``.
+
+    The batch's offsets are committed to the checkpoint only after the batch
+    function returns, so a crash re-delivers the batch; outcomes are stored keyed
+    by record, so the re-delivery does not record an outcome twice.
+    """
+    from logweave.operators.folds import for_each
+    s = decode_readings(log_stream(spark, source, list(topics), fmt, options)).select(
+        "topic", "partition", "offset", "status", "sensor_id")
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        append_new(for_each(batch, handler, on_error, LOG_KEY), outcomes, LOG_KEY, ["topic", "partition"], "offset")
+    return _start(s.writeStream.foreachBatch(write), checkpoint, trigger).start()

@@ -133,3 +133,19 @@ def test_time_parts_ignore_session_zone(spark):
         assert r.d == dt.date(2026, 2, 2) and r.p == [2026, 2, 2, 0, 0]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_merge_changes_is_idempotent(spark):
+    from logweave.plans.logs import current_rows, merge_changes
+    schema = ("change_seq long, op string, ts_ms long, before struct<id long, name string, eik string, "
+              "address string>, after struct<id long, name string, eik string, address string>, table_name string")
+    rows = [(1, "r", 0, None, (1, "A", "1", "x"), "firms"), (2, "c", 0, None, (2, "B", "2", None), "firms"),
+            (3, "u", 0, (1, "A", "1", "x"), (1, "A2", "1", "y"), "firms"), (4, "d", 0, (2, "B", "2", None), None, "firms"),
+            (4, "d", 0, (2, "B", "2", None), None, "firms")]
+    ch = spark.createDataFrame(rows, schema)
+    once = merge_changes(None, ch)
+    twice = merge_changes(once, ch)
+    want = {(1, "A2", "1", "y")}
+    assert {tuple(r) for r in current_rows(once).collect()} == want
+    assert {tuple(r) for r in current_rows(twice).collect()} == want
+    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))

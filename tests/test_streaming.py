@@ -164,3 +164,21 @@ def test_heating_bill_stream_publishes_each_pair_once(spark):
     assert got == {4500: 0.0, 9500: 100000.0, 14900: 100000.0, 20100: 152000.0}
     want = {r.time_ms - BASE_MS: r.bill for r in heating_bill_of(log).collect()}
     assert got == want
+
+
+def test_filtered_merge_and_handler_streams(spark):
+    from logweave.plans.sensors import describe_failure, reading_handler
+    d = tempfile.mkdtemp(prefix="run-")
+    log_source(spark, "temperature_log", f"{d}/in", parts=2)
+    run(jobs.filtered_merge_stream(spark, f"{d}/in", f"{d}/merged", f"{d}/ck1", options=stream_opts(),
+                                   trigger={"availableNow": True}))
+    got = spark.read.parquet(f"{d}/merged")
+    want = logs.filtered_readings_merge(spark, tables())
+    assert got.count() == want.count() and got.exceptAll(want.select(*got.columns)).count() == 0
+    for ck in ("ck2", "ck3"):  # the second query re-delivers every batch
+        run(jobs.for_each_stream(spark, f"{d}/in", f"{d}/outcomes", f"{d}/{ck}", reading_handler, describe_failure,
+                                 options=stream_opts(), trigger={"availableNow": True}))
+    out = spark.read.parquet(f"{d}/outcomes")
+    total = load_table(spark, tables(), "temperature_log").count()
+    assert out.count() == total
+    assert out.where(F.col("outcome") == "failed").count() > 0
