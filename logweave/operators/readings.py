@@ -73,11 +73,15 @@ def with_lateness(valid: DataFrame, size_ms: int = WINDOW_MS, grace_ms: int = 0,
     """Add ``window_ms``, ``stream_ms`` (largest earlier-offset time in the partition) and ``late``.
 
     The running maximum is a blocked prefix scan over offsets, so a busy log
-    partition is spread over many tasks.
+    partition is spread over many tasks; when no partition reaches past the
+    first block (a cheap scalar over ``valid``), a plain window does the same.
     """
     df = valid.withColumn("window_ms", window_start("t_ms", size_ms))
+    # One scalar decides whether any partition spans more than one offset block.
+    top = valid.agg(F.max("offset")).first()[0]
     df = running_max_before(df, ["topic", "partition"], "offset", "t_ms",
-                            F.floor(F.col("offset") / F.lit(offset_block)), out="stream_ms")
+                            F.floor(F.col("offset") / F.lit(offset_block)), out="stream_ms",
+                            single_block=top is None or top < offset_block)
     late = F.coalesce(F.col("stream_ms") >= F.col("window_ms") + F.lit(size_ms + grace_ms), F.lit(False))
     return df.withColumn("late", late)
 

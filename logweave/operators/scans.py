@@ -30,15 +30,20 @@ def _cols(names: Sequence[str]) -> list[Column]:
 
 def running_max_before(df: DataFrame, keys: Sequence[str], order: str, value: str,
                        block: Column, out: str = "prior_max",
-                       where: Column | None = None) -> DataFrame:
+                       where: Column | None = None, single_block: bool = False) -> DataFrame:
     """Add ``out`` = max of ``value`` over earlier rows (by ``order``) of the same key.
 
     ``block`` must be a non-decreasing function of ``order`` within a key, such as
     ``offset div 1048576``.  Only rows where ``where`` holds contribute (all rows
-    receive a value); rows without an earlier contributing row get null.
+    receive a value); rows without an earlier contributing row get null.  A
+    caller that knows every key fits in one block (``single_block``) gets the
+    plain window, without the block summary and its join.
     """
     keys = list(keys)
     contrib = F.when(where, F.col(value)) if where is not None else F.col(value)
+    if single_block:
+        w = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumn(out, F.max(contrib).over(w))
     b = df.withColumns({"_blk": block, "_contrib": contrib})
     part = Window.partitionBy(*keys, "_blk")
     b = b.withColumns({

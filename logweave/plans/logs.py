@@ -16,7 +16,7 @@ from logweave.functions.time import utc_parts
 from logweave.functions.json import QUOTE_SCHEMA, decode_json_map, encode_json, is_json_object, with_parsed
 from logweave.operators.aggregates import (compact_latest, count_by, end_offsets, next_offsets,
                                            partition_skew, size_stats)
-from logweave.operators.readings import INDOOR, decode_readings, in_bounds
+from logweave.operators.readings import INDOOR, OFFSET_BLOCK, decode_readings, in_bounds
 from logweave.operators.routing import route_by_integer, route_by_ordinal, route_hot_keys
 from logweave.operators.scans import number_rows, running_max_before
 from logweave.session import materialize
@@ -196,8 +196,10 @@ def assign_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     contrib = F.when(F.col("t_ms").isNotNull(), F.col("t_ms")).when(
         F.col("offset") == F.col("_first"), append_ms)
     d = d.withColumn("_contrib", contrib)
+    top = d.agg(F.max("offset")).first()[0]
     d = running_max_before(d, ["topic", "partition"], "offset", "_contrib",
-                           F.floor(F.col("offset") / F.lit(1 << 20)), out="_prior")
+                           F.floor(F.col("offset") / F.lit(OFFSET_BLOCK)), out="_prior",
+                           single_block=top is None or top < OFFSET_BLOCK)
     event = F.coalesce("t_ms", "_prior", append_ms)
     source = (F.when(F.col("t_ms").isNotNull(), F.lit("payload"))
                .when(F.col("_prior").isNotNull(), F.lit("partition")).otherwise(F.lit("append")))
