@@ -4,10 +4,10 @@
    watermark on event time and a 5 s window aggregate in append mode, so each
    window's mean and last reading time are written once, when it has closed.
 2. ``bill_stream``: reads the closed windows as a file stream.  Each batch pairs
-   its new windows with every stored window of the other side (interval join
-   within 1 s), appends the new pairs to a pairs table, recomputes the running
-   bill of the sensors it touched and publishes the line of every pair not
-   published before, keyed by sensor.  All writes are keyed and idempotent, so a
+   its new windows with the processed windows of the other side (interval join
+   within 1 s), appends the new pairs to a pairs table, and publishes, keyed by
+   sensor, the line of every pair that can no longer change, continuing each
+   sensor's running bill from its last published line.  All writes are keyed and idempotent, so a
    restart or a replayed batch neither loses nor repeats a pair or a line.
 
 Spark keeps one watermark per query, the largest event time seen in earlier
@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from logweave.operators.joins import interval_join
 from logweave.operators.readings import INDOOR, OUTDOOR, WINDOW_MS, decode_readings, valid_readings
 from logweave.plans.sensors import JOIN_WITHIN_MS, bill_from_pairs, bill_line
+from logweave.session import materialize
 from logweave.sources.topics import read_topic
 from logweave.streaming.sinks import append_new, read_if_exists
 
@@ -65,20 +66,23 @@ def bill_batch(new: DataFrame, out: str, clamp: bool = True, size_ms: int = WIND
                within_ms: int = JOIN_WITHIN_MS) -> None:
     """One micro-batch of the bill stage.
 
-    Windows arrive in the order the watermark closed them.  The stage keeps the
+    Windows arrive in the order the watermark closed them, whole window-stage
+    batches at a time.  The stage keeps the
     windows it has processed (``seen``), pairs each new window with the seen
     windows of the other side, and publishes a pair only once its time lies
     before the horizon ``newest closed window end - size``: any window still
-    open ends later, so no pair found later can come before the horizon, and
-    the running bill of every published pair is final.
+    open ends later, so no pair found later can come before the horizon.  The
+    pairs that become final in a batch all come after every published pair, so
+    each sensor's bill continues from its last published line (the carry)
+    instead of being recomputed from its whole history.
     """
     spark = new.sparkSession
-    append_new(new, f"{out}/seen", ["topic", "sensor_id", "window_ms"])
+    append_new(new, f"{out}/seen", ["topic", "sensor_id", "window_ms"], ["topic", "sensor_id"], "window_ms")
     seen = read_if_exists(spark, f"{out}/seen")
     if seen is None:
         return
     pairs = _pairs(new, seen, within_ms).unionByName(_pairs(seen, new, within_ms)).dropDuplicates(PAIR_KEY)
-    append_new(pairs, f"{out}/pairs", PAIR_KEY)
+    append_new(pairs, f"{out}/pairs", PAIR_KEY, ["sensor_id"], "indoor_window_ms")
     known = read_if_exists(spark, f"{out}/pairs")
     if known is None:
         return
@@ -87,17 +91,39 @@ def bill_batch(new: DataFrame, out: str, clamp: bool = True, size_ms: int = WIND
     final = known.where(F.col("time_ms") < F.lit(horizon))
     published = read_if_exists(spark, f"{out}/bill_topic")
     todo = final if published is None else final.join(published.select(*PAIR_KEY), PAIR_KEY, "left_anti")
-    sensors = todo.select("sensor_id").distinct()
-    bills = bill_from_pairs(final.join(sensors, "sensor_id", "left_semi"), clamp)
+    order = F.struct("time_ms", "indoor_window_ms", "outdoor_window_ms")
+    if published is None:
+        carried = todo.withColumn("_base", F.lit(0.0)).withColumn("_carry", F.lit(False))
+    else:
+        last = (published.groupBy("sensor_id")
+                         .agg(F.max_by(F.struct(*PAIR_KEY[1:], "time_ms", "bill"), order).alias("l"))
+                         .join(todo.select("sensor_id").distinct(), "sensor_id", "left_semi"))
+        carry_rows = last.select("sensor_id", "l.indoor_window_ms", "l.outdoor_window_ms", "l.time_ms",
+                                 F.lit(0.0).alias("difference"), F.col("l.bill").alias("_base"),
+                                 F.lit(True).alias("_carry"))
+        base = carry_rows.select("sensor_id", F.col("_base").alias("_b"))
+        carried = (todo.join(base, "sensor_id", "left")
+                       .select(*todo.columns, F.coalesce("_b", F.lit(0.0)).alias("_base"),
+                               F.lit(False).alias("_carry"))
+                       .unionByName(carry_rows))
+    # The carry row is first in its sensor's order and adds nothing itself.
+    bills = (bill_from_pairs(carried.select(*PAIR_KEY, "time_ms", "difference"), clamp)
+             .join(carried.select(*PAIR_KEY, "_base", "_carry"), PAIR_KEY)
+             .where(~F.col("_carry"))
+             .withColumn("bill", F.col("_base") + F.col("bill")))
     lines = bills.select(*PAIR_KEY, "time_ms", "bill", F.col("sensor_id").alias("key"),
                          bill_line(F.col("sensor_id"), F.col("bill"), F.col("time_ms")).alias("value"))
-    append_new(lines, f"{out}/bill_topic", PAIR_KEY)
+    # The lines depend on the table they are appended to; write them once first so
+    # the append works from one fixed evaluation.
+    append_new(materialize(lines), f"{out}/bill_topic", PAIR_KEY, ["sensor_id"], "indoor_window_ms")
 
 
 def bill_stream(spark: SparkSession, windows: str, out: str, checkpoint: str, clamp: bool = True,
                 trigger=None) -> StreamingQuery:
     """Pair closed windows as they arrive and publish each pair's bill line once."""
-    s = spark.readStream.schema(WINDOW_SCHEMA).option("maxFilesPerTrigger", "1").parquet(windows)
+    # No file limit per trigger: each batch takes whole batches of the window stage
+    # (committed together in its sink log), which the horizon rule relies on.
+    s = spark.readStream.schema(WINDOW_SCHEMA).parquet(windows)
     w = s.writeStream.foreachBatch(lambda batch, epoch: bill_batch(batch, out, clamp)) \
          .option("checkpointLocation", checkpoint)
     if trigger:

@@ -182,3 +182,35 @@ def test_filtered_merge_and_handler_streams(spark):
     total = load_table(spark, tables(), "temperature_log").count()
     assert out.count() == total
     assert out.where(F.col("outcome") == "failed").count() > 0
+
+
+def test_heating_bill_stream_continues_bills_across_batches(spark):
+    from logweave.plans.sensors import heating_bill_of
+    from logweave.streaming.heating import bill_stream, window_means_stream
+    # Made-up readings of two sensors over two minutes, one every 2.5 s per side.
+    sides = {"temp-indoor": [(t, 30.0 + (t // 2500) % 7) for t in range(0, 120000, 2500)],
+             "temp-outdoor": [(t + 300, 20.0 + (t // 2500) % 5) for t in range(0, 120000, 2500)]}
+    from logs import BASE_MS, make_log, reading_value
+    recs = []
+    for part, sensor in enumerate(["s1", "s2"]):
+        for topic, rows in sides.items():
+            for off, (t, v) in enumerate(rows):
+                recs.append((topic, part, off, sensor, reading_value(sensor, v, BASE_MS + t, f"{sensor}{topic}{off}"),
+                             BASE_MS + t + 3))
+    log = make_log(spark, recs)
+    d = tempfile.mkdtemp(prefix="run-")
+    ordered = log.withColumn("_t", F.get_json_object(F.col("value").cast("string"), "$.timestamp").cast("long"))
+    rows = split_files(ordered, "_t", 4, f"{d}/in", first=1)
+    # Input arrives file by file; both stages run after each, so bills continue across batches.
+    for part in range(2, 6):
+        run(window_means_stream(spark, f"{d}/in", f"{d}/windows", f"{d}/ck1", options=stream_opts(),
+                                trigger={"availableNow": True}))
+        run(bill_stream(spark, f"{d}/windows", f"{d}/out", f"{d}/ck2", trigger={"availableNow": True}))
+        if part <= 4:
+            add_part(rows, part, f"{d}/in")
+    lines = spark.read.parquet(f"{d}/out/bill_topic")
+    got = {(r.sensor_id, r.indoor_window_ms, r.outdoor_window_ms): r.bill for r in lines.collect()}
+    want = {(r.sensor_id, r.indoor_window_ms, r.outdoor_window_ms): r.bill for r in heating_bill_of(log).collect()}
+    assert lines.count() == len(got) and len(got) > 20
+    for k, v in got.items():
+        assert abs(v - want[k]) < 1e-6
