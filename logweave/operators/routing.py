@@ -48,6 +48,5 @@ def route_hot_keys(key: Column, hot: Sequence[str], known_index: Column, salt: C
 
 
 def repartition_by_route(df: DataFrame, route: str, n: int) -> DataFrame:
-    """Place every row in the Spark partition numbered by its route."""
-    return df.repartitionById(n, F.col(route)) if hasattr(df, "repartitionById") \
-        else df.repartition(n, F.col(route))
+    """Place every row in the Spark partition numbered by its route (0 to n - 1)."""
+    return df.repartitionById(n, F.col(route))

@@ -65,6 +65,7 @@ def test_true_maximum_and_last_value(spark):
 
 
 def test_decode_marks_tombstones_and_corrupt_values(spark):
+    # Made-up records for the test, including deliberately broken values.
     log = make_log(spark, [
         ("t", 0, 0, "s", reading_value("s", 1.0, 5), BASE_MS),
         ("t", 0, 1, "s", None, BASE_MS),
@@ -149,3 +150,10 @@ def test_merge_changes_is_idempotent(spark):
     assert {tuple(r) for r in current_rows(once).collect()} == want
     assert {tuple(r) for r in current_rows(twice).collect()} == want
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+
+
+def test_rows_land_in_their_route_partition(spark):
+    from logweave.operators.routing import repartition_by_route
+    df = spark.createDataFrame([(i, i % 5) for i in range(50)], "id long, route int")
+    out = repartition_by_route(df, "route", 5).select("route", F.spark_partition_id().alias("p")).collect()
+    assert all(r.route == r.p for r in out)
