@@ -70,3 +70,19 @@ def test_apply_requests_equals_replay(spark):
         norm = [tuple(str(x) if x is not None else None for x in r) for r in want_rows]
         assert [tuple(str(x) if x is not None else None for x in r) for r in got_rows] == norm
         assert got_out == want_out
+
+
+def test_registration_appends_accepted_users_with_fresh_ids(spark):
+    path = os.path.join(data_root(), "sf0.01")
+    u, r = users._t(spark, path, "app_users"), users._t(spark, path, "user_requests")
+    outcome = users.register_users_of(u, r)
+    table = users.users_after_registration(u, outcome, r)
+    accepted = outcome.where("outcome = 'accepted'").count()
+    assert table.count() == u.count() + accepted
+    assert table.select("id").distinct().count() == table.count()
+    top = max(x for x in [u.agg({"id": "max"}).first()[0], r.agg({"id": "max"}).first()[0]] if x is not None)
+    assert table.where(f"id > {top}").count() == accepted
+    # Accepted usernames were free in the table and are unique among the inserts.
+    names = [x.username for x in outcome.where("outcome = 'accepted'").collect()]
+    assert len(names) == len(set(names))
+    assert u.where(u.username.isin(names)).count() == 0
