@@ -13,19 +13,21 @@ def interval_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_t
     """Inner join of rows with equal ``keys`` whose times differ by at most ``within_ms``.
 
     Spark has no range-join strategy for batch plans, and an equi join on the key
-    alone compares every pair of a key.  Time is cut into buckets of
-    ``within_ms``; each right row is copied to its own bucket and both
-    neighbours, the join runs on (keys, bucket) and the exact bound is tested
-    afterwards.  Each matching pair is produced exactly once, and a hot key is
-    spread over its buckets.
+    alone compares every pair of a key.  Time is cut into buckets twice the
+    tolerance wide; each left row sits in its own bucket and each right row is
+    copied to the buckets of ``t - within`` and ``t + within`` (two, or one when
+    they coincide), so every left row within the tolerance shares exactly one
+    bucket with it.  The join runs on (keys, bucket) and the exact bound is
+    tested afterwards: each matching pair is produced once, a hot key is spread
+    over its buckets, and the right side is shuffled at most twice.
     """
     keys = list(keys)
     w = F.lit(int(within_ms)).cast("long")
-    lb = left.withColumn("_bucket", F.floor(F.col(left_time) / w))
-    rb = (right.withColumn("_rbucket", F.floor(F.col(right_time) / w))
-               .withColumn("_bucket", F.explode(F.array(F.col("_rbucket") - 1, F.col("_rbucket"),
-                                                         F.col("_rbucket") + 1)))
-               .drop("_rbucket"))
+    width = F.lit(max(2 * int(within_ms), 1)).cast("long")
+    lb = left.withColumn("_bucket", F.floor(F.col(left_time) / width))
+    rt = F.col(right_time)
+    rb = right.withColumn("_bucket", F.explode(F.array_distinct(F.array(F.floor((rt - w) / width),
+                                                                      F.floor((rt + w) / width)))))
     joined = lb.join(rb, [*keys, "_bucket"], "inner")
     return joined.where(F.abs(F.col(left_time) - F.col(right_time)) <= w).drop("_bucket")
 

@@ -58,3 +58,17 @@ def test_number_rows_matches_sorted_order(spark):
     want = [d[2] for d in sorted(data, key=lambda d: (-d[0], d[1], d[2]))]
     assert [p for p, _ in got] == list(range(1, 201))
     assert [i for _, i in got] == want
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(-3000, 3000)), min_size=1, max_size=25),
+       st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(-3000, 3000)), min_size=1, max_size=25),
+       st.sampled_from([0, 1, 250, 1000]))
+def test_interval_join_equals_all_pairs_within_bound(spark, left, right, within):
+    from logweave.operators.joins import interval_join
+    ldf = spark.createDataFrame([(k, t, i) for i, (k, t) in enumerate(left)], "k string, tl long, li long")
+    rdf = spark.createDataFrame([(k, t, i) for i, (k, t) in enumerate(right)], "k string, tr long, ri long")
+    got = sorted((r.li, r.ri) for r in interval_join(ldf, rdf, ["k"], "tl", "tr", within).collect())
+    want = sorted((i, j) for i, (k1, t1) in enumerate(left) for j, (k2, t2) in enumerate(right)
+                  if k1 == k2 and abs(t1 - t2) <= within)
+    assert got == want
