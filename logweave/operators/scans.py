@@ -128,28 +128,21 @@ def gap_integral(df: DataFrame, keys: Sequence[str], order: Sequence[str], time:
              .drop("_blk", "_w", "_prev_t", "_rn", "_step", "_inner", "_carry", "_entry"))
 
 
-def number_rows(df: DataFrame, order: Sequence[Column], out: str = "position",
-                spark_checkpoint: bool = True) -> DataFrame:
+def number_rows(df: DataFrame, order: Sequence[Column], out: str = "position") -> DataFrame:
     """Add a 1-based ``out`` in the total order ``order`` without a single-task window.
 
-    The rows are range-partitioned and sorted by Spark, the sorted result is
-    checkpointed to the shared checkpoint folder (so partition contents are fixed
-    even if executors are lost), each partition's row count is taken from a
-    small per-partition summary, and a row's number is the count of all earlier
-    partitions plus its place inside its own partition.
+    Spark range-partitions and sorts the rows.  Each row's partition number and
+    place inside that partition are stored with it, because a later read lists
+    files by size and not in sort order.  A row's number is the count of all
+    earlier partitions plus its place.
     """
-    sorted_df = df.orderBy(*order)
-    if spark_checkpoint:
-        sorted_df = materialize(sorted_df)
-    tagged = sorted_df.withColumns({"_pid": F.spark_partition_id(),
-                                    "_mid": F.monotonically_increasing_id()})
-    # monotonically_increasing_id = partition id in the upper 31 bits, row index below.
-    tagged = tagged.withColumn("_idx", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))
-    sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    sizes = sizes.withColumn(
-        "_base", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-                            F.lit(0)))
+    row_id = F.monotonically_increasing_id()  # partition number above bit 33, place below
+    placed = materialize(df.orderBy(*order).withColumn("_mid", row_id))
+    placed = placed.withColumn("_pid", F.shiftright("_mid", 33))
+    sizes = placed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
     # One row per partition of the sorted data: bounded by the partition count.
-    return (tagged.join(F.broadcast(sizes.select("_pid", "_base")), "_pid")
-                  .withColumn(out, (F.col("_base") + F.col("_idx") + 1).cast("long"))
-                  .drop("_pid", "_mid", "_idx", "_base"))
+    return (placed.join(F.broadcast(sizes), "_pid")
+                  .withColumn(out, (F.col("_base") + F.col("_mid").bitwiseAND((1 << 33) - 1) + 1).cast("long"))
+                  .drop("_pid", "_mid", "_base"))

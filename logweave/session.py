@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,16 +35,25 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or keep streaming state write below it, so it must be
-    a folder every executor can reach (HDFS, S3, a shared mount).  When the
-    session names none, a folder below the SQL warehouse (itself shared on a
-    cluster) is used and registered for the session.
+    a folder every executor can reach (HDFS, S3, a shared mount).  A local
+    session that names none gets a folder below its SQL warehouse; on a cluster
+    the setting is required, because a default there may be a local disk whose
+    files other executors cannot read.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
         path = warehouse.rstrip("/") + "/_checkpoints"
-    spark.sparkContext.setCheckpointDir(path)
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
+    return path.rstrip("/")
+
+
+# Folders of the intermediate tables this process has written and not yet removed.
+_TABLES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_WRITTEN: set[str] = set()
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -52,12 +63,36 @@ def materialize(df: DataFrame) -> DataFrame:
     not recomputed per branch) and to cut long lineage.  The table is written in
     one pass (an RDD checkpoint would compute its input twice), keeps column
     pruning and filter pushdown for the readers, and, unlike a local checkpoint,
-    survives the loss of an executor.
+    survives the loss of an executor.  ``discard`` removes one such table,
+    ``discard_all`` every table this process still holds.
     """
     spark = df.sparkSession
     path = scratch_path(spark, "tables", uuid.uuid4().hex)
+    _WRITTEN.add(path)
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    # The schema is known, so the read needs no job to infer it and an empty table is fine.
+    table = spark.read.schema(df.schema).parquet(path)
+    _TABLES[table] = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Remove a table that ``materialize`` returned, once nothing reads it any more."""
+    path = _TABLES.pop(table, None)
+    if path in _WRITTEN:
+        _remove(table.sparkSession, path)
+
+
+def discard_all(spark: SparkSession) -> None:
+    """Remove every intermediate table of this process; call it when the results are stored."""
+    for path in list(_WRITTEN):
+        _remove(spark, path)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    _WRITTEN.discard(path)
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
 
 
 def scratch_path(spark: SparkSession, *parts: str) -> str:
