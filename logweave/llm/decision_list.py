@@ -63,7 +63,7 @@ def learn_rules(x: np.ndarray, bad: np.ndarray, max_rules: int = 16, max_tests:
     ends with the first rule that is right there in less than ``min_precision``.
     """
     rules, left = [], np.ones(len(x), bool)
-    part = np.arange(len(x)) % 3 == 2
+    part = np.random.default_rng(1).random(len(x)) < 1 / 3
     cuts = [np.unique(np.quantile(x[:, k], np.linspace(0, 1, 65))) if len(x) else np.empty(0) for k in range(len(FEATURES))]
     if bad.any():  # thresholds that separate rare bad rows need their own quantiles
         cuts = [np.unique([*c, *np.quantile(x[bad, k], np.linspace(0, 1, 33))]) for k, c in enumerate(cuts)]
