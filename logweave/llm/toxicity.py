@@ -57,27 +57,26 @@ def _flat(rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return row, np.concatenate(rows).astype(np.int64) if len(rows) else np.empty(0, np.int64)
 
 
-def choose_slots(rows: list[np.ndarray], toxic: np.ndarray, min_docs: int = 3, max_slots: int = 20_000) -> np.ndarray:
+def choose_slots(known: DataFrame, min_docs: int = 3, max_slots: int = 20_000) -> np.ndarray:
     """Slots in ``min_docs`` documents or more whose share of toxic ones is off by three standard errors."""
-    row, slot = _flat(rows)
-    n = np.bincount(slot, minlength=SLOTS)
-    hits = np.bincount(slot, toxic[row].astype(float), SLOTS)
-    share = toxic.mean()
-    z = np.abs(hits - n * share) / np.sqrt(np.maximum(n * share * (1 - share), 1e-9))
-    z[n < min_docs] = 0
-    best = np.argsort(-z, kind="stable")[:max_slots]
-    return np.sort(best[z[best] >= 3])
+    share = known.agg(F.avg("toxic")).first()[0] or 0.0
+    terms = known.select(F.explode("slots").alias("slot"), "toxic").groupBy("slot").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("hits"))
+    z = F.abs(F.col("hits") - F.col("n") * share) / F.sqrt(F.col("n") * (share * (1 - share) + 1e-9))
+    best = terms.where(F.col("n") >= min_docs).select("slot", z.alias("z")).where("z >= 3")
+    best = best.orderBy(F.desc("z"), "slot").limit(max_slots).collect()
+    return np.array(sorted(r.slot for r in best), np.int64)
 
 
-def fit(rows: list[np.ndarray], toxic: np.ndarray, size: int = 4, rounds: int = 300, rate: float = 0.05,
+def fit(slots: np.ndarray, rows: list[np.ndarray], toxic: np.ndarray, size: int = 4, rounds: int = 300, rate: float = 0.05,
         decay: float = 1e-4) -> FactorizationMachine:
-    """Adam steps over all rows; ``rows`` holds slots. Both classes weigh the same."""
+    """Adam steps over all rows, which hold some of ``slots``. Both classes weigh the same."""
     share = float(toxic.mean()) if len(toxic) else 0.0
     if not 0 < share < 1:
         empty = np.empty(0, np.int64)
         return FactorizationMachine(empty, 3.0 if share else -3.0, np.empty(0), np.empty((0, size)))
-    slots = choose_slots(rows, toxic)
-    row, term = _flat([np.searchsorted(slots, r[np.isin(r, slots)]) for r in rows])
+    row, slot = _flat(rows)
+    term = np.searchsorted(slots, slot)
     random = np.random.default_rng(3)
     model = FactorizationMachine(slots, -1.0, np.zeros(len(slots)), random.normal(0, 0.05, (len(slots), size)))
     weight = np.where(toxic, 0.5 / share, 0.5 / (1 - share)) / len(toxic)
@@ -107,14 +106,15 @@ def learn_model(docs: DataFrame, labels: DataFrame, learn: Column | None = None,
     slots = F.pandas_udf(lambda texts: pd.Series([sorted(term_slots(t)) for t in texts]), "array<int>")
     texts = docs.select(F.col(id_col).cast("long").alias("of"), F.col(text_col).alias("text"))
     # Bounded by ``max_labelled`` rows of two numbers, and saves a shuffle of all texts.
-    known = materialize(texts.join(F.broadcast(marks), F.expr("of = doc_id")).select("doc_id", "mark", slots("text").alias("slots")))
-    # Terms in fewer than three documents can't get a weight, so they stay on the executors.
-    common = (known.select(F.explode("slots").alias("slot")).groupBy("slot").agg(F.count(F.lit(1)).alias("n"))
-                   .where("n >= 3").select("slot"))
-    thin = (known.select("doc_id", "mark", F.explode_outer("slots").alias("slot")).join(common, "slot", "left_semi")
-                 .groupBy("doc_id").agg(F.collect_list("slot").alias("slots")))
-    rows = known.select("doc_id", "mark").join(thin, "doc_id", "left").toPandas().sort_values("doc_id")
-    return fit([np.array([] if s is None else s, np.int64) for s in rows["slots"]], rows["mark"].to_numpy() == 1)
+    toxic = (F.col("mark") == 1).cast("int").alias("toxic")
+    known = materialize(texts.join(F.broadcast(marks), F.expr("of = doc_id")).select("doc_id", toxic, slots("text").alias("slots")))
+    chosen = choose_slots(known)
+    # At most ``max_slots`` numbers; only documents' few chosen terms reach the driver.
+    table = F.broadcast(docs.sparkSession.createDataFrame([(int(s),) for s in chosen], "slot int"))
+    held = (known.select("doc_id", F.explode("slots").alias("slot")).join(table, "slot")
+                 .groupBy("doc_id").agg(F.collect_set("slot").alias("held")))
+    rows = known.select("doc_id", "toxic").join(held, "doc_id", "left").toPandas().sort_values("doc_id")
+    return fit(chosen, [np.array([] if s is None else s, np.int64) for s in rows["held"]], rows["toxic"].to_numpy() == 1)
 
 
 def toxicity_column(text: Column, model: FactorizationMachine) -> Column:
