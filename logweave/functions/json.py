@@ -20,9 +20,30 @@ def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _nothing_follows(text: Column) -> Column:
+    """Whether a text that begins with a JSON object ends with it.
+
+    Spark's JSON functions stop reading behind the first object.  A text whose
+    only closing brace is its last character, like a flat record, needs no second
+    look.  Others are read as the only element of an array and as the only field
+    of an object; whatever follows the object breaks one of the two.
+    """
+    element = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    field = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    return F.when(F.instr(text, "}") == F.length(text), F.lit(True)).otherwise(F.coalesce(element & field, F.lit(False)))
+
+
 def is_json_object(text: Column | str) -> Column:
     """True when ``text`` is one complete JSON object, false otherwise (never null)."""
-    return F.coalesce(F.json_object_keys(_c(text)).isNotNull(), F.lit(False))
+    t = _c(text)
+    return F.when(F.json_object_keys(t).isNull(), F.lit(False)).otherwise(_nothing_follows(t))
+
+
+def _only_text(value: Column, text: Column, field: str) -> Column:
+    """``value`` unless the field holds a number, boolean, array or object, which Spark returns as its JSON text."""
+    suspicious = value.rlike(r"^(-?\d+(\.\d+)?([eE][+-]?\d+)?|true|false|[\[{].*)$")
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), f"$.{field}", "variant"))
+    return F.when(~suspicious | (kind == "STRING"), value)
 
 
 def with_parsed(df: DataFrame, text: Column | str, schema: str, out: str) -> DataFrame:
@@ -43,15 +64,11 @@ def with_parsed(df: DataFrame, text: Column | str, schema: str, out: str) -> Dat
     parsed = df.select("*", F.inline(F.array(F.struct(parse.alias(raw), t.alias("_text_" + out)))))
     r, tc = F.col(raw), F.col("_text_" + out)
     ok = (F.when(tc.isNull(), F.lit(False))
-           .when(r["_corrupt"].isNull(), r.isNotNull())
+           .when(r["_corrupt"].isNull(), r.isNotNull() & _nothing_follows(tc))
            .otherwise(is_json_object(tc)))
-    return parsed.withColumn(out, r.withField("_ok", ok)).drop(raw, "_text_" + out)
-
-
-def decode_json(text: Column | str, schema: str) -> Column:
-    """Typed struct of ``text``; null when it is not a complete JSON object."""
-    t = _c(text)
-    return F.when(is_json_object(t), F.from_json(t, schema))
+    named = [f.split() for f in schema.split(", ")]
+    fields = [(_only_text(r[name], tc, name) if kind == "string" else r[name]).alias(name) for name, kind in named]
+    return parsed.withColumn(out, F.struct(*fields, ok.alias("_ok"))).drop(raw, "_text_" + out)
 
 
 def decode_json_map(text: Column | str) -> Column:

@@ -196,10 +196,8 @@ def assign_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     contrib = F.when(F.col("t_ms").isNotNull(), F.col("t_ms")).when(
         F.col("offset") == F.col("_first"), append_ms)
     d = d.withColumn("_contrib", contrib)
-    top = d.agg(F.max("offset")).first()[0]
     d = running_max_before(d, ["topic", "partition"], "offset", "_contrib",
-                           F.floor(F.col("offset") / F.lit(OFFSET_BLOCK)), out="_prior",
-                           single_block=top is None or top < OFFSET_BLOCK)
+                           F.floor(F.col("offset") / F.lit(OFFSET_BLOCK)), out="_prior")
     event = F.coalesce("t_ms", "_prior", append_ms)
     source = (F.when(F.col("t_ms").isNotNull(), F.lit("payload"))
                .when(F.col("_prior").isNotNull(), F.lit("partition")).otherwise(F.lit("append")))

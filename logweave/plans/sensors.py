@@ -439,34 +439,6 @@ def for_each_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     return for_each(d, reading_handler, describe_failure, ["topic", "partition", "offset"])
 
 
-def delivery_audit(spark: SparkSession, data_dir: str, report_ms: int = WINDOW_MS) -> DataFrame:
-    """Per topic and 5 s reporting window of append time: records sent, acknowledged and failed.
-
-    The log shows every attempt that reached it; an attempt whose identical
-    record (same key and value) appears again at a later offset of the topic is
-    a send the producer saw fail and retried.  ``partitions`` lists the
-    partitions written in the window.  Windows without records give no row.
-    """
-    log = temperature_log(spark, data_dir).select("topic", "partition", "offset", "timestamp", "key", "value")
-    h = F.xxhash64("key", "value")
-    later = (log.where(F.col("value").isNotNull())
-                .groupBy(F.col("topic").alias("_topic"), h.alias("_h"), F.col("key").alias("_key"),
-                         F.col("value").alias("_value"))
-                .agg(F.max(F.struct("partition", "offset")).alias("_last")))
-    cond = ((F.col("topic") == F.col("_topic")) & (h == F.col("_h")) & F.col("key").eqNullSafe(F.col("_key"))
-            & (F.col("value") == F.col("_value")))
-    tagged = (log.join(later, cond, "left")
-                 .withColumn("_failed", F.col("_last").isNotNull()
-                             & (F.struct("partition", "offset") != F.col("_last"))))
-    append_ms = F.unix_millis("timestamp")
-    window = append_ms - F.pmod(append_ms, F.lit(report_ms))
-    return (tagged.groupBy("topic", window.alias("window_ms"))
-                  .agg(F.count(F.lit(1)).alias("sent"),
-                       F.count_if(~F.col("_failed")).alias("acknowledged"),
-                       F.count_if(F.col("_failed")).alias("failed"),
-                       F.sort_array(F.collect_set("partition")).alias("partitions")))
-
-
 def ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed readings table as the ingest stream lands it (one row per valid record)."""
     from logweave.streaming.jobs import landed_readings
@@ -489,19 +461,6 @@ SELECT topic, sensor_id, window_ms, count(*) AS n, sum(value) AS total, min(valu
        arg_max(t_ms, (t_ms, "partition", "offset")) AS last_ms, avg(value) AS mean
 FROM counted GROUP BY ALL"""
 
-DELIVERY_AUDIT_SQL = """
-WITH l AS (
-  SELECT *, max(("partition", "offset")) OVER (PARTITION BY topic, key, value) AS last_copy
-  FROM temperature_log
-), t AS (
-  SELECT topic, "partition", epoch_ms("timestamp") - epoch_ms("timestamp") % 5000 AS window_ms,
-         value IS NOT NULL AND ("partition", "offset") <> last_copy AS failed
-  FROM l
-)
-SELECT topic, window_ms, count(*) AS sent, count(*) FILTER (WHERE NOT failed) AS acknowledged,
-       count(*) FILTER (WHERE failed) AS failed, list_sort(list(DISTINCT "partition")) AS partitions
-FROM t GROUP BY ALL"""
-
 
 def hourly_heating_bill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor and UTC hour of the pair time: pairs, the bill added in the hour and the bill at its end.

@@ -18,15 +18,19 @@ from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from logweave.functions.text import tokens
 from logweave.session import scratch_path
+from logweave.sources.tables import table_path
 from logweave.streaming.stateful import process_keyed, stateful_word_count as start_word_counter, use_rocksdb
 
 LINE_SCHEMA = "line_id long, file string, line_no int, line string, ts timestamp"
 
 
 def line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``line_log`` of ``data_dir`` as a file stream."""
-    return (spark.readStream.schema(LINE_SCHEMA).option("pathGlobFilter", "line_log.parquet")
-                 .option("maxFilesPerTrigger", "1").parquet(data_dir))
+    """``line_log`` of ``data_dir``, one file or a folder of them, as a file stream.
+
+    The braces make the path a pattern; a stream takes a single file only from one.
+    """
+    return (spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", "1")
+                 .parquet(table_path(data_dir, "{line_log}")))
 
 
 def _run_to_end(query) -> None:
@@ -55,11 +59,11 @@ class FileProgress(StatefulProcessor):
         lines, toks, last = (0, 0, None)
         if self.totals.exists():
             lines, toks, last = self.totals.get()
-        pdf = pd.concat(list(rows), ignore_index=True)
-        lines += len(pdf)
-        toks += int(pdf["n_tokens"].sum())
-        newest = pdf["ts"].max()
-        last = newest if last is None or newest > pd.Timestamp(last) else last
+        for pdf in rows:
+            lines += len(pdf)
+            toks += int(pdf["n_tokens"].sum())
+            newest = pdf["ts"].max()
+            last = newest if last is None or newest > pd.Timestamp(last) else last
         self.totals.update((lines, toks, pd.Timestamp(last).to_pydatetime()))
         yield pd.DataFrame({"file": [key[0]], "lines": [lines], "tokens": [toks], "last_ts": [last]})
 

@@ -20,7 +20,7 @@ from logweave.operators.readings import (HIGH, INDOOR, LOW, OUTDOOR, WINDOW_MS,
 from logweave.plans.logs import reading_relay_of, storable_quotes, stream_pipe_of
 from logweave.sources.files import hoist_and_tag, read_lines
 from logweave.sources.topics import read_topic, to_records
-from logweave.streaming.sinks import append_new, read_if_exists
+from logweave.streaming.sinks import append_new
 
 LOG_KEY = ["topic", "partition", "offset"]
 
@@ -62,13 +62,13 @@ def relay_readings(spark: SparkSession, source: str, sink: str, checkpoint: str,
 def store_quotes(spark: SparkSession, source: str, store: str, checkpoint: str,
                  saved_offsets: DataFrame | None = None, consumer: str = "price-db-writer",
                  fmt: str = "parquet", options=None, trigger=None) -> StreamingQuery:
-    """Store decoded quotes once each, with a quarantine and the consumer's next offsets.
+    """Store decoded quotes once each, with rejected records and the consumer's next offsets.
 
-    Layout under ``store``: ``prices`` (the price table keyed by topic, partition
-    and offset), ``quarantine`` (rejected records with a reason) and ``offsets``
-    (the consumer's next offset per partition, derived from the stored rows, so
-    rows and offsets cannot disagree).  Records before the saved offsets are
-    skipped.
+    A batch appends all three to ``store`` in one write, so its rows and offsets
+    are committed together; ``kind`` tells them apart: ``prices`` rows, ``quarantine``
+    rows with a reason, and ``offsets`` rows whose ``offset`` is the next one to
+    read, behind stored and rejected records alike (:func:`saved_next_offsets`).
+    Records before the saved offsets are skipped.
     """
     s = log_stream(spark, source, ["prices"], fmt, options)
     if saved_offsets is not None:
@@ -79,16 +79,21 @@ def store_quotes(spark: SparkSession, source: str, store: str, checkpoint: str,
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         good, bad = storable_quotes(batch)
-        append_new(good, f"{store}/prices", LOG_KEY, ["topic", "partition"], "offset")
-        append_new(bad, f"{store}/quarantine", LOG_KEY, ["topic", "partition"], "offset")
-        stored = read_if_exists(batch.sparkSession, f"{store}/prices")
-        if stored is not None:
-            nxt = (stored.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("offset"))
-                         .select(F.lit(consumer).alias("consumer"), "topic", "partition", "offset"))
-            nxt.write.mode("overwrite").parquet(f"{store}/offsets")
+        after = batch.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("offset"))
+        rows = (good.withColumn("kind", F.lit("prices"))
+                    .unionByName(bad.withColumn("kind", F.lit("quarantine")), allowMissingColumns=True)
+                    .unionByName(after.withColumns({"kind": F.lit("offsets"), "consumer": F.lit(consumer)}),
+                                 allowMissingColumns=True))
+        append_new(rows, store, ["kind", *LOG_KEY], ["topic", "partition"], "offset", partition_by=["kind"])
     return _start(s.writeStream.foreachBatch(write), checkpoint, trigger).start()
 
 
+def saved_next_offsets(store: DataFrame) -> DataFrame:
+    """Each consumer's next offset per topic partition from the table that :func:`store_quotes` fills."""
+    return (store.where("kind = 'offsets'").groupBy("consumer", "topic", "partition")
+                 .agg(F.max("offset").alias("offset")))
+
+
 def ingest_readings(spark: SparkSession, source: str, target: str, checkpoint: str, fmt: str = "parquet",
                     options=None, trigger=None) -> StreamingQuery:
     """Land valid readings as a typed table partitioned by day; quarantine the rest with a reason."""

@@ -34,14 +34,13 @@ def append_new(batch: DataFrame, target: str, keys: Sequence[str],
     """
     spark = batch.sparkSession
     existing = read_if_exists(spark, target)
-    new = batch
+    new = batch = batch.dropDuplicates(list(keys))
     if existing is not None:
         have = existing.select(*keys)
         if range_col is not None:
             bounds = (batch.groupBy(*range_keys)
                            .agg(F.min(range_col).alias("_lo"), F.max(range_col).alias("_hi")))
-            # One row per group the batch touches (a topic partition): small.
-            have = (have.join(F.broadcast(bounds), list(range_keys))
+            have = (have.join(bounds, list(range_keys))
                         .where(F.col(range_col).between(F.col("_lo"), F.col("_hi")))
                         .select(*keys))
         new = batch.join(have, list(keys), "left_anti")
@@ -54,8 +53,3 @@ def append_new(batch: DataFrame, target: str, keys: Sequence[str],
         w.parquet(target)
     new.unpersist()
     return n
-
-
-def overwrite_table(df: DataFrame, target: str) -> None:
-    """Replace a derived table that every batch recomputes as a whole."""
-    df.write.mode("overwrite").parquet(target)

@@ -80,14 +80,17 @@ def test_store_quotes_from_saved_offsets(spark):
     for ck in ("ck1", "ck2"):
         run(jobs.store_quotes(spark, f"{d}/in", f"{d}/store", f"{d}/{ck}", saved_offsets=saved,
                               options=stream_opts(), trigger={"availableNow": True}))
-    got = spark.read.parquet(f"{d}/store/prices")
+    store = spark.read.parquet(f"{d}/store")
     want = logs.quotes_to_store(spark, tables())
+    got = store.where("kind = 'prices'").select(*want.columns)
     assert got.count() == want.count()
-    assert got.exceptAll(want.select(*got.columns)).count() == 0
-    offsets = {(r.topic, r.partition): r.offset for r in spark.read.parquet(f"{d}/store/offsets").collect()}
-    ends = {(r.topic, r.partition): r.m + 1 for r in got.groupBy("topic", "partition")
-            .agg(F.max("offset").alias("m")).collect()}
-    assert offsets == ends
+    assert got.exceptAll(want).count() == 0
+    # The next offset lies behind every consumed record, rejected ones included.
+    offsets = {(r.topic, r.partition): r.offset for r in jobs.saved_next_offsets(store).collect()}
+    log = load_table(spark, tables(), "quote_log").alias("l").join(
+        saved.where("consumer = 'price-db-writer'").alias("s"), ["topic", "partition"], "left")
+    read = log.where("l.offset >= coalesce(s.offset, 0)").groupBy("topic", "partition").agg(F.max("l.offset").alias("m"))
+    assert offsets == {(r.topic, r.partition): r.m + 1 for r in read.collect()}
 
 
 def test_ingest_lands_each_reading_once(spark):
