@@ -46,9 +46,12 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(self._margin(*_flat(rows), len(rows))[0], -30, 30)))
 
     def _margin(self, row: np.ndarray, term: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-        v = self.factors[term]
-        sums = np.stack([np.bincount(row, v[:, f], n) for f in range(v.shape[1])], 1)
-        pairs = (sums ** 2).sum(1) - np.bincount(row, (v ** 2).sum(1), n)
+        sums, own = np.empty((n, self.factors.shape[1])), np.zeros(n)
+        for f in range(self.factors.shape[1]):  # one factor at a time keeps few numbers per term in memory
+            v = self.factors[term, f]
+            sums[:, f] = np.bincount(row, v, n)
+            own += np.bincount(row, v * v, n)
+        pairs = (sums ** 2).sum(1) - own
         return self.bias + np.bincount(row, self.weights[term], n) + pairs / 2, sums
 
 
