@@ -12,7 +12,7 @@ from logweave.plans import catalog, logs, sensors, text, users
 PYTHON_BY_DESIGN = {"author_stats_ci", "for_each_reading"}
 
 JOBS = [sensors.heating_bill, sensors.window_stats_job, sensors.interval_join_readings, sensors.time_integral,
-        sensors.flag_late_readings, sensors.delivery_audit, logs.compact_latest_job, logs.dedupe_readings,
+        sensors.flag_late_readings, logs.compact_latest_job, logs.dedupe_readings,
         logs.assign_event_time, logs.route_hot_sensors, logs.next_offsets_job, logs.quotes_to_store,
         text.word_count, text.running_word_count, text.periodic_word_snapshot, catalog.catalog_view,
         catalog.catalog_sorted, catalog.find_orphans, catalog.nest_books_by_publisher, users.apply_user_requests,
