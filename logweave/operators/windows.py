@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logweave.operators.readings import INDOOR, OUTDOOR
+
 
 def window_stats(counted: DataFrame, keys: Sequence[str] = ("topic", "sensor_id"),
                  value: str = "value", time: str = "t_ms") -> DataFrame:
@@ -73,3 +75,9 @@ def window_changelog(counted: DataFrame, keys: Sequence[str] = ("topic", "sensor
         "min_value": F.min(value).over(w),
         "max_value": F.max(value).over(w),
     }).withColumn("mean", F.col("total") / F.col("n"))
+
+
+def tagged_by_side(stats: DataFrame) -> DataFrame:
+    """Statistics of both topics as one output, tagged INTERNAL (indoor) or EXTERNAL (outdoor)."""
+    side = F.when(F.col("topic") == INDOOR, F.lit("INTERNAL")).when(F.col("topic") == OUTDOOR, F.lit("EXTERNAL"))
+    return stats.select(side.alias("source"), "sensor_id", "window_ms", "n", "mean", "min_value", "max_value", "last_ms")

@@ -20,7 +20,7 @@ from logweave.operators.readings import (HIGH, HIGH_AVERAGING, INDOOR, LOW, OUTD
                                          decode_readings, in_bounds, topic_stream_end,
                                          valid_readings, with_lateness)
 from logweave.operators.scans import gap_integral
-from logweave.operators.windows import (closed_windows, window_average, window_changelog,
+from logweave.operators.windows import (closed_windows, tagged_by_side, window_average, window_changelog,
                                         window_counts, window_stats)
 from logweave.session import materialize
 from logweave.sources.tables import load_log
@@ -164,16 +164,9 @@ def window_stats_final(spark: SparkSession, data_dir: str) -> DataFrame:
     return window_stats_final_of(temperature_log(spark, data_dir))
 
 
-SOURCE_TAGS = {INDOOR: "INTERNAL", OUTDOOR: "EXTERNAL"}
-
-
 def merged_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed window statistics of both sides, tagged INTERNAL or EXTERNAL, in one output."""
-    final = window_stats_final(spark, data_dir)
-    tag = F.when(F.col("topic") == INDOOR, F.lit("INTERNAL")).when(F.col("topic") == OUTDOOR,
-                                                                     F.lit("EXTERNAL"))
-    return final.select(tag.alias("source"), "sensor_id", "window_ms", "n", "mean",
-                        "min_value", "max_value", "last_ms")
+    return tagged_by_side(window_stats_final(spark, data_dir))
 
 
 def window_average_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,8 +17,10 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from logweave.functions.text import tokens
+from logweave.operators.readings import INDOOR, OUTDOOR
 from logweave.session import scratch_path
-from logweave.sources.tables import table_path
+from logweave.sources.tables import load_table, table_path
+from logweave.streaming.heating import finish_bill, heating_bill_stream
 from logweave.streaming.stateful import process_keyed, stateful_word_count as start_word_counter, use_rocksdb
 
 LINE_SCHEMA = "line_id long, file string, line_no int, line string, ts timestamp"
@@ -81,3 +83,16 @@ def process_keyed_job(spark: SparkSession, data_dir: str) -> DataFrame:
             .option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start(f"{run}/out"))
     _run_to_end(q)
     return spark.read.parquet(f"{run}/out")
+
+
+def published_heating_bill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The heating bill's lines as the stream over both topics publishes them, until the log's end."""
+    run = scratch_path(spark, "heating_bill_stream", uuid.uuid4().hex)
+    log = load_table(spark, data_dir, "temperature_log").where(F.col("topic").isin(INDOOR, OUTDOOR))
+    counted = log.groupBy("topic").agg((F.max("partition") + 1).alias("n")).collect()  # one row per topic
+    partitions = {INDOOR: 1, OUTDOOR: 1} | {r.topic: r.n for r in counted}
+    # All files go into one batch: files of a table need not follow the order of offsets.
+    _run_to_end(heating_bill_stream(spark, table_path(data_dir, "{temperature_log}"), f"{run}/out", f"{run}/checkpoint",
+                                    partitions, options={"maxFilesPerTrigger": str((1 << 31) - 1)},
+                                    trigger={"availableNow": True}))
+    return finish_bill(spark, f"{run}/out")

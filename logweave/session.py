@@ -91,6 +91,11 @@ def discard_all(spark: SparkSession) -> None:
 
 def _remove(spark: SparkSession, path: str) -> None:
     _WRITTEN.discard(path)
+    delete_folder(spark, path)
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has written itself in this process."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
 

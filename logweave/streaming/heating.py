@@ -1,131 +1,115 @@
-"""The heating bill as two chained streaming queries.
-
-1. ``window_means_stream``: valid readings of both topics, a zero-delay
-   watermark on event time and a 5 s window aggregate in append mode, so each
-   window's mean and last reading time are written once, when it has closed.
-2. ``bill_stream``: reads the closed windows as a file stream.  Each batch pairs
-   its new windows with the processed windows of the other side (interval join
-   within 1 s), appends the new pairs to a pairs table, and publishes, keyed by
-   sensor, the line of every pair that can no longer change, continuing each
-   sensor's running bill from its last published line.  All writes are keyed and idempotent, so a
-   restart or a replayed batch neither loses nor repeats a pair or a line.
-
-Spark keeps one watermark per query, the largest event time seen in earlier
-batches; it closes windows of both sides together, while the batch job closes
-them per topic.  On time-ordered input the two agree except for the newest
-windows.
+"""The heating bill as a streaming query that publishes each line once, when it can no longer change.
+
+Every micro-batch closes windows as :mod:`logweave.streaming.windows` does and pairs the newly
+closed ones with recent windows of the other side. A window still open ends after the time that
+all partitions have passed, so each later pair comes after the *horizon*, one window length before that
+time. Pairs up to the horizon are published, each sensor's bill going on from its last line.
+
+State follows the newest readings and the number of sensors, not the length of the log: windows that
+can still be paired, pairs behind the horizon and one last line per sensor.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logweave.operators.joins import interval_join
-from logweave.operators.readings import INDOOR, OUTDOOR, WINDOW_MS, decode_readings, valid_readings
+from logweave.operators.readings import INDOOR, OUTDOOR, WINDOW_MS
 from logweave.plans.sensors import JOIN_WITHIN_MS, bill_from_pairs, bill_line
-from logweave.session import materialize
 from logweave.sources.topics import read_topic
-from logweave.streaming.sinks import append_new, read_if_exists
+from logweave.streaming.sinks import read_if_exists
+from logweave.streaming.windows import (WINDOW_KEY, BatchTables, advance, closing_times, last_batch, start_batches,
+                                        windows_left)
 
-WINDOW_SCHEMA = "topic string, sensor_id string, window_ms long, mean double, last_ms long"
+RECENT = "topic string, sensor_id string, window_ms long, mean double, last_ms long"
+PAIRS = "sensor_id string, indoor_window_ms long, outdoor_window_ms long, time_ms long, difference double"
 PAIR_KEY = ["sensor_id", "indoor_window_ms", "outdoor_window_ms"]
 
 
-def window_means_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                        size_ms: int = WINDOW_MS, fmt: str = "parquet", options=None,
-                        trigger=None) -> StreamingQuery:
-    """Closed window means and last times of both sides, each written once."""
-    log = read_topic(spark, source, [INDOOR, OUTDOOR], fmt=fmt, stream=True, options=options)
-    r = valid_readings(decode_readings(log)).withColumn("event_time", F.timestamp_millis("t_ms"))
-    agg = (r.withWatermark("event_time", "0 seconds")
-            .groupBy("topic", "sensor_id", F.window("event_time", f"{size_ms} milliseconds").alias("w"))
-            .agg(F.avg("value").alias("mean"), F.max("t_ms").alias("last_ms"))
-            .select("topic", "sensor_id", F.unix_millis(F.col("w.start")).alias("window_ms"), "mean", "last_ms"))
-    w = agg.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    if trigger:
-        w = w.trigger(**trigger)
-    return w.start(sink)
-
-
-def _side(df: DataFrame, topic: str, tag: str) -> DataFrame:
-    return df.where(F.col("topic") == topic).select(
-        "sensor_id", F.col("window_ms").alias(f"{tag}_window_ms"), F.col("mean").alias(f"mean_{tag}"),
-        F.col("last_ms").alias(f"last_{tag}"))
-
-
-def _pairs(inside: DataFrame, outside: DataFrame, within_ms: int) -> DataFrame:
-    p = interval_join(_side(inside, INDOOR, "indoor"), _side(outside, OUTDOOR, "outdoor"), ["sensor_id"],
-                      "last_indoor", "last_outdoor", within_ms)
-    return p.select(*PAIR_KEY, F.greatest("last_indoor", "last_outdoor").alias("time_ms"),
-                    (F.col("mean_indoor") - F.col("mean_outdoor")).alias("difference"))
-
-
-def bill_batch(new: DataFrame, out: str, clamp: bool = True, size_ms: int = WINDOW_MS,
-               within_ms: int = JOIN_WITHIN_MS) -> None:
-    """One micro-batch of the bill stage.
-
-    Windows arrive in the order the watermark closed them, whole window-stage
-    batches at a time.  The stage keeps the
-    windows it has processed (``seen``), pairs each new window with the seen
-    windows of the other side, and publishes a pair only once its time lies
-    before the horizon ``newest closed window end - size``: any window still
-    open ends later, so no pair found later can come before the horizon.  The
-    pairs that become final in a batch all come after every published pair, so
-    each sensor's bill continues from its last published line (the carry)
-    instead of being recomputed from its whole history.
+def new_pairs(windows: DataFrame, within_ms: int = JOIN_WITHIN_MS) -> DataFrame:
+    """Pairs of an indoor and an outdoor window of a sensor of which at least one is ``new``."""
+    def side(topic: str, tag: str) -> DataFrame:
+        return windows.where(F.col("topic") == topic).select(
+            "sensor_id", F.col("window_ms").alias(f"{tag}_window_ms"),
+            *(F.col(c).alias(f"{c}_{tag}") for c in ("mean", "last_ms", "new")))
+    pairs = interval_join(side(INDOOR, "indoor"), side(OUTDOOR, "outdoor"), ["sensor_id"],
+                          "last_ms_indoor", "last_ms_outdoor", within_ms)
+    return pairs.where("new_indoor or new_outdoor").select(
+        *PAIR_KEY, F.greatest("last_ms_indoor", "last_ms_outdoor").alias("time_ms"),
+        (F.col("mean_indoor") - F.col("mean_outdoor")).alias("difference"))
+
+
+def continued_bills(due: DataFrame, last_lines: DataFrame, clamp: bool = True) -> DataFrame:
+    """The bill of each ``due`` pair, going on from its sensor's last published line.
+
+    The last line comes first in its sensor's order, so it only gives the next pair its previous time.
+    """
+    base = last_lines.select("sensor_id", F.col("bill").alias("base"))
+    going_on = last_lines.select(*due.columns).join(due.select("sensor_id").distinct(), "sensor_id", "left_semi")
+    return (bill_from_pairs(due.unionByName(going_on), clamp)
+            .join(last_lines.select(*PAIR_KEY), PAIR_KEY, "left_anti").join(base, "sensor_id", "left")
+            .withColumn("bill", F.col("bill") + F.coalesce("base", F.lit(0.0))).drop("base"))
+
+
+def publish_bills(tables: BatchTables, batch_id: int, closed: DataFrame, horizon_ms: int | None,
+                  clamp: bool = True) -> DataFrame:
+    """Pair newly closed windows and store the lines of all pairs up to the horizon (none if it is null)."""
+    horizon = F.lit(horizon_ms).cast("long")
+    reached = F.coalesce(F.col("time_ms") <= horizon, F.lit(False))
+    new = closed.select(*WINDOW_KEY, (F.col("total") / F.col("n")).alias("mean"), F.col("last.t_ms").alias("last_ms"))
+    windows = (tables.read("recent", batch_id - 1, RECENT).withColumn("new", F.lit(False))
+               .unionByName(new.withColumn("new", F.lit(True))))
+    waiting = tables.read("pairs", batch_id - 1, f"{PAIRS}, due boolean").where("not due").drop("due")
+    pairs = tables.write("pairs", batch_id, waiting.unionByName(new_pairs(windows)).withColumn("due", reached), PAIR_KEY)
+    last_lines = tables.read("last_lines", batch_id - 1, f"{PAIRS}, bill double")
+    bills = continued_bills(pairs.where("due").drop("due"), last_lines, clamp)
+    lines = tables.write("lines", batch_id, bills.withColumn("line", bill_line(
+        F.col("sensor_id"), F.col("bill"), F.col("time_ms"))), PAIR_KEY, state=False)
+    newest = F.max_by(F.struct(*last_lines.columns[1:]), F.struct("time_ms", *PAIR_KEY[1:])).alias("newest")
+    tables.write("last_lines", batch_id, last_lines.unionByName(lines.drop("line")).groupBy("sensor_id").agg(newest)
+                 .select("sensor_id", "newest.*"), ["sensor_id"])
+    pairable = F.coalesce(F.col("last_ms") + JOIN_WITHIN_MS > horizon, F.lit(True))
+    tables.write("recent", batch_id, windows.where(pairable).drop("new"), WINDOW_KEY)
+    return lines
+
+
+def heating_bill_stream(spark: SparkSession, source: str, out: str, checkpoint: str, partitions: Mapping[str, int],
+                        clamp: bool = True, fmt: str = "parquet", options=None, trigger=None,
+                        publish: Callable[[DataFrame], None] | None = None) -> StreamingQuery:
+    """Publish the heating bill of both topics to the table ``lines`` below ``out``.
+
+    ``partitions`` gives the number of partitions of each topic. ``publish`` receives each batch's
+    lines, for a topic; a replayed batch publishes them again. After the log's end, :func:`finish_bill` adds the rest.
+    """
+    tables = BatchTables(spark, out)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        progress, windows = advance(tables, batch, batch_id, partitions)
+        passed = F.when(F.count("closed_ms") == F.count(F.lit(1)), F.min("closed_ms"))
+        horizon = closing_times(progress).agg(passed - WINDOW_MS).first()[0]
+        lines = publish_bills(tables, batch_id, windows.where("closed"), horizon, clamp)
+        if publish:
+            publish(lines)
+        tables.forget_before(batch_id)
+    return start_batches(read_topic(spark, source, list(partitions), fmt=fmt, stream=True, options=options),
+                         write, checkpoint, trigger)
+
+
+def finish_bill(spark: SparkSession, out: str, clamp: bool = True) -> DataFrame:
+    """Publish what the end of the log makes final and return all published lines.
+
+    Call it only after the last record, when the query has stopped; calling it again changes nothing.
     """
-    spark = new.sparkSession
-    append_new(new, f"{out}/seen", ["topic", "sensor_id", "window_ms"], ["topic", "sensor_id"], "window_ms")
-    seen = read_if_exists(spark, f"{out}/seen")
-    if seen is None:
-        return
-    pairs = _pairs(new, seen, within_ms).unionByName(_pairs(seen, new, within_ms)).dropDuplicates(PAIR_KEY)
-    append_new(pairs, f"{out}/pairs", PAIR_KEY, ["sensor_id"], "indoor_window_ms")
-    known = read_if_exists(spark, f"{out}/pairs")
-    if known is None:
-        return
-    # Newest closed window end minus one window size is that window's start.
-    horizon = seen.agg(F.max("window_ms")).first()[0]
-    final = known.where(F.col("time_ms") < F.lit(horizon))
-    published = read_if_exists(spark, f"{out}/bill_topic")
-    todo = final if published is None else final.join(published.select(*PAIR_KEY), PAIR_KEY, "left_anti")
-    order = F.struct("time_ms", "indoor_window_ms", "outdoor_window_ms")
-    if published is None:
-        carried = todo.withColumn("_base", F.lit(0.0)).withColumn("_carry", F.lit(False))
-    else:
-        last = (published.groupBy("sensor_id")
-                         .agg(F.max_by(F.struct(*PAIR_KEY[1:], "time_ms", "bill"), order).alias("l"))
-                         .join(todo.select("sensor_id").distinct(), "sensor_id", "left_semi"))
-        carry_rows = last.select("sensor_id", "l.indoor_window_ms", "l.outdoor_window_ms", "l.time_ms",
-                                 F.lit(0.0).alias("difference"), F.col("l.bill").alias("_base"),
-                                 F.lit(True).alias("_carry"))
-        base = carry_rows.select("sensor_id", F.col("_base").alias("_b"))
-        carried = (todo.join(base, "sensor_id", "left")
-                       .select(*todo.columns, F.coalesce("_b", F.lit(0.0)).alias("_base"),
-                               F.lit(False).alias("_carry"))
-                       .unionByName(carry_rows))
-    # The carry row is first in its sensor's order and adds nothing itself.
-    bills = (bill_from_pairs(carried.select(*PAIR_KEY, "time_ms", "difference"), clamp)
-             .join(carried.select(*PAIR_KEY, "_base", "_carry"), PAIR_KEY)
-             .where(~F.col("_carry"))
-             .withColumn("bill", F.col("_base") + F.col("bill")))
-    lines = bills.select(*PAIR_KEY, "time_ms", "bill", F.col("sensor_id").alias("key"),
-                         bill_line(F.col("sensor_id"), F.col("bill"), F.col("time_ms")).alias("value"))
-    # The lines depend on the table they are appended to; write them once first so
-    # the append works from one fixed evaluation.
-    append_new(materialize(lines), f"{out}/bill_topic", PAIR_KEY, ["sensor_id"], "indoor_window_ms")
-
-
-def bill_stream(spark: SparkSession, windows: str, out: str, checkpoint: str, clamp: bool = True,
-                trigger=None) -> StreamingQuery:
-    """Pair closed windows as they arrive and publish each pair's bill line once."""
-    # No file limit per trigger: each batch takes whole batches of the window stage
-    # (committed together in its sink log), which the horizon rule relies on.
-    s = spark.readStream.schema(WINDOW_SCHEMA).parquet(windows)
-    w = s.writeStream.foreachBatch(lambda batch, epoch: bill_batch(batch, out, clamp)) \
-         .option("checkpointLocation", checkpoint)
-    if trigger:
-        w = w.trigger(**trigger)
-    return w.start()
+    tables, last = BatchTables(spark, out), last_batch(spark, out)
+    publish_bills(tables, last + 1, windows_left(tables, last).where("closed"), (1 << 63) - 1, clamp)
+    return published_lines(spark, out)
+
+
+def published_lines(spark: SparkSession, out: str) -> DataFrame:
+    lines = read_if_exists(spark, f"{out}/lines")
+    columns = f"{PAIRS}, bill double, line string"
+    return spark.createDataFrame([], columns) if lines is None else lines.drop("batch_id")

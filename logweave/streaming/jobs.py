@@ -15,8 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logweave.functions.text import tokens
 from logweave.functions.time import utc_day
-from logweave.operators.readings import (HIGH, INDOOR, LOW, OUTDOOR, WINDOW_MS, decode_readings,
-                                         valid_readings)
+from logweave.operators.readings import HIGH, INDOOR, LOW, OUTDOOR, decode_readings
 from logweave.plans.logs import reading_relay_of, storable_quotes, stream_pipe_of
 from logweave.sources.files import hoist_and_tag, read_lines
 from logweave.sources.topics import read_topic, to_records
@@ -127,41 +126,6 @@ def landed_readings(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     return landed, rejected
 
 
-# ---------------------------------------------------------------- windows
-
-def _event_readings(log: DataFrame, low: float = LOW, high: float = HIGH) -> DataFrame:
-    v = valid_readings(decode_readings(log), low, high)
-    return v.withColumn("event_time", F.timestamp_millis("t_ms"))
-
-
-def window_stats_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, final: bool = False,
-                        size_ms: int = WINDOW_MS, fmt: str = "parquet", options=None,
-                        trigger=None) -> StreamingQuery:
-    """Per topic, sensor and window statistics as a stream.
-
-    ``final=False`` publishes every window's updated statistics per batch
-    (update mode); ``final=True`` emits each window once, after the watermark
-    (zero delay) has passed its end (append mode).  Filtering happens before the
-    watermark, so rejected readings do not advance event time.
-    """
-    r = _event_readings(log_stream(spark, source, [INDOOR, OUTDOOR], fmt, options))
-    r = r.withWatermark("event_time", "0 seconds")
-    size = f"{size_ms} milliseconds"
-    stats = (r.groupBy("topic", "sensor_id", F.window("event_time", size).alias("w"))
-              .agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("total"),
-                   F.min("value").alias("min_value"), F.max("value").alias("max_value"),
-                   F.max("t_ms").alias("last_ms"))
-              .select("topic", "sensor_id", F.unix_millis(F.col("w.start")).alias("window_ms"), "n",
-                      "total", (F.col("total") / F.col("n")).alias("mean"), "min_value", "max_value",
-                      "last_ms"))
-    if final:
-        return _start(stats.writeStream.format("parquet").outputMode("append"), checkpoint, trigger).start(sink)
-
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(epoch_id)).write.mode("overwrite").parquet(f"{sink}/batch_id={epoch_id}")
-    return _start(stats.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger).start()
-
-
 # ---------------------------------------------------------------- text
 
 def file_lines_to_topic(spark: SparkSession, folder: str, sink: str, checkpoint: str,
@@ -196,7 +160,6 @@ def latest_counts(updates: DataFrame) -> DataFrame:
     return updates.groupBy("word").agg(F.max_by("n", "batch_id").alias("n"))
 
 
-
 def filtered_merge_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, fmt: str = "parquet",
                           options=None, trigger=None) -> StreamingQuery:
     """Valid readings of both topics merged unchanged into one output topic (exactly once)."""
@@ -206,21 +169,6 @@ def filtered_merge_stream(spark: SparkSession, source: str, sink: str, checkpoin
     return _start(out.writeStream.format("parquet"), checkpoint, trigger).start(sink)
 
 
-def merged_window_stats_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                               size_ms: int = WINDOW_MS, fmt: str = "parquet", options=None,
-                               trigger=None) -> StreamingQuery:
-    """Closed window statistics of both sides tagged INTERNAL or EXTERNAL, in one output."""
-    r = _event_readings(log_stream(spark, source, [INDOOR, OUTDOOR], fmt, options))
-    r = r.withColumn("source", F.when(F.col("topic") == INDOOR, F.lit("INTERNAL")).otherwise(F.lit("EXTERNAL")))
-    stats = (r.withWatermark("event_time", "0 seconds")
-              .groupBy("source", "sensor_id", F.window("event_time", f"{size_ms} milliseconds").alias("w"))
-              .agg(F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"), F.min("value").alias("min_value"),
-                   F.max("value").alias("max_value"), F.max("t_ms").alias("last_ms"))
-              .select("source", "sensor_id", F.unix_millis(F.col("w.start")).alias("window_ms"), "n", "mean",
-                      "min_value", "max_value", "last_ms"))
-    return _start(stats.writeStream.format("parquet").outputMode("append"), checkpoint, trigger).start(sink)
-
-
 def for_each_stream(spark: SparkSession, source: str, outcomes: str, checkpoint: str, handler, on_error,
                     topics=(INDOOR, OUTDOOR), fmt: str = "parquet", options=None, trigger=None) -> StreamingQuery:
     """Hand every consumed reading to ``handler``; failures go to ``on_error``.

@@ -72,3 +72,12 @@ def compare(spark_df, con, sql, rel=1e-9, abs_=1e-6):
         if not close(a, b, rel, abs_):
             return False, f"row {i} differs: spark {a} vs sql {b}"
     return True, f"{len(got)} rows match"
+
+
+def assert_same_rows(got, want, rel=1e-9, abs_=1e-6):
+    """Two DataFrames hold the same rows, each as often, within the tolerance."""
+    assert got.columns == want.columns
+    rows = [sorted((tuple(norm(x) for x in r) for r in df.collect()), key=key) for df in (got, want)]
+    assert len(rows[0]) == len(rows[1])
+    for a, b in zip(*rows):
+        assert close(a, b, rel, abs_), f"{a} is not {b}"

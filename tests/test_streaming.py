@@ -106,28 +106,6 @@ def test_ingest_lands_each_reading_once(spark):
     assert spark.read.parquet(f"{d}/t/quarantine").count() == rejected.count()
 
 
-def test_final_window_stream_equals_batch_on_ordered_input(spark):
-    d = tempfile.mkdtemp(prefix="run-")
-    log = load_table(spark, tables(), "temperature_log").where(
-        (F.col("topic") == "temp-indoor") & (F.col("partition") == 0))
-    # Rewrite offsets in payload-time order so the stream has no late records.
-    from logweave.operators.readings import decode_readings
-    ordered = decode_readings(log).where(F.col("t_ms").isNotNull()).select("topic", "partition", "offset", "t_ms")
-    log = log.join(ordered, ["topic", "partition", "offset"]).drop("offset").withColumn(
-        "offset", F.row_number().over(__import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("t_ms", "key"))
-        .cast("long")).drop("t_ms").select(*[c.split()[0] for c in LOG_SCHEMA.split(", ")])
-    split_files(log, "offset", 3, f"{d}/in")
-    run(jobs.window_stats_stream(spark, f"{d}/in", f"{d}/out", f"{d}/ck", final=True, options=stream_opts(),
-                                 trigger={"availableNow": True}))
-    got = spark.read.parquet(f"{d}/out")
-    from logweave.plans.sensors import window_stats_final_of
-    want = window_stats_final_of(log).drop("mean").select("topic", "sensor_id", "window_ms", "n", "total",
-                                                           "min_value", "max_value", "last_ms")
-    g = got.select(*want.columns)
-    assert g.count() == want.count()
-    assert g.exceptAll(want).count() == 0
-
-
 def test_stateful_word_count_survives_restart(spark):
     d = tempfile.mkdtemp(prefix="run-")
     lines = load_table(spark, tables(), "line_log")
@@ -145,30 +123,6 @@ def test_stateful_word_count_survives_restart(spark):
     assert got.exceptAll(want.select(*got.columns)).count() == 0
 
 
-def test_heating_bill_stream_publishes_each_pair_once(spark):
-    from logweave.plans.sensors import heating_bill_of
-    from logweave.streaming.heating import bill_stream, window_means_stream
-    from logs import BASE_MS, readings_log
-    inside = [(100, -20), (1000, 34), (4500, 26), (9500, 32), (14500, 34), (19900, 30), (29000, 30), (60000, 25)]
-    outside = [(4000, 10), (9000, 12), (14900, 40), (20100, 20), (26000, 20), (60000, 25)]
-    log = readings_log(spark, {"temp-indoor": inside, "temp-outdoor": outside})
-    d = tempfile.mkdtemp(prefix="run-")
-    ordered = log.withColumn("_t", F.get_json_object(F.col("value").cast("string"), "$.timestamp").cast("long"))
-    rows = split_files(ordered, "_t", 4, f"{d}/in")
-    del rows
-    opts = stream_opts()
-    run(window_means_stream(spark, f"{d}/in", f"{d}/windows", f"{d}/ck1", options=opts,
-                            trigger={"availableNow": True}))
-    for _ in range(2):  # the second run replays nothing new and must add nothing
-        run(bill_stream(spark, f"{d}/windows", f"{d}/out", f"{d}/ck2", trigger={"availableNow": True}))
-    lines = spark.read.parquet(f"{d}/out/bill_topic")
-    got = {r.time_ms - BASE_MS: r.bill for r in lines.collect()}
-    assert lines.count() == len(got)
-    assert got == {4500: 0.0, 9500: 100000.0, 14900: 100000.0, 20100: 152000.0}
-    want = {r.time_ms - BASE_MS: r.bill for r in heating_bill_of(log).collect()}
-    assert got == want
-
-
 def test_filtered_merge_and_handler_streams(spark):
     from logweave.plans.sensors import describe_failure, reading_handler
     d = tempfile.mkdtemp(prefix="run-")
@@ -185,35 +139,3 @@ def test_filtered_merge_and_handler_streams(spark):
     total = load_table(spark, tables(), "temperature_log").count()
     assert out.count() == total
     assert out.where(F.col("outcome") == "failed").count() > 0
-
-
-def test_heating_bill_stream_continues_bills_across_batches(spark):
-    from logweave.plans.sensors import heating_bill_of
-    from logweave.streaming.heating import bill_stream, window_means_stream
-    # Made-up readings of two sensors over two minutes, one every 2.5 s per side.
-    sides = {"temp-indoor": [(t, 30.0 + (t // 2500) % 7) for t in range(0, 120000, 2500)],
-             "temp-outdoor": [(t + 300, 20.0 + (t // 2500) % 5) for t in range(0, 120000, 2500)]}
-    from logs import BASE_MS, make_log, reading_value
-    recs = []
-    for part, sensor in enumerate(["s1", "s2"]):
-        for topic, rows in sides.items():
-            for off, (t, v) in enumerate(rows):
-                recs.append((topic, part, off, sensor, reading_value(sensor, v, BASE_MS + t, f"{sensor}{topic}{off}"),
-                             BASE_MS + t + 3))
-    log = make_log(spark, recs)
-    d = tempfile.mkdtemp(prefix="run-")
-    ordered = log.withColumn("_t", F.get_json_object(F.col("value").cast("string"), "$.timestamp").cast("long"))
-    rows = split_files(ordered, "_t", 4, f"{d}/in", first=1)
-    # Input arrives file by file; both stages run after each, so bills continue across batches.
-    for part in range(2, 6):
-        run(window_means_stream(spark, f"{d}/in", f"{d}/windows", f"{d}/ck1", options=stream_opts(),
-                                trigger={"availableNow": True}))
-        run(bill_stream(spark, f"{d}/windows", f"{d}/out", f"{d}/ck2", trigger={"availableNow": True}))
-        if part <= 4:
-            add_part(rows, part, f"{d}/in")
-    lines = spark.read.parquet(f"{d}/out/bill_topic")
-    got = {(r.sensor_id, r.indoor_window_ms, r.outdoor_window_ms): r.bill for r in lines.collect()}
-    want = {(r.sensor_id, r.indoor_window_ms, r.outdoor_window_ms): r.bill for r in heating_bill_of(log).collect()}
-    assert lines.count() == len(got) and len(got) > 20
-    for k, v in got.items():
-        assert abs(v - want[k]) < 1e-6
