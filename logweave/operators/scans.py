@@ -55,24 +55,21 @@ def running_max_before(df: DataFrame, keys: Sequence[str], order: str, value: st
              .drop("_blk", "_contrib", "_inner", "_carry"))
 
 
-def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column,
+def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str], block_rows: int = 1 << 20,
                   out: str = "running_count") -> DataFrame:
     """Add ``out`` = 1-based count of rows of the same key up to and including this one.
 
-    ``order`` must be a total order within a key and ``block`` a non-decreasing
-    function of it.
+    Keys must not be null and ``order`` must be total within one. Rows are numbered in the order of key and ``order``, so a
+    row's count is its distance from the first row of its key. That first number comes by
+    (key, block of ``block_rows`` rows), which bounds a task however frequent a key is.
     """
-    keys, order = list(keys), list(order)
-    b = df.withColumn("_blk", block)
-    part = Window.partitionBy(*keys, "_blk")
-    b = b.withColumns({"_inner": F.row_number().over(part.orderBy(*order)),
-                       "_bn": F.count(F.lit(1)).over(part)})
-    summary = b.groupBy(*keys, "_blk").agg(F.max("_bn").alias("_bn"))
-    carry_w = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.withColumn("_carry", F.coalesce(F.sum("_bn").over(carry_w), F.lit(0))).drop("_bn")
-    return (b.drop("_bn").join(summary, [*keys, "_blk"], "left")
-             .withColumn(out, (F.col("_carry") + F.col("_inner")).cast("long"))
-             .drop("_blk", "_inner", "_carry"))
+    keys = list(keys)
+    rows = number_rows(df, _cols([*keys, *order]), out="_n")
+    rows = rows.withColumn("_blk", F.floor(F.col("_n") / F.lit(block_rows)))
+    first = (rows.groupBy(*keys, "_blk").agg(F.min("_n").alias("_first"))
+                 .withColumn("_first", F.min("_first").over(Window.partitionBy(*keys))))
+    return (rows.join(first, [*keys, "_blk"])
+                .withColumn(out, F.col("_n") - F.col("_first") + 1).drop("_n", "_blk", "_first"))
 
 
 def gap_integral(df: DataFrame, keys: Sequence[str], order: Sequence[str], time: str,

@@ -27,7 +27,7 @@ def test_running_max_before(spark, rows, block):
 def test_running_count(spark, rows, block):
     data = [(k, t, i) for i, (k, t, _) in enumerate(rows)]
     df = spark.createDataFrame(data, "k string, t long, i long")
-    out = running_count(df, ["k"], ["t", "i"], F.floor(F.col("t") / block))
+    out = running_count(df, ["k"], ["t", "i"], block_rows=block)
     got = {r.i: r.running_count for r in out.collect()}
     for k, t, i in data:
         assert got[i] == sum(1 for kk, tt, ii in data if kk == k and (tt, ii) <= (t, i))
