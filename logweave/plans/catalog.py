@@ -18,6 +18,7 @@ from logweave.operators.joins import find_orphans as orphans_of
 from logweave.operators.joins import full_name
 from logweave.operators.scans import number_rows
 from logweave.operators.validation import Rule, jvm_trim, violations
+from logweave.sources.stored import store_tables
 from logweave.sources.tables import load_table
 
 # Date the book validator checks publishing years against.
@@ -151,10 +152,11 @@ def delete_books_cascade_of(books: DataFrame, links: DataFrame) -> tuple[DataFra
     return kept_books, kept_links
 
 
-def delete_books_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The link table after deleting negatively priced books with cascade."""
-    _, links = delete_books_cascade_of(_t(spark, data_dir, "books"), _t(spark, data_dir, "book_authors"))
-    return links.select("book_id", "author_id")
+def delete_books_cascade(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """The link table after deleting negatively priced books with cascade; both tables go to ``store``."""
+    books, links = delete_books_cascade_of(_t(spark, data_dir, "books"), _t(spark, data_dir, "book_authors"))
+    stored = store_tables(spark, {"books": books, "book_authors": links}, store)
+    return stored["book_authors"].select("book_id", "author_id")
 
 
 def delete_authors_restricted_of(authors: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -169,11 +171,13 @@ def delete_authors_restricted_of(authors: DataFrame, links: DataFrame) -> tuple[
     return outcome, authors.join(deleted, "id", "left_anti")
 
 
-def delete_authors_restricted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete authors without a first name unless books still link to them."""
-    outcome, _ = delete_authors_restricted_of(_t(spark, data_dir, "authors"),
-                                              _t(spark, data_dir, "book_authors"))
-    return outcome
+def delete_authors_restricted(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Delete authors without a first name unless books still link to them.
+
+    The authors left and the outcomes, which are returned, go to ``store``.
+    """
+    outcome, left = delete_authors_restricted_of(_t(spark, data_dir, "authors"), _t(spark, data_dir, "book_authors"))
+    return store_tables(spark, {"authors": left, "author_deletions": outcome}, store)["author_deletions"]
 
 
 def nest_books_by_publisher(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from logweave.functions.time import utc_parts
 from logweave.functions.json import QUOTE_SCHEMA, decode_json_map, encode_json, is_json_object, with_parsed
 from logweave.operators.aggregates import (compact_latest, count_by, end_offsets, next_offsets,
-                                           partition_skew, size_stats)
+                                           partition_skew, size_stats, upsert_offsets)
 from logweave.operators.readings import INDOOR, OFFSET_BLOCK, decode_readings, in_bounds
 from logweave.operators.routing import route_by_integer, route_by_ordinal, route_hot_keys
 from logweave.operators.scans import number_rows, running_max_before
 from logweave.session import materialize
+from logweave.sources.stored import read_stored, store_tables
 from logweave.sources.tables import load_log, load_table
 from logweave.sources.topics import as_text, resume_from_offsets
 
@@ -133,10 +134,14 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
                     (F.col("end_offset") - F.coalesce(F.col("offset"), F.lit(0))).alias("lag"))
 
 
-def next_offsets_job(spark: SparkSession, data_dir: str, consumer: str = "bill-calculator") -> DataFrame:
-    """Next offsets of a consumer that has read both logs completely."""
+def next_offsets_job(spark: SparkSession, data_dir: str, consumer: str = "bill-calculator",
+                     store: str | None = None) -> DataFrame:
+    """Next offsets of a consumer that has read both logs completely, also upserted into ``saved_offsets``."""
+    saved = load_table(spark, data_dir, "saved_offsets")
     ends = end_offsets(_temps(spark, data_dir), _quotes(spark, data_dir))
-    return next_offsets(ends, load_table(spark, data_dir, "saved_offsets"), consumer)
+    after = materialize(next_offsets(ends, saved, consumer))
+    store_tables(spark, {"saved_offsets": upsert_offsets(saved, after)}, store)
+    return after
 
 
 def resume_from_offsets_job(spark: SparkSession, data_dir: str,
@@ -165,9 +170,9 @@ def filtered_readings_merge(spark: SparkSession, data_dir: str) -> DataFrame:
                                 F.col("value_text").alias("value"))
 
 
-def dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_occurrences(log: DataFrame) -> DataFrame:
     """One record per topic and reading id: the first occurrence, with the number of copies."""
-    d = decode_readings(_temps(spark, data_dir)).where(F.col("reading_id").isNotNull())
+    d = decode_readings(log).where(F.col("reading_id").isNotNull())
     order = F.struct("timestamp", "partition", "offset")
     first = F.min_by(F.struct("partition", "offset", "key", F.col("value_text").alias("value")), order)
     return (d.groupBy("topic", "reading_id")
@@ -176,6 +181,12 @@ def dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
                      "occurrences"))
 
 
+def dedupe_readings(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """First occurrences of all readings; they replace the table ``distinct_readings``, so a rerun adds nothing."""
+    once = first_occurrences(_temps(spark, data_dir))
+    return store_tables(spark, {"distinct_readings": once}, store)["distinct_readings"]
+
+
 def latest_reading_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each indoor sensor's latest record, as a replicated lookup table holds it."""
     log = _temps(spark, data_dir).where((F.col("topic") == INDOOR) & F.col("key").isNotNull())
@@ -299,24 +310,12 @@ def route_by_integer_key(spark: SparkSession, data_dir: str, n: int = 6) -> Data
                      route_by_integer(fid, n, F.xxhash64("change_seq", "op")).alias("route"))
 
 
-def apply_changes(changes: DataFrame) -> DataFrame:
-    """Current state from captured changes: the largest change_seq per key decides.
-
-    Redelivered identical changes count once; a delete as the last change removes
-    the row; otherwise the after image is the row, even with no earlier change.
-    """
-    ch = changes.withColumn("_id", F.when(F.col("op") == "d", F.col("before.id"))
-                            .otherwise(F.col("after.id")))
-    last = (ch.where(F.col("_id").isNotNull()).groupBy("_id")
-              .agg(F.max_by(F.struct("op", "after"), F.col("change_seq")).alias("l")))
-    return last.where(F.col("l.op") != "d").select(
-        F.col("_id").alias("id"), F.col("l.after.name").alias("name"),
-        F.col("l.after.eik").alias("eik"), F.col("l.after.address").alias("address"))
-
-
 def merge_changes(stored: DataFrame | None, changes: DataFrame) -> DataFrame:
     """Merge captured changes into a stored state table; merging the same changes again is a no-op.
 
+    The largest ``change_seq`` per id decides: a delete removes the row, otherwise
+    the after image is the row, even with no earlier change.
+
     The stored table keeps, per id, the deciding ``change_seq`` and a ``deleted``
     flag (deleted rows stay as markers), so a change older than or equal to what
     is stored never wins.  ``current_rows`` drops the markers.
@@ -335,9 +334,11 @@ def current_rows(state: DataFrame) -> DataFrame:
     return state.where(~F.col("deleted")).select("id", "name", "eik", "address")
 
 
-def firm_cdc_apply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current firm table from its captured changes."""
-    return apply_changes(load_table(spark, data_dir, "firm_changes"))
+def firm_cdc_apply(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Current firms after merging the captured changes into the stored table ``firms``."""
+    before = read_stored(spark, store, "firms") if store else None
+    state = merge_changes(before, load_table(spark, data_dir, "firm_changes"))
+    return current_rows(store_tables(spark, {"firms": state}, store)["firms"])
 
 
 # ---------------------------------------------------------------- result SQL
@@ -494,25 +495,11 @@ SELECT fid AS id, after.name AS name, after.eik AS eik, after.address AS address
 
 # ---------------------------------------------------------------- price store
 
-def write_price_store(prices: DataFrame, path: str, ranges: int) -> None:
-    """Write the price table clustered in ranges of ``quote_id`` (one file per range)."""
-    (prices.repartitionByRange(ranges, "quote_id").sortWithinPartitions("quote_id")
-           .write.mode("errorifexists").parquet(path))
-
-
-def scan_by_id_ranges(store: DataFrame, column: str, ranges: int) -> DataFrame:
-    """Tag each row with its id range, as a partitioned relational read splits the table.
-
-    The bounds are two scalars from one aggregate row; range ``i`` covers
-    ``[lo + i*stride, lo + (i+1)*stride)`` and the last range is open-ended, as
-    the JDBC source's ``partitionColumn``/``lowerBound``/``upperBound`` split does.
-    For a database, :func:`read_store_ranges` issues the same split to the server.
-    """
-    lo, hi = store.agg(F.min(column), F.max(column)).first()
-    lo, hi = (lo or 0), (hi or 0)
-    stride = max(-(-(hi - lo + 1) // ranges), 1)
-    rid = F.least(F.floor((F.col(column) - F.lit(lo)) / F.lit(stride)), F.lit(ranges - 1)).cast("int")
-    return store.withColumn("range_id", rid)
+def in_id_ranges(prices: DataFrame, column: str, ranges: int) -> DataFrame:
+    """Rows with ``range_id``, the number of the equal range of ``column`` they fall into."""
+    lo, hi = prices.agg(F.coalesce(F.min(column), F.lit(0)), F.coalesce(F.max(column), F.lit(0))).first()
+    width = max(-(-(hi - lo + 1) // ranges), 1)
+    return prices.withColumn("range_id", F.floor((F.col(column) - F.lit(lo)) / F.lit(width)).cast("int"))
 
 
 def read_store_ranges(spark: SparkSession, url: str, table: str, column: str, lower: int, upper: int,
@@ -527,11 +514,7 @@ def write_store_jdbc(df: DataFrame, url: str, table: str, properties: dict[str,
     df.write.jdbc(url, table, mode="append", properties={"batchsize": "1000", **(properties or {})})
 
 
-def price_store_scan(spark: SparkSession, data_dir: str, ranges: int = 4) -> DataFrame:
-    """The stored price table, written once and read back in parallel ranges of its id."""
-    import uuid
-
-    from logweave.session import scratch_path
-    path = scratch_path(spark, "price_store", uuid.uuid4().hex)
-    write_price_store(quotes_to_store(spark, data_dir), path, ranges)
-    return scan_by_id_ranges(spark.read.parquet(path), "quote_id", ranges)
+def price_store_scan(spark: SparkSession, data_dir: str, ranges: int = 4, store: str | None = None) -> DataFrame:
+    """The price table, stored in one folder per range of its id, so that a reader of some ranges opens only those."""
+    prices = in_id_ranges(materialize(quotes_to_store(spark, data_dir)), "quote_id", ranges)
+    return store_tables(spark, {"prices": prices}, store, partition_by=["range_id"])["prices"]

@@ -23,7 +23,9 @@ from logweave.operators.scans import gap_integral
 from logweave.operators.windows import (closed_windows, tagged_by_side, window_average, window_changelog,
                                         window_counts, window_stats)
 from logweave.session import materialize
+from logweave.sources.stored import store_tables
 from logweave.sources.tables import load_log
+from logweave.sources.topics import to_records
 
 JOIN_WITHIN_MS = 1000
 # Time blocks of the blocked running integrals: pairs come one per window, so an
@@ -121,11 +123,13 @@ def bill_line(sensor_id, bill, time_ms):
                            sensor_id, F.round(bill, 5), time_ms)
 
 
-def bill_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each heating bill row formatted as the line published to the bill topic."""
+def bill_report_lines(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Each heating bill row formatted as a line, published as records of the topic ``bill_lines``."""
     bill = heating_bill(spark, data_dir)
-    return bill.select("sensor_id", "indoor_window_ms", "outdoor_window_ms",
-                       bill_line(F.col("sensor_id"), F.col("bill"), F.col("time_ms")).alias("line"))
+    lines = bill.select("sensor_id", "indoor_window_ms", "outdoor_window_ms",
+                        bill_line(F.col("sensor_id"), F.col("bill"), F.col("time_ms")).alias("line"))
+    records = to_records(lines, "bill_lines", "sensor_id", "line")
+    return store_tables(spark, {"bill_lines": records}, store)["bill_lines"].select(*lines.columns)
 
 
 # ---------------------------------------------------------------- window jobs
@@ -185,17 +189,15 @@ def window_stats_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reading jobs
 
-def decode_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every temperature record decoded, with tombstones and corrupt values marked."""
-    d = decode_readings(temperature_log(spark, data_dir))
-    return d.select("topic", "partition", "offset", "status", "reading_id", "sensor_id",
-                    "value", "t_ms").withColumnRenamed("t_ms", "ts_ms")
-
-
-def quarantine_of(decoded: DataFrame) -> DataFrame:
-    """Undecodable records with their coordinates, for a quarantine table."""
-    return decoded.where(F.col("status") == "corrupt").select(
-        "topic", "partition", "offset", "key", "value_text")
+def decode_readings_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Every temperature record decoded; corrupt ones also go, as read, to the table ``corrupt_records``."""
+    d = decode_readings(temperature_log(spark, data_dir)).withColumnRenamed("t_ms", "ts_ms")
+    corrupt = F.col("status") == "corrupt"
+    columns = ["topic", "partition", "offset", "status", "reading_id", "sensor_id", "value", "ts_ms"]
+    # Written once, so that the log is parsed once for both tables.
+    d = materialize(d.select(*columns, *(F.when(corrupt, F.col(c)).alias(c) for c in ("key", "value_text"))))
+    store_tables(spark, {"corrupt_records": d.where(corrupt).select("topic", "partition", "offset", "key", "value_text")}, store)
+    return d.select(*columns)
 
 
 def reading_verdict(value="value", low: float = LOW, high: float = HIGH):
@@ -205,12 +207,16 @@ def reading_verdict(value="value", low: float = LOW, high: float = HIGH):
              .otherwise(F.lit("valid")))
 
 
-def validate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid or rejected (out of range, missing) for each decoded reading with a sensor id."""
+def validate_readings(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Valid or rejected (out of range, missing) for each decoded reading with a sensor id.
+
+    Rejected ones also go to the table ``rejected_readings``.
+    """
     d = decode_readings(temperature_log(spark, data_dir))
     d = d.where((F.col("status") == "ok") & F.col("sensor_id").isNotNull())
-    return d.select("topic", "partition", "offset", "sensor_id", "value",
-                    reading_verdict().alias("verdict"))
+    d = materialize(d.select("topic", "partition", "offset", "sensor_id", "value", reading_verdict().alias("verdict")))
+    store_tables(spark, {"rejected_readings": d.where("verdict != 'valid'")}, store)
+    return d
 
 
 def sensor_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@
 changes in order of (at, request_id).  Each job applies one kind of request
 with the rules of the user service: usernames are unique, updates may not
 change a username and keep the creation time, deletes report unknown ids.
+Jobs that change users write the new table and the outcomes to ``store``, a
+folder of stored tables.
 New users get ids above every id in the table and the request log
 (``id_base + request_id``), so reruns give the same ids without a global
 numbering pass.
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 
 from logweave.operators.scans import number_rows
 from logweave.operators.validation import Rule, full_match, length_between, violations
+from logweave.sources.stored import store_tables
 from logweave.sources.tables import load_table
 
 ROLES = ["ADMIN", "AUTHOR", "READER"]
@@ -52,9 +55,10 @@ def user_rules() -> list[Rule]:
     ]
 
 
-def validate_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rule violation of each stored user."""
-    return violations(_t(spark, data_dir, "app_users"), "id", user_rules())
+def validate_users(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Every rule violation of each stored user, as written to the table ``user_violations``."""
+    found = violations(_t(spark, data_dir, "app_users"), "id", user_rules())
+    return store_tables(spark, {"user_violations": found}, store)["user_violations"]
 
 
 def id_base(users: DataFrame, requests: DataFrame) -> int:
@@ -95,9 +99,12 @@ def users_after_registration(users: DataFrame, outcome: DataFrame, requests: Dat
     return users.unionByName(added.select(*users.columns))
 
 
-def register_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def register_users(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Insert requests: accepted with defaults and a new id, or rejected for a taken username."""
-    return register_users_of(_t(spark, data_dir, "app_users"), _t(spark, data_dir, "user_requests"))
+    users, requests = _t(spark, data_dir, "app_users"), _t(spark, data_dir, "user_requests")
+    outcome = register_users_of(users, requests)
+    after = users_after_registration(users, outcome, requests)
+    return store_tables(spark, {"app_users": after, "registrations": outcome}, store)["registrations"]
 
 
 def update_users_of(users: DataFrame, requests: DataFrame) -> DataFrame:
@@ -148,10 +155,10 @@ def delete_users_of(users: DataFrame, requests: DataFrame) -> tuple[DataFrame, D
     return outcome, users.join(gone, "id", "left_anti")
 
 
-def delete_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def delete_users(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Delete requests with 'deleted' or 'unknown_id'."""
-    outcome, _ = delete_users_of(_t(spark, data_dir, "app_users"), _t(spark, data_dir, "user_requests"))
-    return outcome
+    outcome, left = delete_users_of(_t(spark, data_dir, "app_users"), _t(spark, data_dir, "user_requests"))
+    return store_tables(spark, {"app_users": left, "deletions": outcome}, store)["deletions"]
 
 
 def lookup_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,10 +248,10 @@ def apply_requests_of(users: DataFrame, requests: DataFrame) -> tuple[DataFrame,
     return survivors.unionByName(added), outcomes
 
 
-def apply_user_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_user_requests(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The user table after applying the whole request log."""
-    table, _ = apply_requests_of(_t(spark, data_dir, "app_users"), _t(spark, data_dir, "user_requests"))
-    return table
+    table, outcomes = apply_requests_of(_t(spark, data_dir, "app_users"), _t(spark, data_dir, "user_requests"))
+    return store_tables(spark, {"app_users": table, "request_outcomes": outcomes}, store)["app_users"]
 
 
 # ---------------------------------------------------------------- result SQL

@@ -67,8 +67,7 @@ def materialize(df: DataFrame) -> DataFrame:
     ``discard_all`` every table this process still holds.
     """
     spark = df.sparkSession
-    path = scratch_path(spark, "tables", uuid.uuid4().hex)
-    _WRITTEN.add(path)
+    path = new_folder(spark, "tables")
     df.write.mode("errorifexists").parquet(path)
     # The schema is known, so the read needs no job to infer it and an empty table is fine.
     table = spark.read.schema(df.schema).parquet(path)
@@ -84,7 +83,7 @@ def discard(table: DataFrame) -> None:
 
 
 def discard_all(spark: SparkSession) -> None:
-    """Remove every intermediate table of this process; call it when the results are stored."""
+    """Remove every intermediate table and unnamed store of this process; call it when the results are stored."""
     for path in list(_WRITTEN):
         _remove(spark, path)
 
@@ -100,6 +99,13 @@ def delete_folder(spark: SparkSession, path: str) -> None:
     target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
 
 
+def new_folder(spark: SparkSession, kind: str) -> str:
+    """A new path below the checkpoint folder, for one run's output; ``discard_all`` removes it."""
+    path = scratch_path(spark, kind, uuid.uuid4().hex)
+    _WRITTEN.add(path)
+    return path
+
+
 def scratch_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared checkpoint folder for one job's own output."""
     return "/".join([checkpoint_dir(spark), *parts])

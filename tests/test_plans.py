@@ -6,16 +6,33 @@ import os
 import pytest
 
 from conftest import data_root
+from logweave.operators import aggregates
 from logweave.plans import catalog, logs, sensors, text, users
+from logweave.sources.tables import load_table
 
 # Jobs whose per-row work is a small Python helper by design.
 PYTHON_BY_DESIGN = {"author_stats_ci", "for_each_reading"}
 
+
+def user_requests_applied(spark, path):
+    """The plan of the new table before it is stored."""
+    return users.apply_requests_of(load_table(spark, path, "app_users"), load_table(spark, path, "user_requests"))[0]
+
+
+def first_occurrences(spark, path):
+    return logs.first_occurrences(load_table(spark, path, "temperature_log"))
+
+
+def next_offsets(spark, path):
+    ends = aggregates.end_offsets(load_table(spark, path, "temperature_log"), load_table(spark, path, "quote_log"))
+    return aggregates.next_offsets(ends, load_table(spark, path, "saved_offsets"), "bill-calculator")
+
+
 JOBS = [sensors.heating_bill, sensors.window_stats_job, sensors.interval_join_readings, sensors.time_integral,
-        sensors.flag_late_readings, logs.compact_latest_job, logs.dedupe_readings,
-        logs.assign_event_time, logs.route_hot_sensors, logs.next_offsets_job, logs.quotes_to_store,
+        sensors.flag_late_readings, logs.compact_latest_job, first_occurrences,
+        logs.assign_event_time, logs.route_hot_sensors, next_offsets, logs.quotes_to_store,
         text.word_count, text.running_word_count, text.periodic_word_snapshot, catalog.catalog_view,
-        catalog.catalog_sorted, catalog.find_orphans, catalog.nest_books_by_publisher, users.apply_user_requests,
+        catalog.catalog_sorted, catalog.find_orphans, catalog.nest_books_by_publisher, user_requests_applied,
         users.update_users, users.users_by_role]
 
 
