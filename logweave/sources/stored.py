@@ -35,8 +35,9 @@ def store_tables(spark: SparkSession, tables: Mapping[str, DataFrame], store: st
         stored[name] = spark.read.schema(table.schema).parquet(path)
     versions = read_if_exists(spark, f"{store}/versions")
     last = versions.agg(F.max("version")).first()[0] if versions is not None else 0
-    row = spark.createDataFrame([(last + 1, folder, list(tables))], "version long, folder string, tables array<string>")
-    row.coalesce(1).write.mode("append").parquet(f"{store}/versions")
+    row = spark.range(0, 1, 1, 1).select(F.lit(last + 1).cast("long").alias("version"), F.lit(folder).alias("folder"),
+                                         F.lit(list(tables)).alias("tables"))
+    row.write.mode("append").parquet(f"{store}/versions")
     return stored
 
 
