@@ -24,6 +24,9 @@ PATTERNS = {
     "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
 }
 _ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+#: A secret that is masked already: one symbol all through, perhaps with the punctuation behind it.
+_MASK = r"^([^\p{L}\p{N}])\1{5,}[^\p{L}\p{N}]{0,2}$"
+_SYMBOLS = "!#$%&*+-=?@^_~"
 # Syllables and, by gender, endings from which names are made.
 _SYLLABLES = {
     "latin": "ba be da do ka la le li ma mo na ni ra ro sa so ta te va vi".split(),
@@ -48,12 +51,18 @@ def _byte(digest: Column, k: Column) -> Column:
 
 
 def _characters(core: Column, digest: Column, fixed: Column) -> Column:
-    """Every digit by a digit and every letter by a letter of its case, but for the first ``fixed`` characters."""
+    """Every digit by a digit and every letter by a letter of its case, but for the first ``fixed`` characters.
+
+    Symbols stay, unless there is nothing else.
+    """
+    bare = ~core.rlike(r"[\p{L}\p{N}]")
+
     def swap(c: Column, k: Column) -> Column:
         n = _byte(digest, k)
         letter = F.substring(F.lit("abcdefghijklmnopqrstuvwxyz"), F.pmod(n, F.lit(26)) + 1, F.lit(1))
-        return (F.when(k < fixed, c).when(c.rlike(r"^\d$"), F.pmod(n, F.lit(10)).cast("string"))
-                 .when(c.rlike(r"^\p{Lu}$"), F.upper(letter)).when(c.rlike(r"^\p{L}$"), letter).otherwise(c))
+        return (F.when(k < fixed, c).when(c.rlike(r"^\p{N}$"), F.pmod(n, F.lit(10)).cast("string"))
+                 .when(c.rlike(r"^\p{Lu}$"), F.upper(letter)).when(c.rlike(r"^\p{L}$"), letter)
+                 .when(bare, F.substring(F.lit(_SYMBOLS), F.pmod(n, F.lit(len(_SYMBOLS))) + 1, F.lit(1))).otherwise(c))
     return F.array_join(F.transform(F.split(core, ""), swap), "")
 
 
@@ -73,26 +82,30 @@ def _name(kind: Column, digest: Column, attempt: Column) -> Column:
 
 
 def surrogate(kind: Column, core: Column, attempt: Column, key: str) -> Column:
-    """The replacement of an entity's core, a keyed function of kind, core and attempt."""
+    """The replacement of an entity's core, a keyed function of kind, core and attempt.
+
+    Later attempts get longer, so a form with few possible values never runs out of new ones.
+    """
     inner = F.sha2(F.concat_ws("\n", F.lit(key), kind, core, attempt.cast("string")), 256)
     digest = F.sha2(F.concat(F.lit(key), inner), 256)
     country = F.when(core.startswith("+"), 1 + F.length(F.regexp_extract(core, r"^\+(1|7|\d\d)", 1))).otherwise(0)
     plain = _characters(core, digest, F.when(kind == "phone", country).when(kind == "access_key", 4).otherwise(0))
-    body = F.substring(plain, F.lit(1), F.length(plain) - 1)
+    more = F.translate(F.substring(F.reverse(digest), F.lit(1), F.floor(attempt / 3).cast("int")), "abcdef", "012345")
+    body = F.concat(F.substring(plain, F.lit(1), F.length(plain) - 1), more)
     card = F.get(F.filter(F.transform(F.sequence(F.lit(0), F.lit(9)), lambda d: F.concat(body, d.cast("string"))),
                           lambda number: F.call_function("luhn_check", number)), F.lit(0))
     address = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)),
                                        lambda k: (F.pmod(_byte(digest, k), F.lit(254)) + 1).cast("string")), ".")
     # The top-level domain "example" is reserved, so no real mailbox is ever named.
-    email = F.concat(F.regexp_replace(plain, r"\.[^.@]+$", ""), F.lit(".example"))
+    email = F.concat(F.regexp_replace(plain, r"\.[^.@]+$", ""), more, F.lit(".example"))
     hexadecimal = F.substring(F.repeat(digest, 1 + F.floor(F.length(core) / 64).cast("int")), F.lit(1), F.length(core))
     return (F.when(kind == "card", card).when(kind == "ip", address).when(kind == "email", email)
              .when(kind.startswith("name:"), _name(kind, digest, attempt))
-             .when((kind == "secret") & core.rlike("^[0-9a-f]+$"), hexadecimal).otherwise(plain))
+             .when((kind == "secret") & core.rlike("^[0-9a-f]+$"), F.concat(hexadecimal, more)).otherwise(F.concat(plain, more)))
 
 
 def _parts(raw: Column) -> Column:
-    """An entity as (kind, piece): titles, names of secrets and numbers that fail their check digit have kind ``keep``."""
+    """An entity as (kind, piece): titles, names of secrets, masks and numbers that fail their check digit have kind ``keep``."""
     def part(kind: str | Column, piece: Column) -> Column:
         return F.struct((F.lit(kind) if isinstance(kind, str) else kind).alias("kind"), piece.alias("piece"))
 
@@ -104,7 +117,8 @@ def _parts(raw: Column) -> Column:
         part("keep", F.when(k == 0, title).otherwise(" ")),
         part(F.concat_ws(":", F.lit("name"), script, F.when(k == F.size(names) - 1, "family").otherwise(gender)), w))))
     label = F.regexp_extract(raw, rf"^{_SECRET_NAME}", 0)
-    secret = F.array(part("keep", label), part("secret", F.substring(raw, F.length(label) + 1, F.length(raw))))
+    value = F.substring(raw, F.length(label) + 1, F.length(raw))
+    secret = F.array(part("keep", label), part(F.when(value.rlike(_MASK), "keep").otherwise("secret"), value))
     card = F.when(F.call_function("luhn_check", F.regexp_replace(raw, r"\D", "")), "card").otherwise("keep")
     out = F.array(part(card, raw))
     whole = {kind: F.array(part(kind, raw)) for kind in ("email", "access_key", "phone", "ip")}
@@ -126,6 +140,7 @@ def _formatted(kind: Column, piece: Column, new: Column) -> Column:
     before = lambda k: F.length(F.regexp_replace(F.substring(piece, F.lit(1), k), r"\D", ""))
     woven = F.array_join(F.transform(F.split(piece, ""), lambda c, k: F.when(
         c.rlike(r"^\d$"), F.substring(digits, before(k) + 1, F.lit(1))).otherwise(c)), "")
+    woven = F.concat(woven, F.substring(digits, before(F.length(piece)) + 1, F.length(digits)))
     capitals = kind.startswith("name:") & (piece == F.upper(piece)) & (F.length(piece) > 1)
     return F.when(kind.isin("phone", "card"), woven).when(capitals, F.upper(new)).otherwise(new)
 
