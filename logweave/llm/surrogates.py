@@ -9,18 +9,33 @@ from pyspark.sql import functions as F
 
 from logweave.session import discard, materialize
 
-_MALE = ["Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин", "Κύριος"]
-_FEMALE = ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа", "Κυρία"]
-_TITLE = rf"(?:{'|'.join(_MALE + _FEMALE)})\.? "
+_MALE = ["Mr", "Sir", "Herr", "Monsieur", "Señor", "Sr", "Господин", "Κύριος"]
+_FEMALE = ["Mrs", "Ms", "Miss", "Madam", "Lady", "Frau", "Professorin", "Madame", "Mme", "Señora", "Sra", "Dra", "Profesora",
+           "Госпожа", "Κυρία"]
+_EITHER = ["Dr", "Doctor", "Doktor", "Docteur", "Prof", "Professor", "Professeur", "Profesor", "Mx", "Доктор", "Профессор", "Δρ"]
+_TITLE = rf"(?:(?:{'|'.join(_MALE + _FEMALE + _EITHER)})\.? ){{1,3}}+"
 _SECRET_NAME = r"(?i:password|passwd|secret|token|api_?key) ?[=:] ?\"?"
+_PHONES = [
+    r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d)",                 # without a number that follows
+    r"\+\d{1,3}[ -]?(?:\(\d{1,4}\)[ -]?)?\d{2,4}(?:[ -]?\d{2,4}){1,4}(?!\d)",
+    r"\+\d{1,3}(?: ?\(0\))?[ -]\d(?:[ -]\d{2,4}){3,5}(?!\d)",                 # +33 1 23 45 67 89
+    r"\+\d{1,3}[ .]?\(?\d{1,4}\)?(?:\.\d{2,4}){2,5}(?!\d)",                    # +1.743.555.3824
+    r"(?<!\p{N}[.-])(?:1[ .-])?(?:\(\d{3}\)[ -]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",          # (743) 555-3824
+    r"(?<!\p{N}[.-])(?:\(0\d{1,4}\) ?|0\d{2,4}(?: ?[/-] ?| ))(?:\d{5,8}|\d{3,4}[ -]\d{3,4})(?!\d)",  # 0171 1234567
+    r"(?<!\p{N}[.-])0\d(?:[ .-]\d\d){4}(?!\d)",                                             # 01 23 45 67 89
+]
+_HEX = "[0-9A-Fa-f]{1,4}"
+_IPV4 = r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 #: What is detected, in order of precedence.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
     "secret": rf"(?<![\p{{L}}\p{{N}}_]){_SECRET_NAME}[^\s\"]{{8,}}",
     "access_key": r"(?<![\p{L}\p{N}])AKIA[A-Z0-9]{16}(?![\p{L}\p{N}])",
     "name": rf"(?<![\p{{L}}\p{{N}}]){_TITLE}\p{{Lu}}[\p{{L}}'-]++(?: \p{{Lu}}[\p{{L}}'-]++){{0,2}}",
-    "phone": r"(?<![\p{N}+])\+\d{1,3}[ -]?(?:\(\d{1,4}\)[ -]?)?\d{2,4}(?:[ -]?\d{2,4}){1,4}(?!\d)",
-    "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
+    "ipv6": rf"(?<![\p{{L}}\p{{N}}:.])(?:(?:{_HEX}:){{6}}(?:{_IPV4}|{_HEX}:{_HEX})|(?=[A-Fa-f:]*\d)[0-9A-Fa-f]{{2,4}}(?::{_HEX}){{0,6}}::"
+            rf"(?:(?:{_HEX}:){{0,5}}(?:{_IPV4}|{_HEX}))?)(?![\p{{L}}\p{{N}}:])",
+    "phone": rf"(?<![\p{{N}}+])(?:{'|'.join(_PHONES)})",
+    "ip": rf"(?<![\d.]){_IPV4}(?!\.?\d)",
     "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
 }
 _ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
@@ -88,7 +103,8 @@ def surrogate(kind: Column, core: Column, attempt: Column, key: str) -> Column:
     """
     inner = F.sha2(F.concat_ws("\n", F.lit(key), kind, core, attempt.cast("string")), 256)
     digest = F.sha2(F.concat(F.lit(key), inner), 256)
-    country = F.when(core.startswith("+"), 1 + F.length(F.regexp_extract(core, r"^\+(1|7|\d\d)", 1))).otherwise(0)
+    country = (F.when(core.startswith("+"), 1 + F.length(F.regexp_extract(core, r"^\+(1|7|\d\d)", 1)))
+                .when(core.startswith("0"), 1).otherwise(0))
     plain = _characters(core, digest, F.when(kind == "phone", country).when(kind == "access_key", 4).otherwise(0))
     more = F.translate(F.substring(F.reverse(digest), F.lit(1), F.floor(attempt / 3).cast("int")), "abcdef", "012345")
     body = F.concat(F.substring(plain, F.lit(1), F.length(plain) - 1), more)
@@ -96,10 +112,14 @@ def surrogate(kind: Column, core: Column, attempt: Column, key: str) -> Column:
                           lambda number: F.call_function("luhn_check", number)), F.lit(0))
     address = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)),
                                        lambda k: (F.pmod(_byte(digest, k), F.lit(254)) + 1).cast("string")), ".")
+    # Addresses in 2001:db8 are reserved for examples.
+    groups = F.regexp_replace(F.substring(digest, F.lit(1), F.lit(24)), "(.{4})", ":$1")
+    long_address = F.concat(F.lit("2001:db8"), F.regexp_replace(groups, ":0+(?=[^:])", ":"))
     # The top-level domain "example" is reserved, so no real mailbox is ever named.
     email = F.concat(F.regexp_replace(plain, r"\.[^.@]+$", ""), more, F.lit(".example"))
     hexadecimal = F.substring(F.repeat(digest, 1 + F.floor(F.length(core) / 64).cast("int")), F.lit(1), F.length(core))
-    return (F.when(kind == "card", card).when(kind == "ip", address).when(kind == "email", email)
+    return (F.when(kind == "card", card).when((kind == "ipv6") | (kind == "ip") & (attempt > 15), long_address)
+             .when(kind == "ip", address).when(kind == "email", email)
              .when(kind.startswith("name:"), _name(kind, digest, attempt))
              .when((kind == "secret") & core.rlike("^[0-9a-f]+$"), F.concat(hexadecimal, more)).otherwise(F.concat(plain, more)))
 
@@ -112,7 +132,9 @@ def _parts(raw: Column) -> Column:
     title = F.regexp_extract(raw, rf"^{_TITLE}", 0)
     names = F.split(F.regexp_replace(raw, rf"^{_TITLE}", ""), " ")
     script = (F.when(raw.rlike(r" \p{IsCyrillic}"), "cyrillic").when(raw.rlike(r" \p{IsGreek}"), "greek").otherwise("latin"))
-    gender = F.when(raw.rlike(rf"^(?:{'|'.join(_MALE)})\.? "), "male").otherwise("female")
+    # Titles for either gender leave it to the end of the first name.
+    gender = (F.when(title.rlike(rf"(?:^| )(?:{'|'.join(_MALE)})\.? "), "male")
+               .when(title.rlike(rf"(?:^| )(?:{'|'.join(_FEMALE)})\.? ") | F.get(names, F.lit(0)).rlike("(?i)[aаяαη]$"), "female").otherwise("male"))
     named = F.flatten(F.transform(names, lambda w, k: F.array(
         part("keep", F.when(k == 0, title).otherwise(" ")),
         part(F.concat_ws(":", F.lit("name"), script, F.when(k == F.size(names) - 1, "family").otherwise(gender)), w))))
@@ -121,7 +143,7 @@ def _parts(raw: Column) -> Column:
     secret = F.array(part("keep", label), part(F.when(value.rlike(_MASK), "keep").otherwise("secret"), value))
     card = F.when(F.call_function("luhn_check", F.regexp_replace(raw, r"\D", "")), "card").otherwise("keep")
     out = F.array(part(card, raw))
-    whole = {kind: F.array(part(kind, raw)) for kind in ("email", "access_key", "phone", "ip")}
+    whole = {kind: F.array(part(kind, raw)) for kind in ("email", "access_key", "ipv6", "phone", "ip")}
     for kind in reversed([k for k in PATTERNS if k != "card"]):
         parts = {"name": named, "secret": secret, **whole}[kind]
         out = F.when(raw.rlike(f"^(?:{PATTERNS[kind]})$"), parts).otherwise(out)
@@ -130,7 +152,11 @@ def _parts(raw: Column) -> Column:
 
 def _core(kind: Column, piece: Column) -> Column:
     """What mentions of one entity have in common, whatever their format."""
-    return (F.when(kind.isin("phone", "card"), F.regexp_replace(piece, r"[^\d+]", ""))
+    halves = F.split(F.lower(piece), "::")
+    head, tail = (F.filter(F.split(F.coalesce(F.get(halves, F.lit(k)), F.lit("")), ":"), lambda g: g != "") for k in (0, 1))
+    groups = F.concat(head, F.array_repeat(F.lit("0"), 8 - F.size(head) - F.size(tail)), tail)
+    address = F.array_join(F.transform(groups, lambda g: F.regexp_replace(g, "^0+(?=.)", "")), ":")
+    return (F.when(kind == "ipv6", address).when(kind.isin("phone", "card"), F.regexp_replace(piece, r"[^\d+]", ""))
              .when((kind == "email") | kind.startswith("name:"), F.lower(piece)).otherwise(piece))
 
 
@@ -170,7 +196,8 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     E-mail and IP addresses, telephone and card numbers, access keys, named
     secrets and names behind a title are replaced.  A surrogate keeps the kind,
     separators, length and capitals of what it replaces, a valid check digit, the
-    country code, and the script and gender of a name.  Mentions of one entity
+    country code, and the script and gender of a name.  Telephone numbers without
+    ``+`` are found by the way their digits are grouped.  Mentions of one entity
     get one surrogate in all documents, and different entities get different
     ones.  Who has ``key`` can repeat the mapping.  Null texts stay null.
     """
