@@ -13,7 +13,7 @@ summary table, and join the carry back.  Every shuffle is keyed by
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -56,15 +56,16 @@ def running_max_before(df: DataFrame, keys: Sequence[str], order: str, value: st
 
 
 def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str], block_rows: int = 1 << 20,
-                  out: str = "running_count") -> DataFrame:
+                  out: str = "running_count", store: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
     """Add ``out`` = 1-based count of rows of the same key up to and including this one.
 
     Keys must not be null and ``order`` must be total within one. Rows are numbered in the order of key and ``order``, so a
     row's count is its distance from the first row of its key. That first number comes by
     (key, block of ``block_rows`` rows), which bounds a task however frequent a key is.
+    ``store`` writes the sorted rows and reads them back.
     """
     keys = list(keys)
-    rows = number_rows(df, _cols([*keys, *order]), out="_n")
+    rows = number_rows(df, _cols([*keys, *order]), out="_n", store=store)
     rows = rows.withColumn("_blk", F.floor(F.col("_n") / F.lit(block_rows)))
     first = (rows.groupBy(*keys, "_blk").agg(F.min("_n").alias("_first"))
                  .withColumn("_first", F.min("_first").over(Window.partitionBy(*keys))))
@@ -120,7 +121,8 @@ def gap_integral(df: DataFrame, keys: Sequence[str], order: Sequence[str], time:
              .drop("_blk", "_w", "_prev_t", "_rn", "_step", "_inner", "_carry", "_entry"))
 
 
-def number_rows(df: DataFrame, order: Sequence[Column], out: str = "position") -> DataFrame:
+def number_rows(df: DataFrame, order: Sequence[Column], out: str = "position",
+                store: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
     """Add a 1-based ``out`` in the total order ``order`` without a single-task window.
 
     Spark range-partitions and sorts the rows.  Each row's partition number and
@@ -129,7 +131,7 @@ def number_rows(df: DataFrame, order: Sequence[Column], out: str = "position") -
     earlier partitions plus its place.
     """
     row_id = F.monotonically_increasing_id()  # partition number above bit 33, place below
-    placed = materialize(df.orderBy(*order).withColumn("_mid", row_id))
+    placed = store(df.orderBy(*order).withColumn("_mid", row_id))
     placed = placed.withColumn("_pid", F.shiftright("_mid", 33))
     sizes = placed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

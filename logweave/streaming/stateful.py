@@ -1,27 +1,29 @@
-"""Keyed stateful processing with ``transformWithStateInPandas``.
-
-A user processor receives, per key and micro-batch, the key's new rows and its
-state handle, and may emit any number of rows.  The per-occurrence word counter
-is one such processor: its state is one count per word, kept in the query's
-checkpoint (RocksDB state store), so a stopped and restarted stream continues
-every count where it stopped.
+"""Keyed processing that remembers earlier batches.
+
+With ``transformWithStateInPandas``, a user processor receives, per key and
+micro-batch, the key's new rows and its state handle, and may emit any number of
+rows.  The per-occurrence word counter instead numbers each batch by blocks, so
+that a frequent word is no single task, and keeps one count per word in a table
+beside the query's checkpoint; a stopped and restarted stream continues every
+count where it stopped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
+from pyspark.sql.types import StructType
 
 from logweave.functions.text import tokens
+from logweave.operators.scans import running_count
+from logweave.session import discard, materialize
+from logweave.streaming.sinks import append_new, read_if_exists
+from logweave.streaming.windows import BatchTables, start_batches
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-RUNNING_COUNT_SCHEMA = "line_id long, position int, word string, running_count long, ts timestamp"
 
 
 def use_rocksdb(spark: SparkSession) -> None:
@@ -36,32 +38,6 @@ def process_keyed(stream: DataFrame, keys: Sequence[str], processor: StatefulPro
         statefulProcessor=processor, outputStructType=schema, outputMode=mode, timeMode=time_mode)
 
 
-class RunningCounter(StatefulProcessor):
-    """Emits, for each occurrence of a key, how many occurrences it has had so far.
-
-    Rows of one batch are numbered in ``order``; the count carries over batches
-    in the key's state.
-    """
-
-    def __init__(self, order: Sequence[str] = ("ts", "line_id", "position"),
-                 columns: Sequence[str] = ("line_id", "position", "word", "running_count", "ts")):
-        self.order = list(order)
-        self.columns = list(columns)
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.count = handle.getValueState("count", StructType([StructField("n", LongType())]))
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        seen = self.count.get()[0] if self.count.exists() else 0
-        pdf = pd.concat(list(rows), ignore_index=True).sort_values(self.order, kind="stable")
-        pdf["running_count"] = seen + np.arange(1, len(pdf) + 1, dtype="int64")
-        self.count.update((int(seen + len(pdf)),))
-        yield pdf[self.columns]
-
-    def close(self) -> None:
-        pass
-
-
 def token_rows(lines: DataFrame) -> DataFrame:
     return lines.select("line_id", "ts", F.posexplode(tokens(F.col("line"))).alias("position", "word")) \
                 .withColumn("position", F.col("position").cast("int"))
@@ -69,10 +45,35 @@ def token_rows(lines: DataFrame) -> DataFrame:
 
 def stateful_word_count(spark: SparkSession, lines: DataFrame, sink: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
-    """Per-occurrence running word counts from a stream of lines, state kept in the checkpoint."""
-    use_rocksdb(spark)
-    counted = process_keyed(token_rows(lines), ["word"], RunningCounter(), RUNNING_COUNT_SCHEMA)
-    w = counted.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    if trigger:
-        w = w.trigger(**trigger)
-    return w.start(sink)
+    """Per-occurrence running word counts from a stream of lines, kept in ``sink``.
+
+    Rows of one batch are numbered by time, line and position.  Only the first
+    batch of a run can be a replay; it adds the rows that ``sink`` lacks.
+    """
+    tables = BatchTables(spark, f"{checkpoint}/words")
+    started = False
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        nonlocal started
+        placed: list[DataFrame] = []
+
+        def store(rows: DataFrame) -> DataFrame:
+            placed.append(materialize(rows))
+            return placed[-1]
+
+        rows = running_count(token_rows(batch), ["word"], ["ts", "line_id", "position"], store=store)
+        earlier = tables.read("counts", batch_id - 1, "word string, n long").select("word", "n")
+        count = (F.col("running_count") + F.coalesce("n", F.lit(0))).alias("running_count")
+        counted = rows.join(earlier, "word", "left").select("line_id", "position", "word", count, "ts")
+        if not started and read_if_exists(spark, sink) is not None:
+            append_new(counted, sink, ["word", "running_count"], ["word"], "running_count")
+        else:
+            counted.write.mode("append").parquet(sink)
+        started = True
+        new = placed[0].groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+        tables.write("counts", batch_id, earlier.unionByName(new).groupBy("word").agg(F.sum("n").alias("n")), ["word"])
+        tables.forget_before(batch_id - 1)  # a replay of this batch needs the one before
+        for table in placed:
+            discard(table)
+
+    return start_batches(lines, write, checkpoint, trigger)

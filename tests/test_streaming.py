@@ -123,6 +123,25 @@ def test_stateful_word_count_survives_restart(spark):
     assert got.exceptAll(want.select(*got.columns)).count() == 0
 
 
+def test_word_counter_replays_a_batch_and_keeps_no_word_in_one_process(spark):
+    d = tempfile.mkdtemp(prefix="run-")
+    lines = spark.range(300).selectExpr("id as line_id", "'f' as file", "int(id) as line_no", "'often often w' || id % 7 as line",
+                                        "timestamp_seconds(id) as ts")
+    split_files(lines, "line_id", 3, f"{d}/in")
+    for _ in range(2):
+        stream = (spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", "1")
+                  .option("recursiveFileLookup", "true").parquet(f"{d}/in"))
+        query = stateful_word_count(spark, stream, f"{d}/out", f"{d}/ck", {"availableNow": True})
+        run(query)
+        assert not any(p["stateOperators"] for p in query.recentProgress)
+        got = spark.read.parquet(f"{d}/out").groupBy("word").agg(F.count("*").alias("n"), F.countDistinct("running_count").alias("m"),
+                                                                 F.max("running_count").alias("last")).collect()
+        assert len(got) == 8 and sum(r.n for r in got) == 900 and all(r.n == r.m == r.last for r in got)
+        for name in ("2", ".2.crc"):  # as if the run had stopped before it noted its last batch
+            if os.path.exists(f"{d}/ck/commits/{name}"):
+                os.remove(f"{d}/ck/commits/{name}")
+
+
 def test_filtered_merge_and_handler_streams(spark):
     from logweave.plans.sensors import describe_failure, reading_handler
     d = tempfile.mkdtemp(prefix="run-")
