@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm import (decision_list, embeddings, language, lines, mixing, packing, rule_ensemble, simhash,
-                          surrogates, toxicity)
+from logweave.llm import (decision_list, divergence, embeddings, language, lines, mixing, packing, rule_ensemble,
+                          simhash, surrogates, toxicity)
 from logweave.sources.tables import load_table
 
 
@@ -75,3 +75,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a mix of the sources takes of every document."""
     taken = mixing.mixed_copies(load_table(spark, data_dir, "documents"))
     return taken.select("row.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their terms, and the terms that set each apart."""
+    return divergence.source_divergence(load_table(spark, data_dir, "documents"))
