@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.llm import (decision_list, divergence, embeddings, language, lines, mixing, packing, rule_ensemble,
-                          simhash, surrogates, toxicity)
+                          simhash, suffix_levels, surrogates, toxicity)
 from logweave.sources.tables import load_table
 
 
@@ -80,3 +80,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the sources of each language differ in their terms, and the terms that set each apart."""
     return divergence.source_divergence(load_table(spark, data_dir, "documents"))
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of all documents without strings of 200 bytes that occur more than once."""
+    left = suffix_levels.drop_repeated_strings(load_table(spark, data_dir, "documents"))
+    return left.select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
