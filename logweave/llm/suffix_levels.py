@@ -25,7 +25,7 @@ _BLOCK = 1 << 20
 _BASE, _MIX = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 _BYTES = np.random.default_rng(7).integers(0, 1 << 64, 256, dtype=np.uint64)
 _DOC = ["doc_id", "text_hash"]
-_PLACE = [*_DOC, "start", "stop"]
+_PLACE = [*_DOC, "start", "stop", "seed_at"]
 
 
 def _powers(base: int) -> np.ndarray:
@@ -67,7 +67,7 @@ def least_places(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def array_entries(data: bytes, length: int) -> tuple[np.ndarray, ...]:
-    """(seed, rest, n, start, stop) of one text's entries, as arrays.
+    """(seed, rest, n, start, stop, seed_at) of one text's entries, as arrays.
 
     Entries that follow each other and are equal, as in a long line of one
     character, come as one with their number ``n``.
@@ -84,8 +84,9 @@ def array_entries(data: bytes, length: int) -> tuple[np.ndarray, ...]:
         new = np.concatenate([[True], (seed[1:] != seed[:-1]) | (rest[1:] != rest[:-1])])
         first = np.flatnonzero(new)
         last = np.append(first[1:], len(new)) - 1
-        parts.append((seed[first].view(np.int64), rest[first].view(np.int64), last - first + 1, start[first] + at, stop[last] + at))
-    return tuple(np.concatenate(column) for column in zip(*parts)) if parts else (np.empty(0, np.int64),) * 5
+        parts.append((seed[first].view(np.int64), rest[first].view(np.int64), last - first + 1, start[first] + at,
+                      stop[last] + at, place[start[first]] + at))
+    return tuple(np.concatenate(column) for column in zip(*parts)) if parts else (np.empty(0, np.int64),) * 6
 
 
 def _identified(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -94,7 +95,7 @@ def _identified(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def _all_entries(texts: DataFrame, length: int) -> DataFrame:
-    names = [*_DOC, "seed", "rest", "n", "start", "stop"]
+    names = [*_DOC, "seed", "rest", "n", "start", "stop", "seed_at"]
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -103,7 +104,7 @@ def _all_entries(texts: DataFrame, length: int) -> DataFrame:
             ids = (batch[c].astype("Int64").repeat(sizes).reset_index(drop=True) for c in _DOC)
             yield pd.DataFrame(dict(zip(names, [*ids, *(np.concatenate(c) for c in zip(*found))])), columns=names)
     return texts.where(F.octet_length("text") >= length).mapInPandas(
-        find, "doc_id long, text_hash long, seed long, rest long, n long, start long, stop long")
+        find, "doc_id long, text_hash long, seed long, rest long, n long, start long, stop long, seed_at long")
 
 
 def _merged(rows: DataFrame) -> DataFrame:
@@ -154,10 +155,10 @@ def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Documents enter the family of arrays in ``batches``; their number changes the
     work, not the result.  An entry that occurs twice is repeated as a whole.  One that only
     shares its seed is repeated in part at most, as at the ends of a copied passage.
-    Its strings are compared one by one with those of the other entries of that seed.
+    Its strings are compared one by one, where longer parts of them occur elsewhere too.
     """
-    if length <= SEED_BYTES:
-        raise ValueError(f"length must be over {SEED_BYTES}")
+    if length < SEED_BYTES + 4:
+        raise ValueError(f"length must be {SEED_BYTES + 4} or more")
     spark, texts = docs.sparkSession, _identified(docs, id_col, text_col)
     batch = F.pmod(F.xxhash64(*_DOC), F.lit(batches)).cast("int")
     folder = new_folder(spark, "tables")
@@ -169,39 +170,84 @@ def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         family.add(found.where(F.col("batch") == k))
     known = family.matched()
     whole = materialize(known.where("n > 1").select("seed", "rest"))
-    copies = found.join(whole, ["seed", "rest"], "left_semi").select(*_PLACE)
+    copies = found.join(whole, ["seed", "rest"], "left_semi").select(*_DOC, "start", "stop")
 
     several = known.groupBy("seed").agg(F.count(F.lit(1)).alias("entries"), F.min("n").alias("least"))
     several = materialize(several.where("entries > 1 and least = 1").select("seed"))
     partly = known.join(several, "seed", "left_semi").select("seed", (F.col("n") == 1).alias("once"), "first.*")
-    strings = materialize(_strings(texts, partly, length))
-    again = materialize(strings.groupBy("seed", "string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
-    pieces = strings.where("once").join(again, ["seed", "string"], "left_semi").select(
-        *_DOC, "start", (F.col("start") + length).alias("stop"))
-    return copies.unionByName(pieces)
+    pieces = materialize(_pieces(texts, partly, length))
+    strings = materialize(_strings(_shared(pieces, "core"), length))
+    matched = _shared(strings, "string").where("once")
+    return copies.unionByName(matched.select(*_DOC, "start", (F.col("start") + length).alias("stop")))
 
 
-def _strings(texts: DataFrame, entries: DataFrame, length: int) -> DataFrame:
-    """(doc_id, text_hash, seed, once, start, string): every string of some entries, by fingerprint."""
-    names = [*_DOC, "seed", "once", "start", "string"]
+def _shared(rows: DataFrame, col: str) -> DataFrame:
+    """The rows whose seed and ``col`` another row has too."""
+    known = materialize(rows.groupBy("seed", col).agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
+    return rows.join(known, ["seed", col], "left_semi")
+
+
+def _pieces(texts: DataFrame, entries: DataFrame, length: int) -> DataFrame:
+    """(doc_id, text_hash, seed, once, start, core, piece): entries in up to four pieces.
+
+    A string has its seed somewhere, and the bytes around it fill at least three
+    steps of a quarter of what is left of ``length``, some before the seed and the
+    others behind.  Strings with the same number of steps before it form a piece.  All
+    of them hold its ``core``, the seed with these steps, so pieces whose core
+    is nowhere else need no look at single strings.
+    """
+    step = (length - SEED_BYTES) // 4
+    names = [*_DOC, "seed", "once", "start", "core", "piece"]
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for doc_id, text_hash, text, wanted in batch.itertuples(index=False):
-                data, parts = text.encode(), []
-                for e in wanted:
-                    # Equal neighbours that were counted as one entry occur more than once, so their first is enough.
-                    prints = Fingerprints(data[e["start"]:min(e["stop"], e["start"] + 2 * length)]).rolling(length)
-                    parts.append((np.full(len(prints), e["seed"]), np.full(len(prints), e["once"]),
-                                  np.arange(len(prints)) + e["start"], prints.view(np.int64)))
-                frame = pd.DataFrame(dict(zip(names[2:], map(np.concatenate, zip(*parts)))))
-                frame.insert(0, "doc_id", pd.array([None if pd.isna(doc_id) else int(doc_id)], "Int64").repeat(len(frame)))
-                frame.insert(1, "text_hash", text_hash)
-                yield frame
+                data = text.encode()
+                for k in range(0, len(wanted), 1024):
+                    rows = [(doc_id, text_hash, *r) for r in _cores(data, wanted[k:k + 1024], length, step)]
+                    yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
     wanted = entries.groupBy(F.col("doc_id").alias("of"), F.col("text_hash").alias("of_text")).agg(
-        F.collect_list(F.struct("seed", "once", "start", "stop")).alias("wanted"))
+        F.collect_list(F.struct("seed", "once", "start", "stop", "seed_at")).alias("wanted"))
     rows = texts.join(wanted, F.expr("doc_id <=> of and text_hash = of_text")).select(*_DOC, "text", "wanted")
-    return rows.mapInPandas(cut, "doc_id long, text_hash long, seed long, once boolean, start long, string long")
+    return rows.mapInPandas(cut, "doc_id long, text_hash long, seed long, once boolean, start long, core long, piece binary")
+
+
+def _cores(data: bytes, wanted, length: int, step: int) -> Iterator[tuple[int, bool, int, int, bytes]]:
+    # Equal neighbours that were counted as one entry occur more than once, so their first is enough.
+    parts = [data[e["start"]:min(e["stop"], e["start"] + 2 * length - SEED_BYTES)] for e in wanted]
+    begin = np.cumsum([0, *map(len, parts)])[:-1]
+    prints = Fingerprints(b"".join(parts))
+    seed_at = np.array([e["seed_at"] - e["start"] for e in wanted])
+    last = np.array([len(part) - length for part in parts])
+    for before in range(4):
+        low = np.maximum(0, seed_at - (step * (before + 1) - 1 if before < 3 else length))
+        high = np.minimum(last, seed_at - step * before)
+        has = np.flatnonzero(low <= high)
+        at = (begin + seed_at - step * before)[has]
+        cores = prints.of(at, at + SEED_BYTES + 3 * step) ^ np.uint64(before)
+        for k, core in zip(has.tolist(), cores.view(np.int64).tolist()):
+            e, first = wanted[k], int(low[k])
+            yield e["seed"], e["once"], e["start"] + first, core, parts[k][first:high[k] + length]
+
+
+def _strings(pieces: DataFrame, length: int) -> DataFrame:
+    """(doc_id, text_hash, seed, once, start, string): the fingerprint of every string of the pieces."""
+    names = [*_DOC, "seed", "once", "start"]
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for k in range(0, len(batch), 2048):
+                part = batch.iloc[k:k + 2048]
+                sizes = part["piece"].map(len).to_numpy()
+                counts = sizes - length + 1
+                nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+                at = np.repeat(np.cumsum(sizes) - sizes, counts) + nth
+                rows = part[names].loc[part.index.repeat(counts)].reset_index(drop=True)
+                rows["start"] += nth
+                rows["string"] = Fingerprints(b"".join(part["piece"])).of(at, at + length).view(np.int64)
+                yield rows.astype({"doc_id": "Int64"})
+    return pieces.select(*names, "piece").mapInPandas(
+        cut, "doc_id long, text_hash long, seed long, once boolean, start long, string long")
 
 
 def _rest(text: str, ranges) -> tuple[bytes, int, int]:

@@ -35,7 +35,7 @@ def texts_with_repeats():
     return texts
 
 
-def test_rest_equals_that_of_a_full_search(spark, monkeypatch):
+def test_rest_equals_that_of_a_full_search(spark):
     texts = texts_with_repeats()
     rows = [(k if k % 9 else None, t) for k, t in enumerate(texts)] + [(6, texts[6])]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
@@ -55,6 +55,6 @@ def test_blocks_of_a_long_text_find_every_string(monkeypatch):
     blocks = suffix_levels.array_entries(text, 200)
 
     def strings(entries):  # the seed that stands for each string, by its start
-        return {k: seed for seed, _, _, start, stop in zip(*entries) for k in range(start, stop - 199)}
+        return {k: seed for seed, _, _, start, stop, _ in zip(*entries) for k in range(start, stop - 199)}
     assert strings(whole) == strings(blocks)
     assert sorted(strings(blocks)) == list(range(len(text) - 199))
