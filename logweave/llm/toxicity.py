@@ -13,9 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweave.llm.statistics import bounded_sample
-from logweave.session import materialize
 
-_TERM = re.compile(r"\w+")
+_TERM, _BREAK = re.compile(r"\w+"), re.compile(r"\W")
 #: Terms are hashed into so many slots.
 SLOTS = 1 << 20
 #: Letters of a word's beginning that count as a term of their own, so that inflected forms share one.
@@ -25,9 +24,12 @@ STEM = 5
 def term_slots(text: str | None) -> set[int]:
     """The slots of the distinct lower-case words of a whole text and of their stems."""
     words: set[str] = set()
-    text = text or ""
-    for start in range(0, len(text), 1 << 20):  # a word over 1 MB apart is cut, nothing is left out
-        words.update(_TERM.findall(text[start:start + (1 << 20)].lower()))
+    text, start = text or "", 0
+    while start < len(text):  # by megabytes that end between words
+        cut = _BREAK.search(text, start + (1 << 20))
+        end = cut.start() if cut else len(text)
+        words.update(_TERM.findall(text[start:end].lower()))
+        start = end
     stems = {w[:STEM] + "-" for w in words if len(w) >= STEM}
     return {zlib.crc32(w.encode()) % SLOTS for w in words | stems}
 
@@ -42,61 +44,80 @@ class FactorizationMachine:
     factors: np.ndarray    # one row per slot
 
     def score(self, rows: list[np.ndarray]) -> np.ndarray:
-        """Probabilities for rows of positions in ``slots``."""
-        return 1 / (1 + np.exp(-np.clip(self._margin(*_flat(rows), len(rows))[0], -30, 30)))
-
-    def _margin(self, row: np.ndarray, term: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-        sums, own = np.empty((n, self.factors.shape[1])), np.zeros(n)
-        for f in range(self.factors.shape[1]):  # one factor at a time keeps few numbers per term in memory
-            v = self.factors[term, f]
-            sums[:, f] = np.bincount(row, v, n)
-            own += np.bincount(row, v * v, n)
-        pairs = (sums ** 2).sum(1) - own
+        """Probabilities for rows of slots; those without a weight count for nothing."""
+        row, slot = _flat(rows)
+        place = np.searchsorted(self.slots, slot)
+        known = place < len(self.slots)
+        known[known] = self.slots[place[known]] == slot[known]
+        return _probability(self.margin(row[known], place[known], len(rows))[0])
+
+    def margin(self, row: np.ndarray, term: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+        v = self.factors[term]
+        sums = np.stack([np.bincount(row, v[:, f], n) for f in range(v.shape[1])], 1)
+        pairs = (sums ** 2).sum(1) - np.bincount(row, (v * v).sum(1), n)
         return self.bias + np.bincount(row, self.weights[term], n) + pairs / 2, sums
 
 
+def _probability(margin: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
+
+
 def _flat(rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    return row, np.concatenate(rows).astype(np.int64) if len(rows) else np.empty(0, np.int64)
+    return row, np.concatenate(rows) if len(rows) else np.empty(0, np.int32)
+
 
+def first_weights(term: np.ndarray, toxic: np.ndarray, n_terms: int, share: float) -> np.ndarray:
+    """Log odds of toxic texts among those with a term, drawn to zero by three standard errors."""
+    hits = np.bincount(term, toxic, n_terms) + 0.5
+    misses = np.bincount(term, 1 - toxic, n_terms) + 0.5
+    odds = np.log(hits / misses * (1 - share) / share)
+    return np.sign(odds) * np.maximum(0, np.abs(odds) - 3 * np.sqrt(1 / hits + 1 / misses))
 
-def choose_slots(known: DataFrame, min_docs: int = 3, max_slots: int = 20_000) -> np.ndarray:
-    """Slots in ``min_docs`` documents or more whose share of toxic ones is off by three standard errors."""
-    share = known.agg(F.avg("toxic")).first()[0] or 0.0
-    terms = known.select(F.explode("slots").alias("slot"), "toxic").groupBy("slot").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("hits"))
-    z = F.abs(F.col("hits") - F.col("n") * share) / F.sqrt(F.col("n") * (share * (1 - share) + 1e-9))
-    best = terms.where(F.col("n") >= min_docs).select("slot", z.alias("z")).where("z >= 3")
-    best = best.orderBy(F.desc("z"), "slot").limit(max_slots).collect()
-    return np.array(sorted(r.slot for r in best), np.int64)
 
+def fit(rows: list[np.ndarray], toxic: np.ndarray, size: int = 4, min_docs: int = 3, steps: int = 500, batch: int = 256,
+        rate: float = 0.05, decay: float = 1e-4) -> FactorizationMachine:
+    """Learn from texts, given as slots, in ``steps`` small batches; both classes weigh the same.
 
-def fit(slots: np.ndarray, rows: list[np.ndarray], toxic: np.ndarray, size: int = 4, rounds: int = 300, rate: float = 0.05,
-        decay: float = 1e-4) -> FactorizationMachine:
-    """Adam steps over all rows, which hold some of ``slots``. Both classes weigh the same."""
+    Every slot in ``min_docs`` texts or more has a weight and factors, whether or
+    not it says anything alone: a pair may.  Step sizes shrink with a slot's own past slopes (AdaGrad),
+    from a start that keeps rare terms from learning single texts by heart.
+    """
     share = float(toxic.mean()) if len(toxic) else 0.0
     if not 0 < share < 1:
-        empty = np.empty(0, np.int64)
-        return FactorizationMachine(empty, 3.0 if share else -3.0, np.empty(0), np.empty((0, size)))
+        return FactorizationMachine(np.empty(0, np.int32), 3.0 if share else -3.0, np.empty(0), np.empty((0, size)))
     row, slot = _flat(rows)
-    term = np.searchsorted(slots, slot)
-    random = np.random.default_rng(3)
-    model = FactorizationMachine(slots, -1.0, np.zeros(len(slots)), random.normal(0, 0.05, (len(slots), size)))
-    weight = np.where(toxic, 0.5 / share, 0.5 / (1 - share)) / len(toxic)
-    values = [np.array([model.bias]), model.weights, model.factors]
-    first, second = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
-    for step in range(1, rounds + 1):
-        margin, sums = model._margin(row, term, len(rows))
-        error = weight * (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - toxic)
-        at = error[row]
-        own = np.bincount(term, at, len(slots))
-        mixed = np.stack([np.bincount(term, at * sums[row, f], len(slots)) for f in range(size)], 1)
-        slopes = [np.array([error.sum()]), own + decay * values[1], mixed - own[:, None] * values[2] + decay * values[2]]
-        for v, g, a, b in zip(values, slopes, first, second):
-            a += 0.1 * (g - a)
-            b += 0.001 * (g ** 2 - b)
-            v -= rate * (a / (1 - 0.9 ** step)) / (np.sqrt(b / (1 - 0.999 ** step)) + 1e-8)
-        model.bias = float(values[0][0])
+    slots = np.flatnonzero(np.bincount(slot, minlength=1) >= min_docs).astype(np.int32)
+    place = np.full(int(slot.max(initial=0)) + 1, -1, np.int32)
+    place[slots] = np.arange(len(slots))
+    held = place[slot] >= 0
+    row, term = row[held], place[slot[held]]
+    edges = np.searchsorted(row, np.arange(len(rows) + 1))
+    random, toxic = np.random.default_rng(3), toxic.astype(float)
+    model = FactorizationMachine(slots, -2.0, first_weights(term, toxic[row], len(slots), share),
+                                 random.normal(0, 0.02, (len(slots), size)))
+    weight = np.where(toxic == 1, 0.5 / share, 0.5 / (1 - share))
+    past_bias, past_weights, past_factors = 0.1, np.full(len(slots), 0.1), np.full((len(slots), size), 0.1)
+    order = np.empty(0, np.int64)
+    for _ in range(steps):
+        if len(order) < min(batch, len(rows)):
+            order = np.concatenate([order, random.permutation(len(rows))])
+        texts, order = order[:batch], order[batch:]
+        at = np.repeat(np.arange(len(texts)), edges[texts + 1] - edges[texts])
+        terms = np.concatenate([term[edges[t]:edges[t + 1]] for t in texts])
+        margin, sums = model.margin(at, terms, len(texts))
+        error = weight[texts] * (_probability(margin) - toxic[texts]) / len(texts)
+        used, nth = np.unique(terms, return_inverse=True)
+        own = np.bincount(nth, error[at], len(used))
+        mixed = np.stack([np.bincount(nth, error[at] * sums[at, f], len(used)) for f in range(size)], 1)
+        slope = own + decay * model.weights[used]
+        past_weights[used] += slope ** 2
+        model.weights[used] -= rate * slope / np.sqrt(past_weights[used])
+        slope = mixed - own[:, None] * model.factors[used] + decay * model.factors[used]
+        past_factors[used] += slope ** 2
+        model.factors[used] -= rate * slope / np.sqrt(past_factors[used])
+        past_bias += error.sum() ** 2
+        model.bias -= rate * error.sum() / past_bias ** 0.5
     return model
 
 
@@ -110,25 +131,18 @@ def learn_model(docs: DataFrame, labels: DataFrame, learn: Column | None = None,
     texts = docs.select(F.col(id_col).cast("long").alias("of"), F.col(text_col).alias("text"))
     # Bounded by ``max_labelled`` rows of two numbers, and saves a shuffle of all texts.
     toxic = (F.col("mark") == 1).cast("int").alias("toxic")
-    known = materialize(texts.join(F.broadcast(marks), F.expr("of = doc_id")).select("doc_id", toxic, slots("text").alias("slots")))
-    chosen = choose_slots(known)
-    # At most ``max_slots`` numbers; only documents' few chosen terms reach the driver.
-    table = F.broadcast(docs.sparkSession.createDataFrame([(int(s),) for s in chosen], "slot int"))
-    held = (known.select("doc_id", F.explode("slots").alias("slot")).join(table, "slot")
-                 .groupBy("doc_id").agg(F.collect_set("slot").alias("held")))
-    rows = known.select("doc_id", "toxic").join(held, "doc_id", "left").toPandas().sort_values("doc_id")
-    return fit(chosen, [np.array([] if s is None else s, np.int64) for s in rows["held"]], rows["toxic"].to_numpy() == 1)
+    known = texts.join(F.broadcast(marks), F.expr("of = doc_id")).select("doc_id", toxic, slots("text").alias("slots"))
+    rows = known.toPandas().sort_values(["doc_id", "toxic"])
+    return fit([np.asarray(s, np.int32) for s in rows["slots"]], rows["toxic"].to_numpy())
 
 
 def toxicity_column(text: Column, model: FactorizationMachine) -> Column:
     """The probability that a text is toxic; a null or empty text gets that of no terms."""
     @F.pandas_udf("double")
     def score(series: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        places = {int(slot): k for k, slot in enumerate(model.slots)}
-        known = places.keys()
         for texts in series:
-            rows = [np.array([places[s] for s in term_slots(t) & known], np.int64) for t in texts]
-            yield pd.Series(model.score(rows)) if rows else pd.Series([], dtype=float)
+            for_each = [model.score([np.array(list(term_slots(t)), np.int32)]) for t in texts]
+            yield pd.Series(np.concatenate(for_each) if for_each else [], dtype=float)
     return score(text)
 
 
