@@ -25,7 +25,6 @@ _BLOCK = 1 << 20
 _BASE, _MIX = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 _BYTES = np.random.default_rng(7).integers(0, 1 << 64, 256, dtype=np.uint64)
 _DOC = ["doc_id", "text_hash"]
-_PLACE = [*_DOC, "start", "stop", "seed_at"]
 
 
 def _powers(base: int) -> np.ndarray:
@@ -108,8 +107,8 @@ def _all_entries(texts: DataFrame, length: int) -> DataFrame:
 
 
 def _merged(rows: DataFrame) -> DataFrame:
-    """An array with each distinct entry once: how often it occurs, and where first."""
-    return materialize(rows.groupBy("seed", "rest").agg(F.sum("n").alias("n"), F.min("first").alias("first")))
+    """An array with each distinct entry once, and how often it occurs."""
+    return materialize(rows.groupBy("seed", "rest").agg(F.sum("n").alias("n")))
 
 
 class SuffixLevels:
@@ -125,7 +124,7 @@ class SuffixLevels:
         self.matches: list[DataFrame] = []
 
     def add(self, entries: DataFrame) -> None:
-        array = _merged(entries.select("seed", "rest", "n", F.struct(*_PLACE).alias("first")))
+        array = _merged(entries)
         within = array.groupBy("seed").agg(F.sum("n").alias("n")).where("n > 1").select("seed")
         found = [array.join(level.select("seed"), "seed", "left_semi").select("seed") for level in self.arrays()]
         self.matches.append(materialize(reduce(DataFrame.union, found, within).distinct()))
@@ -143,9 +142,12 @@ class SuffixLevels:
         return [level for level in self.levels if level is not None]
 
     def matched(self) -> DataFrame:
-        """All entries whose seed occurs elsewhere, each distinct one once."""
+        """(seed, rest, n): all entries whose seed occurs elsewhere, each distinct one once."""
         seeds = materialize(reduce(DataFrame.union, self.matches).distinct())
-        return _merged(reduce(DataFrame.union, self.arrays()).join(seeds, "seed", "left_semi"))
+        known = _merged(reduce(DataFrame.union, self.arrays()).join(seeds, "seed", "left_semi"))
+        for table in (seeds, *self.matches, *self.arrays()):
+            discard(table)
+        return known
 
 
 def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200,
@@ -169,12 +171,16 @@ def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     for k in range(batches):
         family.add(found.where(F.col("batch") == k))
     known = family.matched()
-    whole = materialize(known.where("n > 1").select("seed", "rest"))
-    copies = found.join(whole, ["seed", "rest"], "left_semi").select(*_DOC, "start", "stop")
-
     several = known.groupBy("seed").agg(F.count(F.lit(1)).alias("entries"), F.min("n").alias("least"))
-    several = materialize(several.where("entries > 1 and least = 1").select("seed"))
-    partly = known.join(several, "seed", "left_semi").select("seed", (F.col("n") == 1).alias("once"), "first.*")
+    several = materialize(several.where("entries > 1 and least = 1").select("seed", F.lit(True).alias("partly")))
+    known = materialize(known.join(several, "seed", "left").where("n > 1 or partly").withColumnRenamed("n", "times"))
+    found = materialize(found.join(known, ["seed", "rest"]).select(
+        *_DOC, "seed", "rest", "start", "stop", "seed_at", "times", "partly"))
+    copies = found.where("times > 1").select(*_DOC, "start", "stop")
+    # One of equal entries is enough to compare with.
+    place = F.min(F.struct(*_DOC, "start", "stop", "seed_at")).alias("place")
+    partly = found.where("partly").groupBy("seed", "rest").agg(place, (F.max("times") == 1).alias("once"))
+    partly = partly.select("seed", "once", "place.*")
     pieces = materialize(_pieces(texts, partly, length))
     strings = materialize(_strings(_shared(pieces, "core"), length))
     matched = _shared(strings, "string").where("once")
@@ -197,37 +203,42 @@ def _pieces(texts: DataFrame, entries: DataFrame, length: int) -> DataFrame:
     is nowhere else need no look at single strings.
     """
     step = (length - SEED_BYTES) // 4
+    fields = ["seed", "once", "start", "stop", "seed_at"]
     names = [*_DOC, "seed", "once", "start", "core", "piece"]
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc_id, text_hash, text, wanted in batch.itertuples(index=False):
-                data = text.encode()
-                for k in range(0, len(wanted), 1024):
-                    rows = [(doc_id, text_hash, *r) for r in _cores(data, wanted[k:k + 1024], length, step)]
-                    yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
+            rows: list[tuple] = []
+            for doc_id, text_hash, text, *wanted in batch.itertuples(index=False):
+                data, doc_id = text.encode(), None if pd.isna(doc_id) else int(doc_id)
+                for k in range(0, len(wanted[0]), 1024):
+                    rows += [(doc_id, text_hash, *r) for r in _cores(data, *(w[k:k + 1024] for w in wanted), length, step)]
+                    if len(rows) > 20_000:
+                        yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
+                        rows = []
+            yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
     wanted = entries.groupBy(F.col("doc_id").alias("of"), F.col("text_hash").alias("of_text")).agg(
-        F.collect_list(F.struct("seed", "once", "start", "stop", "seed_at")).alias("wanted"))
-    rows = texts.join(wanted, F.expr("doc_id <=> of and text_hash = of_text")).select(*_DOC, "text", "wanted")
+        F.collect_list(F.struct(*fields)).alias("wanted"))
+    rows = texts.join(wanted, F.expr("doc_id <=> of and text_hash = of_text"))
+    rows = rows.select(*_DOC, "text", *(F.col(f"wanted.{f}").alias(f) for f in fields))
     return rows.mapInPandas(cut, "doc_id long, text_hash long, seed long, once boolean, start long, core long, piece binary")
 
 
-def _cores(data: bytes, wanted, length: int, step: int) -> Iterator[tuple[int, bool, int, int, bytes]]:
+def _cores(data: bytes, seed: np.ndarray, once: np.ndarray, start: np.ndarray, stop: np.ndarray, seed_at: np.ndarray,
+           length: int, step: int) -> Iterator[tuple[int, bool, int, int, bytes]]:
     # Equal neighbours that were counted as one entry occur more than once, so their first is enough.
-    parts = [data[e["start"]:min(e["stop"], e["start"] + 2 * length - SEED_BYTES)] for e in wanted]
-    begin = np.cumsum([0, *map(len, parts)])[:-1]
+    sizes = np.minimum(stop - start, 2 * length - SEED_BYTES)
+    parts = [data[a:b] for a, b in zip(start.tolist(), (start + sizes).tolist())]
+    begin, seed_at = np.cumsum(sizes) - sizes, seed_at - start
     prints = Fingerprints(b"".join(parts))
-    seed_at = np.array([e["seed_at"] - e["start"] for e in wanted])
-    last = np.array([len(part) - length for part in parts])
     for before in range(4):
         low = np.maximum(0, seed_at - (step * (before + 1) - 1 if before < 3 else length))
-        high = np.minimum(last, seed_at - step * before)
+        high = np.minimum(sizes - length, seed_at - step * before)
         has = np.flatnonzero(low <= high)
         at = (begin + seed_at - step * before)[has]
         cores = prints.of(at, at + SEED_BYTES + 3 * step) ^ np.uint64(before)
-        for k, core in zip(has.tolist(), cores.view(np.int64).tolist()):
-            e, first = wanted[k], int(low[k])
-            yield e["seed"], e["once"], e["start"] + first, core, parts[k][first:high[k] + length]
+        for k, a, b, core in zip(has.tolist(), low[has].tolist(), (high[has] + length).tolist(), cores.view(np.int64).tolist()):
+            yield seed[k], once[k], start[k] + a, core, parts[k][a:b]
 
 
 def _strings(pieces: DataFrame, length: int) -> DataFrame:
