@@ -18,7 +18,7 @@ from logweave.operators.joins import find_orphans as orphans_of
 from logweave.operators.joins import full_name
 from logweave.operators.scans import number_rows
 from logweave.operators.validation import Rule, jvm_trim, violations
-from logweave.sources.stored import store_tables
+from logweave.sources.stored import latest_table, read_stored, store_tables
 from logweave.sources.tables import load_table
 
 # Date the book validator checks publishing years against.
@@ -154,7 +154,8 @@ def delete_books_cascade_of(books: DataFrame, links: DataFrame) -> tuple[DataFra
 
 def delete_books_cascade(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The link table after deleting negatively priced books with cascade; both tables go to ``store``."""
-    books, links = delete_books_cascade_of(_t(spark, data_dir, "books"), _t(spark, data_dir, "book_authors"))
+    books, links = delete_books_cascade_of(
+        latest_table(spark, data_dir, "books", store), latest_table(spark, data_dir, "book_authors", store))
     stored = store_tables(spark, {"books": books, "book_authors": links}, store)
     return stored["book_authors"].select("book_id", "author_id")
 
@@ -174,9 +175,13 @@ def delete_authors_restricted_of(authors: DataFrame, links: DataFrame) -> tuple[
 def delete_authors_restricted(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Delete authors without a first name unless books still link to them.
 
-    The authors left and the outcomes, which are returned, go to ``store``.
+    The authors left and the outcomes, which are returned, go to ``store``, with those of earlier runs.
     """
-    outcome, left = delete_authors_restricted_of(_t(spark, data_dir, "authors"), _t(spark, data_dir, "book_authors"))
+    outcome, left = delete_authors_restricted_of(
+        latest_table(spark, data_dir, "authors", store), latest_table(spark, data_dir, "book_authors", store))
+    earlier = read_stored(spark, store, "author_deletions") if store else None
+    if earlier is not None:
+        outcome = outcome.unionByName(earlier.join(outcome.select("id"), "id", "left_anti"))
     return store_tables(spark, {"authors": left, "author_deletions": outcome}, store)["author_deletions"]
 
 

@@ -20,7 +20,7 @@ from logweave.operators.readings import INDOOR, OFFSET_BLOCK, decode_readings, i
 from logweave.operators.routing import route_by_integer, route_by_ordinal, route_hot_keys
 from logweave.operators.scans import number_rows, running_max_before
 from logweave.session import materialize
-from logweave.sources.stored import read_stored, store_tables
+from logweave.sources.stored import latest_table, read_stored, store_tables
 from logweave.sources.tables import load_log, load_table
 from logweave.sources.topics import as_text, resume_from_offsets
 
@@ -137,7 +137,7 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_offsets_job(spark: SparkSession, data_dir: str, consumer: str = "bill-calculator",
                      store: str | None = None) -> DataFrame:
     """Next offsets of a consumer that has read both logs completely, also upserted into ``saved_offsets``."""
-    saved = load_table(spark, data_dir, "saved_offsets")
+    saved = latest_table(spark, data_dir, "saved_offsets", store)
     ends = end_offsets(_temps(spark, data_dir), _quotes(spark, data_dir))
     after = materialize(next_offsets(ends, saved, consumer))
     store_tables(spark, {"saved_offsets": upsert_offsets(saved, after)}, store)

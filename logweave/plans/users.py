@@ -4,11 +4,10 @@
 changes in order of (at, request_id).  Each job applies one kind of request
 with the rules of the user service: usernames are unique, updates may not
 change a username and keep the creation time, deletes report unknown ids.
-Jobs that change users write the new table and the outcomes to ``store``, a
-folder of stored tables.
-New users get ids above every id in the table and the request log
-(``id_base + request_id``), so reruns give the same ids without a global
-numbering pass.
+Jobs that change users work on a stored table (:mod:`logweave.plans.user_store`), so one
+job starts from what the others left.
+New users get ``FIRST_NEW_ID + request_id`` as id, so reruns give the same ids
+without a global numbering pass.
 """
 
 from __future__ import annotations
@@ -23,8 +22,8 @@ from logweave.sources.tables import load_table
 
 ROLES = ["ADMIN", "AUTHOR", "READER"]
 DEFAULT_ROLE = "READER"
-# Characters of which a password needs at least one.
-PASSWORD_SPECIALS = "!#$%&?+"
+# Ids of users that requests add begin here; those that tables and requests name lie below.
+FIRST_NEW_ID = 1 << 40
 
 
 def _t(spark, data_dir, name):
@@ -61,52 +60,6 @@ def validate_users(spark: SparkSession, data_dir: str, store: str | None = None)
     return store_tables(spark, {"user_violations": found}, store)["user_violations"]
 
 
-def id_base(users: DataFrame, requests: DataFrame) -> int:
-    """An id above every id of the table and of the request log (one scalar)."""
-    hi = users.select("id").unionByName(requests.select("id")).agg(F.max("id")).first()[0]
-    return (hi or 0) + 1
-
-
-def _with_base(df: DataFrame, base: int) -> DataFrame:
-    return df.withColumn("id_base", F.lit(base).cast("long"))
-
-
-def register_users_of(users: DataFrame, requests: DataFrame) -> DataFrame:
-    ins = requests.where(F.col("op") == "insert")
-    taken = users.select("username").distinct().withColumn("_taken", F.lit(True))
-    first = ins.groupBy("username").agg(F.min(_order()).alias("_first"))
-    j = (ins.join(first, "username").join(taken, "username", "left"))
-    accepted = (_order() == F.col("_first")) & F.col("_taken").isNull()
-    j = _with_base(j.withColumn("_ok", accepted), id_base(users, requests))
-    ok = F.col("_ok")
-    return j.select(
-        "request_id",
-        F.when(ok, F.lit("accepted")).otherwise(F.lit("rejected")).alias("outcome"),
-        F.when(ok, F.col("id_base") + F.col("request_id")).alias("new_id"),
-        "username",
-        F.when(ok, F.coalesce("role", F.lit(DEFAULT_ROLE))).alias("role"),
-        F.when(ok, F.coalesce("active", F.lit(True))).alias("active"),
-        F.when(ok, F.col("at")).alias("created"))
-
-
-def users_after_registration(users: DataFrame, outcome: DataFrame, requests: DataFrame) -> DataFrame:
-    """The users table with the accepted inserts appended."""
-    acc = (outcome.where(F.col("outcome") == "accepted")
-                  .join(requests.select("request_id", "first_name", "last_name", "age", "phone", "password"),
-                        "request_id"))
-    added = acc.select(F.col("new_id").alias("id"), "first_name", "last_name", "age", "phone", "username",
-                       "password", "role", "active", "created", F.col("created").alias("modified"))
-    return users.unionByName(added.select(*users.columns))
-
-
-def register_users(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Insert requests: accepted with defaults and a new id, or rejected for a taken username."""
-    users, requests = _t(spark, data_dir, "app_users"), _t(spark, data_dir, "user_requests")
-    outcome = register_users_of(users, requests)
-    after = users_after_registration(users, outcome, requests)
-    return store_tables(spark, {"app_users": after, "registrations": outcome}, store)["registrations"]
-
-
 def update_users_of(users: DataFrame, requests: DataFrame) -> DataFrame:
     upd = requests.where(F.col("op") == "update")
     stored = users.select(F.col("id"), F.col("username").alias("_s_username"),
@@ -136,31 +89,6 @@ def update_users_of(users: DataFrame, requests: DataFrame) -> DataFrame:
                     F.when(known, F.col("modified")).alias("modified"))
 
 
-def update_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Update requests with their outcome and the user's values after each."""
-    return update_users_of(_t(spark, data_dir, "app_users"), _t(spark, data_dir, "user_requests"))
-
-
-def delete_users_of(users: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(outcome per delete request, users table after the deletes)."""
-    dels = requests.where(F.col("op") == "delete").select("request_id", "id", "at")
-    first = dels.where(F.col("id").isNotNull()).groupBy("id").agg(F.min(_order()).alias("_first"))
-    names = users.select("id", F.col("username").alias("_u"))
-    j = dels.join(first, "id", "left").join(names, "id", "left")
-    hit = (_order() == F.col("_first")) & F.col("_u").isNotNull()
-    outcome = j.select("request_id", "id",
-                       F.when(hit, F.lit("deleted")).otherwise(F.lit("unknown_id")).alias("outcome"),
-                       F.when(hit, F.col("_u")).alias("username"))
-    gone = outcome.where(F.col("outcome") == "deleted").select("id")
-    return outcome, users.join(gone, "id", "left_anti")
-
-
-def delete_users(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Delete requests with 'deleted' or 'unknown_id'."""
-    outcome, left = delete_users_of(_t(spark, data_dir, "app_users"), _t(spark, data_dir, "user_requests"))
-    return store_tables(spark, {"app_users": left, "deletions": outcome}, store)["deletions"]
-
-
 def lookup_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users fetched by the ids requests name; ids not found are reported."""
     keys = _t(spark, data_dir, "user_requests").where(F.col("id").isNotNull()).select("id").distinct()
@@ -174,13 +102,17 @@ def lookup_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def users_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users numbered by role rank descending, then first name ignoring case, then id."""
     u = _t(spark, data_dir, "app_users")
-    rank = F.array_position(F.array(*[F.lit(r) for r in ROLES]), F.col("role")) - 1
+    # A null role is one outside the list, like any other unknown one.
+    rank = F.coalesce(F.array_position(F.array(*[F.lit(r) for r in ROLES]), F.col("role")), F.lit(0)) - 1
     order = [rank.desc(), F.lower("first_name").asc(), F.col("id").asc()]
     return number_rows(u, order).select("position", "id", "role", "first_name")
 
 
-def apply_requests_of(users: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Apply the whole request log in order; returns (new users table, outcome per request).
+def changes_of(users: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What requests, applied in order, do to a user table: (changed users, outcome per request).
+
+    Changed users have all columns of ``users`` and ``deleted_by``, the request
+    that deleted them, if any.
 
     Requests only name users of the original table (new ids never appear in
     requests), so the log resolves with keyed aggregates instead of a replay:
@@ -211,8 +143,6 @@ def apply_requests_of(users: DataFrame, requests: DataFrame) -> tuple[DataFrame,
     ins = ins.withColumn("_free", free)
     first_free = (ins.where(F.col("_free")).groupBy("username").agg(F.min(o).alias("_first")))
     ins = ins.join(first_free, "username", "left").withColumn("_ok", F.col("_free") & (o == F.col("_first")))
-    base = id_base(users, requests)
-    ins = _with_base(ins, base)
 
     # Outcome log.
     del_all = requests.where(F.col("op") == "delete").join(deleted_at, "id", "left")
@@ -228,30 +158,27 @@ def apply_requests_of(users: DataFrame, requests: DataFrame) -> tuple[DataFrame,
                          F.when(F.col("_ok"), F.lit("accepted")).otherwise(F.lit("rejected")).alias("outcome"))
     outcomes = del_out.unionByName(upd_out).unionByName(ins_out)
 
-    # Surviving original users with their accepted updates folded in.
+    # The last accepted update of each user; a null role or active flag keeps the value before.
+    plain, kept = ["first_name", "last_name", "age", "phone", "password"], ["role", "active"]
     last = upd.where(F.col("_ok")).groupBy("id").agg(
-        F.max_by(F.col("first_name"), o).alias("_first_name"),
-        F.max_by(F.col("last_name"), o).alias("_last_name"),
-        F.max_by(F.col("role"), F.when(F.col("role").isNotNull(), o)).alias("_role"),
-        F.max_by(F.col("active"), F.when(F.col("active").isNotNull(), o)).alias("_active"),
-        F.max_by(F.col("at"), o).alias("_modified"))
-    survivors = users.join(deleted_at, "id", "left_anti").join(last, "id", "left")
-    survivors = survivors.select(
-        "id", F.coalesce("_first_name", "first_name").alias("first_name"),
-        F.coalesce("_last_name", "last_name").alias("last_name"), "username",
-        F.coalesce("_role", "role").alias("role"), F.coalesce("_active", "active").alias("active"),
-        "created", F.coalesce("_modified", "modified").alias("modified"))
-    added = ins.where(F.col("_ok")).select(
-        (F.col("id_base") + F.col("request_id")).alias("id"), "first_name", "last_name", "username",
-        F.coalesce("role", F.lit(DEFAULT_ROLE)).alias("role"), F.coalesce("active", F.lit(True)).alias("active"),
-        F.col("at").alias("created"), F.col("at").alias("modified"))
-    return survivors.unionByName(added), outcomes
-
-
-def apply_user_requests(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """The user table after applying the whole request log."""
-    table, outcomes = apply_requests_of(_t(spark, data_dir, "app_users"), _t(spark, data_dir, "user_requests"))
-    return store_tables(spark, {"app_users": table, "request_outcomes": outcomes}, store)["app_users"]
+        F.max_by(F.struct(*plain, F.col("at").alias("modified")), o).alias("_new"),
+        *(F.max_by(F.col(c), F.when(F.col(c).isNotNull(), o)).alias(f"_{c}") for c in kept))
+    touched = users.join(last, "id", "left").join(deleted_at, "id", "left").where("_new is not null or _del is not null")
+    new = ({c: F.when(F.col("_new").isNotNull(), F.col(f"_new.{c}")).otherwise(F.col(c)) for c in [*plain, "modified"]}
+           | {c: F.coalesce(f"_{c}", c) for c in kept})
+    touched = touched.select(*(new.get(c, F.col(c)).alias(c) for c in users.columns), F.col("_del.request_id").alias("deleted_by"))
+    first = {"id": F.col("request_id") + FIRST_NEW_ID, "role": F.coalesce("role", F.lit(DEFAULT_ROLE)),
+             "active": F.coalesce("active", F.lit(True)), "created": F.col("at"), "modified": F.col("at")}
+    added = ins.where(F.col("_ok")).select(*(first.get(c, F.col(c)).alias(c) for c in users.columns),
+                                           F.lit(None).cast("long").alias("deleted_by"))
+    return touched.unionByName(added), outcomes
+
+
+def apply_requests_of(users: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Apply the whole request log in order; returns (new users table, outcome per request)."""
+    changes, outcomes = changes_of(users, requests)
+    left = users.join(changes.select("id"), "id", "left_anti").select(*users.columns)
+    return left.unionByName(changes.where("deleted_by is null").drop("deleted_by")), outcomes
 
 
 # ---------------------------------------------------------------- result SQL
@@ -283,20 +210,17 @@ UNION ALL
 SELECT id, 'role', role, 'Role must be ADMIN, AUTHOR or READER'
 FROM u WHERE NOT coalesce(role IN ('ADMIN', 'AUTHOR', 'READER'), false)"""
 
-_BASE = """base AS (SELECT coalesce(max(id), 0) + 1 AS b FROM (SELECT id FROM app_users UNION ALL
-                                                            SELECT id FROM user_requests))"""
-
-REGISTER_USERS_SQL = "WITH " + _BASE + """, i AS (
+REGISTER_USERS_SQL = """WITH i AS (
   SELECT *, row_number() OVER (PARTITION BY username ORDER BY "at", request_id) AS rn FROM user_requests
   WHERE op = 'insert'
 ), j AS (
   SELECT i.*, rn = 1 AND username NOT IN (SELECT username FROM app_users) AS ok FROM i
 )
 SELECT request_id, CASE WHEN ok THEN 'accepted' ELSE 'rejected' END AS outcome,
-       CASE WHEN ok THEN base.b + request_id END AS new_id, username,
+       CASE WHEN ok THEN 1099511627776 + request_id END AS new_id, username,
        CASE WHEN ok THEN coalesce(role, 'READER') END AS role, CASE WHEN ok THEN coalesce(active, true) END AS active,
        CASE WHEN ok THEN "at" END AS created
-FROM j, base"""
+FROM j"""
 
 UPDATE_USERS_SQL = """
 WITH r AS (

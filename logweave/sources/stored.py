@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.session import new_folder
+from logweave.sources.tables import load_table
 from logweave.streaming.sinks import read_if_exists
 
 
@@ -48,3 +49,9 @@ def read_stored(spark: SparkSession, store: str, name: str) -> DataFrame | None:
         return None
     last = versions.where(F.array_contains("tables", name)).orderBy(F.desc("version")).first()
     return spark.read.parquet(f"{store}/{last.folder}/{name}") if last else None
+
+
+def latest_table(spark: SparkSession, data_dir: str, name: str, store: str | None) -> DataFrame:
+    """The table as ``store`` last kept it, else the one of ``data_dir``."""
+    stored = read_stored(spark, store, name) if store else None
+    return load_table(spark, data_dir, name) if stored is None else stored

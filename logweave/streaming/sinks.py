@@ -18,9 +18,12 @@ from pyspark.sql import functions as F
 
 
 def read_if_exists(spark, path: str, fmt: str = "parquet") -> DataFrame | None:
+    """A table, or None if nothing was written there yet; any other fault in reading it is an error."""
     try:
         return spark.read.format(fmt).load(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
 
 

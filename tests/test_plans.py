@@ -7,7 +7,7 @@ import pytest
 
 from conftest import data_root
 from logweave.operators import aggregates
-from logweave.plans import catalog, logs, sensors, text, users
+from logweave.plans import catalog, logs, sensors, text, user_store, users
 from logweave.sources.tables import load_table
 
 # Jobs whose per-row work is a small Python helper by design.
@@ -33,7 +33,7 @@ JOBS = [sensors.heating_bill, sensors.window_stats_job, sensors.interval_join_re
         logs.assign_event_time, logs.route_hot_sensors, next_offsets, logs.quotes_to_store,
         text.word_count, text.running_word_count, text.periodic_word_snapshot, catalog.catalog_view,
         catalog.catalog_sorted, catalog.find_orphans, catalog.nest_books_by_publisher, user_requests_applied,
-        users.update_users, users.users_by_role]
+        user_store.update_users, users.users_by_role]
 
 
 def plan_text(df):

@@ -138,8 +138,7 @@ def test_stored_firms_take_each_change_once(spark, scratch):
 
 def test_a_rerun_stores_the_same_tables(spark, scratch):
     path = os.path.join(data_root(), "sf0.001")
-    jobs = [(users.apply_user_requests, ["app_users", "request_outcomes"]), (users.delete_users, ["app_users", "deletions"]),
-            (users.register_users, ["app_users", "registrations"]), (logs.next_offsets_job, ["saved_offsets"]),
+    jobs = [(logs.next_offsets_job, ["saved_offsets"]),
             (catalog.delete_books_cascade, ["books", "book_authors"]), (catalog.delete_authors_restricted, ["authors", "author_deletions"])]
     for job, names in jobs:
         runs = []
