@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweave.functions.json import READING_SCHEMA, with_parsed
+from logweave.functions.time import micros_of_parts
 from logweave.operators.scans import running_max_before
 
 INDOOR, OUTDOOR = "temp-indoor", "temp-outdoor"
@@ -47,6 +48,20 @@ def decode_readings(log: DataFrame) -> DataFrame:
     )
 
 
+def decode_mixed_times(log: DataFrame) -> DataFrame:
+    """Readings whose time is either epoch milliseconds or a date-time array in UTC.
+
+    Records without an id, a sensor id, a numeric value or a time in one of the two
+    forms are left out.  Only values without a number as time are parsed again.
+    """
+    d = decode_readings(log).where("status = 'ok' and reading_id is not null and sensor_id is not null and value is not null")
+    time = F.try_variant_get(F.try_parse_json(F.when(F.col("t_ms").isNull(), F.col("value_text"))), "$.timestamp", "variant")
+    parts = F.when(F.schema_of_variant(time) == "ARRAY<BIGINT>", F.try_variant_get(time, "$", "array<bigint>"))
+    micros = F.coalesce(F.col("t_ms") * 1000, micros_of_parts(parts))
+    return d.select("topic", "partition", "offset", "reading_id", "sensor_id", "value",
+                    F.timestamp_micros(micros).alias("reading_time")).where("reading_time is not null")
+
+
 def in_bounds(value: Column | str, low: float = LOW, high: float = HIGH) -> Column:
     """``low < value < high``; null and NaN fail."""
     v = F.col(value) if isinstance(value, str) else value

@@ -17,10 +17,12 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from logweave.functions.text import tokens
-from logweave.operators.readings import INDOOR, OUTDOOR
+from logweave.operators.readings import INDOOR, OUTDOOR, decode_readings, topic_stream_end, valid_readings
+from logweave.plans.reports import SILENT_MS
 from logweave.session import scratch_path
-from logweave.sources.tables import load_table, table_path
+from logweave.sources.tables import load_log, load_table, table_path
 from logweave.streaming.heating import finish_bill, heating_bill_stream
+from logweave.streaming.outages import CHANGES, current_outages, outage_stream
 from logweave.streaming.stateful import process_keyed, stateful_word_count as start_word_counter, use_rocksdb
 
 LINE_SCHEMA = "line_id long, file string, line_no int, line string, ts timestamp"
@@ -96,3 +98,18 @@ def published_heating_bill(spark: SparkSession, data_dir: str) -> DataFrame:
                                     partitions, options={"maxFilesPerTrigger": str((1 << 31) - 1)},
                                     trigger={"availableNow": True}))
     return finish_bill(spark, f"{run}/out")
+
+
+def sensor_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every silence of a sensor of more than a minute, from the alerts that the stream raised and corrected.
+
+    A sensor that is silent at the end is measured up to its topic's last reading.
+    """
+    run = scratch_path(spark, "sensor_outages", uuid.uuid4().hex)
+    # One batch: files of a table need not follow the order in which records were appended.
+    _run_to_end(outage_stream(spark, table_path(data_dir, "{temperature_log}"), f"{run}/out", f"{run}/checkpoint", SILENT_MS,
+                              options={"maxFilesPerTrigger": str((1 << 31) - 1)}, trigger={"availableNow": True}))
+    ends = topic_stream_end(valid_readings(decode_readings(load_log(spark, data_dir, "temperature_log"))))
+    silent = (F.coalesce("to_ms", "topic_max_ms") - F.col("from_ms")).alias("silent_ms")
+    found = current_outages(spark.read.schema(CHANGES).parquet(f"{run}/out")).join(F.broadcast(ends), "topic")
+    return found.select("topic", "sensor_id", "from_ms", "to_ms", silent).where(F.col("silent_ms") > SILENT_MS)
