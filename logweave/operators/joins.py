@@ -32,6 +32,20 @@ def interval_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_t
     return joined.where(F.abs(F.col(left_time) - F.col(right_time)) <= w).drop("_bucket")
 
 
+def paired_readings(indoor: DataFrame, outdoor: DataFrame, within_ms: int) -> DataFrame:
+    """Pairs of valid readings of one sensor at most ``within_ms`` apart; both sides may be streams."""
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("sensor_id", F.col("partition").alias(f"{name}_partition"), F.col("offset").alias(f"{name}_offset"),
+                           F.col("t_ms").alias(f"t_{name}"), F.col("value").alias(f"value_{name}"),
+                           *(F.col(c).alias(f"{c}_{name}") for c in rows.columns if c == "event_time"))
+    pairs = interval_join(side(indoor, "in"), side(outdoor, "out"), ["sensor_id"], "t_in", "t_out", within_ms)
+    if "event_time_in" in pairs.columns:  # tells Spark how long either side can still find a partner
+        near = f"interval {within_ms} milliseconds"
+        pairs = pairs.where(f"event_time_in >= event_time_out - {near} and event_time_in <= event_time_out + {near}")
+    return pairs.select("sensor_id", "in_partition", "in_offset", "out_partition", "out_offset", "t_in", "t_out",
+                        "value_in", "value_out")
+
+
 def full_name(first: Column | str, last: Column | str) -> Column:
     """First and last name joined by one space; a null first name is left out."""
     f = F.col(first) if isinstance(first, str) else first

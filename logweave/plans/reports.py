@@ -10,7 +10,10 @@ from logweave.operators.readings import (INDOOR, WINDOW_MS, decode_readings, top
 from logweave.operators.windows import closed_windows
 from logweave.plans.logs import decoded_quotes
 from logweave.plans.sensors import readings_of
+from logweave.session import materialize, new_folder
 from logweave.sources.tables import load_log, load_table
+from logweave.streaming.batches import replace_partitions
+from logweave.streaming.sinks import read_if_exists
 
 HOUR_MS, SILENT_MS = 3_600_000, 60_000
 
@@ -70,9 +73,31 @@ def firm_versions(changes: DataFrame) -> DataFrame:
     return turns.where("op != 'd'").select("id", "change_seq", "version.*", F.col("ts_ms").alias("valid_from_ms"), "valid_to_ms")
 
 
-def firm_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Full history of the firm table."""
-    return firm_versions(load_table(spark, data_dir, "firm_changes"))
+def add_firm_changes(spark: SparkSession, store: str, changes: DataFrame, parts: int = 16) -> DataFrame:
+    """Take captured changes into a stored history and return it.
+
+    Firms lie in ``parts`` by id.  Those with a new change are worked out again from all
+    their changes, which the store keeps, so later changes close open versions,
+    their order of arrival is free, and changes that come again alter nothing.  Changes are
+    kept last: a run that stops before that is repeated in full.
+    """
+    firm = F.when(F.col("op") == "d", F.col("before.id")).otherwise(F.col("after.id"))
+    new = changes.withColumn("part", F.pmod(firm, F.lit(parts)).cast("int")).where("part is not null").dropDuplicates(["change_seq"])
+    kept = read_if_exists(spark, f"{store}/changes")
+    new = materialize(new if kept is None else new.join(kept.select("change_seq"), "change_seq", "left_anti").select(*new.columns))
+    touched = [r.part for r in new.select("part").distinct().collect()]  # as many numbers as parts
+    if touched:
+        known = new if kept is None else new.unionByName(kept.where(F.col("part").isin(touched)))
+        history = firm_versions(known).withColumn("part", F.pmod("id", F.lit(parts)).cast("int"))
+        replace_partitions(history, f"{store}/history", "part")
+        new.write.mode("append").partitionBy("part").parquet(f"{store}/changes")
+    history = read_if_exists(spark, f"{store}/history")
+    return firm_versions(changes).limit(0) if history is None else history.drop("part")
+
+
+def firm_history(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Full history of the firm table, as stored after taking in the captured changes."""
+    return add_firm_changes(spark, store or new_folder(spark, "stores"), load_table(spark, data_dir, "firm_changes"))
 
 
 def outages_of(log: DataFrame, silent_ms: int = SILENT_MS) -> DataFrame:

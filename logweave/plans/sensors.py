@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions.time import utc_day
 from logweave.operators.folds import fold_by_key, for_each
-from logweave.operators.joins import interval_join
+from logweave.operators.joins import interval_join, paired_readings
 from logweave.operators.readings import (HIGH, HIGH_AVERAGING, INDOOR, LOW, OUTDOOR, WINDOW_MS,
                                          decode_readings, in_bounds, topic_stream_end,
                                          valid_readings, with_lateness)
@@ -249,15 +249,7 @@ def flag_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def interval_join_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indoor and outdoor valid readings of one sensor taken at most 1 s apart."""
     v = valid_readings(decode_readings(temperature_log(spark, data_dir)))
-    inside = v.where(F.col("topic") == INDOOR).select(
-        "sensor_id", F.col("partition").alias("in_partition"), F.col("offset").alias("in_offset"),
-        F.col("t_ms").alias("t_in"), F.col("value").alias("value_in"))
-    outside = v.where(F.col("topic") == OUTDOOR).select(
-        "sensor_id", F.col("partition").alias("out_partition"), F.col("offset").alias("out_offset"),
-        F.col("t_ms").alias("t_out"), F.col("value").alias("value_out"))
-    pairs = interval_join(inside, outside, ["sensor_id"], "t_in", "t_out", JOIN_WITHIN_MS)
-    return pairs.select("sensor_id", "in_partition", "in_offset", "out_partition", "out_offset",
-                        "t_in", "t_out", "value_in", "value_out")
+    return paired_readings(v.where(F.col("topic") == INDOOR), v.where(F.col("topic") == OUTDOOR), JOIN_WITHIN_MS)
 
 
 def time_integral(spark: SparkSession, data_dir: str) -> DataFrame:

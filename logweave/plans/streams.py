@@ -19,11 +19,14 @@ from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 from logweave.functions.text import tokens
 from logweave.operators.readings import INDOOR, OUTDOOR, decode_readings, topic_stream_end, valid_readings
 from logweave.plans.reports import SILENT_MS
+from logweave.plans.sensors import window_stats_final
 from logweave.session import scratch_path
 from logweave.sources.tables import load_log, load_table, table_path
 from logweave.streaming.heating import finish_bill, heating_bill_stream
 from logweave.streaming.outages import CHANGES, current_outages, outage_stream
+from logweave.streaming.sinks import read_if_exists
 from logweave.streaming.stateful import process_keyed, stateful_word_count as start_word_counter, use_rocksdb
+from logweave.streaming.stream_time import closed_windows_stream
 
 LINE_SCHEMA = "line_id long, file string, line_no int, line string, ts timestamp"
 
@@ -113,3 +116,16 @@ def sensor_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     silent = (F.coalesce("to_ms", "topic_max_ms") - F.col("from_ms")).alias("silent_ms")
     found = current_outages(spark.read.schema(CHANGES).parquet(f"{run}/out")).join(F.broadcast(ends), "topic")
     return found.select("topic", "sensor_id", "from_ms", "to_ms", silent).where(F.col("silent_ms") > SILENT_MS)
+
+
+def window_stats_stream_final(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closed 5 s windows by the time of the whole stream, beside what each topic's own time gives."""
+    run = scratch_path(spark, "stream_windows", uuid.uuid4().hex)
+    _run_to_end(closed_windows_stream(spark, table_path(data_dir, "{temperature_log}"), f"{run}/out", f"{run}/checkpoint",
+                                      options={"maxFilesPerTrigger": str((1 << 31) - 1)}, trigger={"availableNow": True}))
+    key = ["topic", "sensor_id", "window_ms"]
+    by_topic = window_stats_final(spark, data_dir).select(*key, F.col("n").alias("topic_rule_n"), F.col("total").alias("topic_rule_total"))
+    final = read_if_exists(spark, f"{run}/out/final")
+    final = by_topic.selectExpr(*key, "0L n", "0D total", "0D min_value", "0D max_value", "0L last_ms").limit(0) if final is None else final
+    return final.join(by_topic, key, "full").select(*key, "n", "total", (F.col("total") / F.col("n")).alias("mean"), "min_value",
+                                                    "max_value", "last_ms", "topic_rule_n", "topic_rule_total")

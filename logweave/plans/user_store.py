@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from logweave.plans.users import DEFAULT_ROLE, FIRST_NEW_ID, changes_of, update_users_of
 from logweave.session import materialize, new_folder
 from logweave.sources.tables import load_table
+from logweave.streaming.batches import replace_partitions
 from logweave.streaming.sinks import read_if_exists
 
 #: Parts of a new store; a batch rewrites whole parts.
@@ -68,8 +69,7 @@ def apply_batch(spark: SparkSession, store: str, requests: DataFrame) -> DataFra
         parts = [r.part for r in changes.select("part").distinct().collect()]  # PARTS numbers at most
         if parts:
             same = stored.where(F.col("part").isin(parts)).join(changes.select("id"), "id", "left_anti")
-            (same.unionByName(changes).repartition("part").write.mode("overwrite")
-                 .option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(f"{store}/users"))
+            replace_partitions(same.unionByName(changes).repartition("part"), f"{store}/users", "part")
         new_id = F.when(F.col("outcome") == "accepted", F.col("request_id") + FIRST_NEW_ID).alias("new_id")
         rows = new.select("request_id", "op", "at").join(outcomes.drop("op"), "request_id")
         rows.select("request_id", "op", "at", "outcome", new_id).write.mode("append").parquet(f"{store}/ledger")
