@@ -68,7 +68,13 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_folder(spark, "tables")
-    df.write.mode("errorifexists").parquet(path)
+    cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(cleanup, "false")
+    spark.conf.set(cleanup, "true")  # once the table is stored, nothing needs the shuffle files behind it
+    try:
+        df.write.mode("errorifexists").parquet(path)
+    finally:
+        spark.conf.set(cleanup, before)
     # The schema is known, so the read needs no job to infer it and an empty table is fine.
     table = spark.read.schema(df.schema).parquet(path)
     _TABLES[table] = path
