@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweave.session import discard, materialize, new_folder
+from logweave.session import delete_folder, discard, materialize, new_folder
 
 SEED_BYTES = 64
 #: Strings whose starts a task looks at together.
@@ -152,7 +152,7 @@ class SuffixLevels:
 
 def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200,
                     batches: int = 4) -> DataFrame:
-    """(doc_id, text_hash, start, stop): byte ranges made of strings of ``length`` bytes that start elsewhere too.
+    """(doc_id, text_hash, ranges): each text's byte ranges made of strings of ``length`` bytes that start elsewhere too.
 
     Documents enter the family of arrays in ``batches``; their number changes the
     work, not the result.  An entry that occurs twice is repeated as a whole.  One that only
@@ -176,6 +176,7 @@ def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     known = materialize(known.join(several, "seed", "left").where("n > 1 or partly").withColumnRenamed("n", "times"))
     found = materialize(found.join(known, ["seed", "rest"]).select(
         *_DOC, "seed", "rest", "start", "stop", "seed_at", "times", "partly"))
+    delete_folder(spark, folder)
     copies = found.where("times > 1").select(*_DOC, "start", "stop")
     # One of equal entries is enough to compare with.
     place = F.min(F.struct(*_DOC, "start", "stop", "seed_at")).alias("place")
@@ -183,8 +184,13 @@ def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     partly = partly.select("seed", "once", "place.*")
     pieces = materialize(_pieces(texts, partly, length))
     strings = materialize(_strings(_shared(pieces, "core"), length))
+    discard(pieces)
     matched = _shared(strings, "string").where("once")
-    return copies.unionByName(matched.select(*_DOC, "start", (F.col("start") + length).alias("stop")))
+    ranges = copies.unionByName(matched.select(*_DOC, "start", (F.col("start") + length).alias("stop")))
+    ranges = materialize(ranges.groupBy(*_DOC).agg(F.collect_list(F.struct("start", "stop")).alias("ranges")))
+    for table in (found, strings):
+        discard(table)
+    return ranges
 
 
 def _shared(rows: DataFrame, col: str) -> DataFrame:
@@ -286,7 +292,6 @@ def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str
     as another text, so both lose what they share.  Very long texts are read in blocks of a megabyte.
     """
     ranges = repeated_ranges(docs, id_col, text_col, length, batches)
-    ranges = ranges.groupBy(*_DOC).agg(F.collect_list(F.struct("start", "stop")).alias("ranges"))
 
     def rest(texts: pd.Series, ranges: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(map(_rest, texts, ranges), columns=["kept", "n_removed", "n_spans"])
