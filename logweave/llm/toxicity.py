@@ -67,11 +67,19 @@ def _flat(rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return row, np.concatenate(rows) if len(rows) else np.empty(0, np.int32)
 
 
-def first_weights(term: np.ndarray, toxic: np.ndarray, n_terms: int, share: float) -> np.ndarray:
+def _term_counts(rows: list[np.ndarray], size: int) -> np.ndarray:
+    """How many texts have each term; a few texts at a time, because counting widens the numbers."""
+    counts = np.zeros(size, np.int64)
+    for k in range(0, len(rows), 1000):
+        counts += np.bincount(np.concatenate(rows[k:k + 1000]), minlength=size)
+    return counts
+
+
+def first_weights(rows: list[np.ndarray], toxic: np.ndarray, n_terms: int) -> np.ndarray:
     """Log odds of toxic texts among those with a term, drawn to zero by three standard errors."""
-    hits = np.bincount(term, toxic, n_terms) + 0.5
-    misses = np.bincount(term, 1 - toxic, n_terms) + 0.5
-    odds = np.log(hits / misses * (1 - share) / share)
+    hits = _term_counts([rows[k] for k in np.flatnonzero(toxic)], n_terms) + 0.5
+    misses = _term_counts([rows[k] for k in np.flatnonzero(1 - toxic)], n_terms) + 0.5
+    odds = np.log(hits / misses * (1 / toxic.mean() - 1))
     return np.sign(odds) * np.maximum(0, np.abs(odds) - 3 * np.sqrt(1 / hits + 1 / misses))
 
 
@@ -86,15 +94,12 @@ def fit(rows: list[np.ndarray], toxic: np.ndarray, size: int = 4, min_docs: int
     share = float(toxic.mean()) if len(toxic) else 0.0
     if not 0 < share < 1:
         return FactorizationMachine(np.empty(0, np.int32), 3.0 if share else -3.0, np.empty(0), np.empty((0, size)))
-    row, slot = _flat(rows)
-    slots = np.flatnonzero(np.bincount(slot, minlength=1) >= min_docs).astype(np.int32)
-    place = np.full(int(slot.max(initial=0)) + 1, -1, np.int32)
+    slots = np.flatnonzero(_term_counts(rows, SLOTS) >= min_docs).astype(np.int32)
+    place = np.full(SLOTS, -1, np.int32)
     place[slots] = np.arange(len(slots))
-    held = place[slot] >= 0
-    row, term = row[held], place[slot[held]]
-    edges = np.searchsorted(row, np.arange(len(rows) + 1))
+    terms_of = [at[at >= 0] for at in (place[row] for row in rows)]
     random, toxic = np.random.default_rng(3), toxic.astype(float)
-    model = FactorizationMachine(slots, -2.0, first_weights(term, toxic[row], len(slots), share),
+    model = FactorizationMachine(slots, -2.0, first_weights(terms_of, toxic, len(slots)),
                                  random.normal(0, 0.02, (len(slots), size)))
     weight = np.where(toxic == 1, 0.5 / share, 0.5 / (1 - share))
     past_bias, past_weights, past_factors = 0.1, np.full(len(slots), 0.1), np.full((len(slots), size), 0.1)
@@ -103,8 +108,7 @@ def fit(rows: list[np.ndarray], toxic: np.ndarray, size: int = 4, min_docs: int
         if len(order) < min(batch, len(rows)):
             order = np.concatenate([order, random.permutation(len(rows))])
         texts, order = order[:batch], order[batch:]
-        at = np.repeat(np.arange(len(texts)), edges[texts + 1] - edges[texts])
-        terms = np.concatenate([term[edges[t]:edges[t + 1]] for t in texts])
+        at, terms = _flat([terms_of[t] for t in texts])
         margin, sums = model.margin(at, terms, len(texts))
         error = weight[texts] * (_probability(margin) - toxic[texts]) / len(texts)
         used, nth = np.unique(terms, return_inverse=True)
@@ -132,8 +136,17 @@ def learn_model(docs: DataFrame, labels: DataFrame, learn: Column | None = None,
     # Bounded by ``max_labelled`` rows of two numbers, and saves a shuffle of all texts.
     toxic = (F.col("mark") == 1).cast("int").alias("toxic")
     known = texts.join(F.broadcast(marks), F.expr("of = doc_id")).select("doc_id", toxic, slots("text").alias("slots"))
-    rows = known.toPandas().sort_values(["doc_id", "toxic"])
-    return fit([np.asarray(s, np.int32) for s in rows["slots"]], rows["toxic"].to_numpy())
+    ids, marks, rows = [], [], []
+    for batch in known.toArrow().to_batches():  # texts stay slices of the batches: four bytes a term
+        ids.append(batch["doc_id"].to_numpy(zero_copy_only=False))
+        marks.append(batch["toxic"].to_numpy(zero_copy_only=False))
+        ends, flat = batch["slots"].offsets.to_numpy(), batch["slots"].values.to_numpy(zero_copy_only=False)
+        rows += [flat[a:b] for a, b in zip(ends, ends[1:])]
+    if not rows:
+        return fit([], np.empty(0))
+    toxic = np.concatenate(marks)
+    order = np.lexsort((toxic, np.concatenate(ids)))
+    return fit([rows[k] for k in order], toxic[order])
 
 
 def toxicity_column(text: Column, model: FactorizationMachine) -> Column:
