@@ -15,7 +15,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbour seen so far until nothing changes, which takes a number of rounds
     logarithmic in the longest path.  A round aggregates and joins edge rows, so
     no component is ever collected; each round is written to the shared
-    checkpoint folder and the previous one removed.  Edges with a null end or
+    checkpoint folder and the previous one removed.  Smallest neighbours are stored
+    before edges are joined with them, so adaptive execution can split a hub.  Edges with a null end or
     from a node to itself are left out.
     """
     now = materialize(_downward(edges.select("a", "b").where("a != b")))
@@ -23,16 +24,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while (state := _checksum(now)) != before:
         before = state
         both = now.union(now.select("b", "a"))
-        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
+        least = materialize(both.groupBy("a").agg(F.least("a", F.min("b")).alias("m")))
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        large = _downward(large.where("a != b"))
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        large = materialize(_downward(large.where("a != b")))
+        discard(least)
+        least = materialize(large.groupBy("a").agg(F.min("b").alias("m")))
         small = (large.join(least, "a")
                       .select(F.explode(F.array(F.struct("a", F.col("m").alias("b")),
                                                 F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
                       .select("e.*").where("a != b"))
         after = materialize(_downward(small))
-        discard(now)
+        for table in (now, large, least):
+            discard(table)
         now = after
     return now.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         now.select("b", "b").distinct())

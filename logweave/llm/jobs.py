@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,8 +54,11 @@ def embedding_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents with surrogates for personal data; LOGWEAVE_SURROGATE_KEY holds the key."""
-    key = os.environ.get("LOGWEAVE_SURROGATE_KEY", "not secret: set a key of your own")
+    """All documents with surrogates for personal data; LOGWEAVE_SURROGATE_KEY holds the key.
+
+    Without one, a random key is used: nobody can repeat the mapping, and each run has its own.
+    """
+    key = os.environ.get("LOGWEAVE_SURROGATE_KEY") or secrets.token_hex(32)
     replaced = surrogates.replace_personal_data(load_table(spark, data_dir, "documents"), key)
     return replaced.select("row.doc_id", "text", "n_replaced")
 

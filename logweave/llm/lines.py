@@ -116,7 +116,8 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     for more in intervals[1:]:
         members = members.union(more)
     key, place = ["n", "rank", "rank2"], F.struct("doc_id", "text_hash", "i")
-    first = members.groupBy(*key).agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
+    # Stored before the join, which adaptive execution can then split where one run has very many copies.
+    first = materialize(members.groupBy(*key).agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last"))
     return members.join(first, key).where(place != F.col("first")).select(*_DOC, "at", "end")
 
 

@@ -46,6 +46,38 @@ def source_targets(sizes: DataFrame, weights: Sequence[int] = (1, 2, 3), max_cop
                           F.least("most", F.col("weight") * share).alias("target"))
 
 
+def _preference(size: Column) -> Column:
+    """How much a document of a size is preferred; grows by one with each doubling."""
+    return F.length(F.bin(size))
+
+
+def _expected(size: Column, scale: Column, max_copies: int) -> tuple[Column, Column]:
+    """The certain copies of a document of a size, and its chance of one more."""
+    copies = F.least(scale * _preference(size), F.lit(float(max_copies)))
+    whole = F.floor(copies + F.lit(1e-9))
+    return whole, F.greatest(copies - whole, F.lit(0.0))
+
+
+def _scales(sizes: DataFrame, targets: DataFrame, max_copies: int) -> DataFrame:
+    """(of, scale, certain) per source with words: ``scale`` times a document's preference are its expected copies.
+
+    They stop at ``max_copies``, and together they hold the target.  ``certain`` are
+    the words of the whole copies.  All comes from one row per source and preference.
+    """
+    classes = sizes.where("size > 0").groupBy("source", _preference(F.col("size")).alias("w")).agg(
+        F.sum("size").alias("words"), F.min("size").alias("size"))
+    upwards = Window.partitionBy("source").orderBy("w")
+    full = F.coalesce(F.sum("words").over(Window.partitionBy("source").orderBy(F.desc("w")).rowsBetween(
+        Window.unboundedPreceding, -1)), F.lit(0))
+    classes = materialize(classes.withColumns({"full": full, "weighed": F.sum(F.col("w") * F.col("words")).over(upwards)}))
+    # The fewest of the most preferred sizes that must be full for the others to stay below the limit.
+    scale = (F.col("target") - max_copies * F.col("full")) / F.col("weighed")
+    fits = classes.join(targets.withColumnRenamed("source", "of"), F.expr("source <=> of")).withColumn("scale", scale)
+    fits = fits.where(F.col("scale") * F.col("w") <= max_copies + 1e-9).groupBy("of").agg(F.max_by("scale", "w").alias("scale"))
+    whole, _ = _expected(F.col("size"), F.col("scale"), max_copies)
+    return classes.join(fits, F.expr("source <=> of")).groupBy("of", "scale").agg(F.sum(whole * F.col("words")).alias("certain"))
+
+
 def sampling_rank(key: Column, chance: Column, seed: int) -> Column:
     """Pareto order: random odds divided by inclusion odds, mapped to 0..1 with its order kept."""
     random = (F.pmod(F.xxhash64(F.lit(seed), key), F.lit(1 << 52)) + F.lit(0.5)) / F.lit(float(1 << 52))
@@ -77,8 +109,9 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
              weights: Sequence[int] = (1, 2, 3), max_copies: int = 3, seed: int = 11, fills: int = 4) -> DataFrame:
     """One row per source: its size, its target and which of its documents the mix takes.
 
-    A source's target over its size gives ``whole`` copies of every document and
-    an inclusion ``chance`` for one more.  Documents take that copy in Pareto
+    Documents have unequal chances: the expected copies grow with the logarithm
+    of a document's size, by the source's ``scale``.  Whole ones are certain; what
+    is left is the chance of one more.  Documents take that copy in Pareto
     order until the next one would exceed the target.  What is then missing, less
     than that document's size, is filled in the same order with documents that
     still fit, and so on ``fills`` times.  ``steps`` has the largest size and the
@@ -87,16 +120,17 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
     sizes = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
                         word_count(F.col(text_col)).alias("size"))
     sizes = materialize(sizes)
-    ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    plan = source_targets(sizes, weights, max_copies).withColumns({"whole": F.floor(ratio), "chance": ratio - F.floor(ratio)})
-    plan = materialize(plan.select(F.col("source").alias("of"), "source_size", "target", "whole", "chance",
-                                   F.expr("cast(array() as array<struct<most: double, cut: double>>)").alias("steps")))
-    ranked = materialize(sizes.where("size > 0").join(plan, F.expr("source <=> of")).select(
-        "source", "size", sampling_rank(F.col("doc_id"), F.col("chance"), seed).alias("rank")))
+    targets = materialize(source_targets(sizes, weights, max_copies))
+    plan = targets.join(_scales(sizes, targets, max_copies), F.expr("source <=> of"), "left")
+    plan = materialize(plan.select(F.col("source").alias("of"), "source_size", "target", F.coalesce("scale", F.lit(0.0)).alias("scale"),
+                                   F.coalesce("certain", F.lit(0)).alias("certain"), F.expr("cast(array() as array<struct<most: double, cut: double>>)").alias("steps")))
+    whole, chance = _expected(F.col("size"), F.col("scale"), max_copies)
+    ranked = materialize(sizes.where("size > 0").join(plan, F.expr("source <=> of")).where(whole < max_copies).select(
+        "source", "size", sampling_rank(F.col("doc_id"), chance, seed).alias("rank")))
     for _ in range(fills):
         rows = ranked.join(plan.select("of", "steps"), F.expr("source <=> of")).withColumn("taken", F.expr(_TAKEN))
         got = rows.where("taken").groupBy("source").agg(F.sum("size").alias("got")).withColumnRenamed("source", "had")
-        rest = F.col("target") - F.col("whole") * F.col("source_size") - F.coalesce("got", F.lit(0))
+        rest = F.col("target") - F.col("certain") - F.coalesce("got", F.lit(0))
         amounts = materialize(plan.join(got, F.expr("of <=> had"), "left").select(F.col("of").alias("wanted"), rest.alias("amount")))
         open_ = rows.where("not taken").join(amounts, F.expr("source <=> wanted"))
         # The first time every document has its place in the order, however large it is.
@@ -104,7 +138,7 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
         cut = _cut(open_.where(first | (F.col("size") <= F.col("amount"))).select("source", "size", "rank"), amounts)
         step = F.struct(F.when(first, float("inf")).otherwise(F.col("amount")).alias("most"), F.coalesce("cut", F.lit(2.0)).alias("cut"))
         plan = materialize(plan.join(amounts, F.expr("of <=> wanted")).join(cut, F.expr("of <=> source"), "left").select(
-            "of", "source_size", "target", "whole", "chance", F.array_append("steps", step).alias("steps")))
+            "of", "source_size", "target", "scale", "certain", F.array_append("steps", step).alias("steps")))
     return plan.withColumnRenamed("of", "source")
 
 
@@ -125,8 +159,9 @@ def mixed_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(source_col).alias("own_source"),
                        word_count(F.col(text_col)).alias("size"))
     rows = rows.join(plan, F.expr("own_source <=> source"))
-    rows = rows.withColumn("rank", sampling_rank(F.col("id"), F.col("chance"), seed))
-    copies = F.least(F.col("whole") + F.expr(_TAKEN).cast("long"), F.lit(max_copies))
+    whole, chance = _expected(F.col("size"), F.col("scale"), max_copies)
+    rows = rows.withColumn("rank", sampling_rank(F.col("id"), chance, seed))
+    copies = F.least(whole + F.expr(_TAKEN).cast("long"), F.lit(max_copies))
     return rows.select("row", "size", "source_size", "target", copies.alias("copies"))
 
 
