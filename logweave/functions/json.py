@@ -71,24 +71,23 @@ def with_parsed(df: DataFrame, text: Column | str, schema: str, out: str) -> Dat
     return parsed.withColumn(out, F.struct(*fields, ok.alias("_ok"))).drop(raw, "_text_" + out)
 
 
-_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-_COLON_NUMBER = r"\s*+:\s*+-?\d"
-# Everything up to a number that is a field's value, and that number; strings are skipped as a whole.
-_NUMBER_FIELD = (rf'\G([^"]*+(?:{_STRING}(?!{_COLON_NUMBER})[^"]*+)*+{_STRING}\s*+:\s*+)(-?\d[\d.eE+-]*+)')
+# Everything up to a number outside strings, and that number.
+_NUMBER = r'\G((?:[^"\d-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?\d[\d.eE+-]*+)'
+# A code point that Unicode keeps out of texts; it marks numbers that are read as strings.
+_MARK = "\uFDD0"
 
 
 def decode_json_map(text: Column | str) -> Column:
     """Schemaless decode: field name -> value as text; bad input gives an empty map.
 
-    Numbers are kept as written.  Only in objects that hold other objects, arrays
-    or brackets do they take their shortest form, so 2.50 becomes 2.5.
+    Numbers are kept as written, also inside nested objects and arrays.
     """
     t = _c(text)
     empty = F.create_map().cast("map<string,string>")
-    # The parser rewrites numbers but not strings, so they are read as strings.
-    flat = F.when(F.regexp_count(t, F.lit(r"[{\[]")) == 1, F.regexp_replace(t, _NUMBER_FIELD, '$1"$2"')).otherwise(t)
-    return F.when(is_json_object(t), F.coalesce(F.from_json(flat, "map<string,string>"), empty)) \
-            .otherwise(empty)
+    # The parser rewrites numbers but not strings, so numbers pass it as marked strings.
+    marked = F.from_json(F.regexp_replace(t, _NUMBER, f'$1"{_MARK}$2"'), "map<string,string>")
+    fields = F.transform_values(marked, lambda _, v: F.regexp_replace(v, f'"?{_MARK}([^"]*+)"?', "$1"))
+    return F.when(is_json_object(t), F.coalesce(fields, empty)).otherwise(empty)
 
 
 def encode_json(*cols: Column | str) -> Column:

@@ -4,9 +4,8 @@
 the accumulator with the next element, which need not be associative -- over
 each key's rows in a given order.  For groups bounded by construction (a time
 window of one sensor) it stays in the JVM: the group's rows are sorted into an
-array and folded with the built-in ``aggregate``.  ``fold_by_key_pandas`` is the
-path for a step written in Python; both put one group in one task, so the key
-must bound the group (include a time bucket for long histories).
+array and folded with the built-in ``aggregate``.  A group is one task, so the
+key must bound it (include a time bucket for long histories).
 """
 
 from __future__ import annotations
@@ -29,20 +28,6 @@ def fold_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], elemen
     return df.groupBy(*keys).agg(folded.alias("result"))
 
 
-def fold_by_key_pandas(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                       init: Callable[[], object], step: Callable[[object, pd.Series], object],
-                       emit: Callable[[tuple, object], dict], schema: str) -> DataFrame:
-    """The same fold with Python ``init`` and ``step``; one output row per group."""
-    keys, order = list(keys), list(order)
-
-    def run(key, pdf: pd.DataFrame) -> pd.DataFrame:
-        acc = init()
-        for _, row in pdf.sort_values(order, kind="stable").iterrows():
-            acc = step(acc, row)
-        return pd.DataFrame([emit(key, acc)])
-    return df.groupBy(*keys).applyInPandas(run, schema)
-
-
 def for_each(df: DataFrame, handler: Callable[[dict], None], on_error: Callable[[dict, Exception], str],
              key_cols: Sequence[str]) -> DataFrame:
     """Call ``handler`` on every row on the executors; report each row's outcome.

@@ -46,11 +46,3 @@ def length_between(c: Column, lo: int, hi: int, trim: bool = True) -> Column:
 def full_match(c: Column, pattern: str) -> Column:
     """The whole text matches ``pattern`` (not just a part of it)."""
     return c.rlike(rf"\A(?:{pattern})\z")
-
-
-def contains_match(c: Column, pattern: str) -> Column:
-    return c.rlike(pattern)
-
-
-def member_of(c: Column, allowed: Sequence[str]) -> Column:
-    return c.isin(list(allowed))

@@ -199,16 +199,30 @@ def latest_reading_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event time of every decodable reading: payload, else partition stream time, else append."""
-    d = materialize(decode_readings(_temps(spark, data_dir)).where(F.col("status") == "ok")
+    return event_times(_temps(spark, data_dir))
+
+
+def event_times(log: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """(topic, partition, offset, event_ms, source) of the decodable readings of a log.
+
+    ``earlier`` holds the highest event time (``highest``) of each topic partition
+    before the first record of ``log``.
+    """
+    d = materialize(decode_readings(log).where(F.col("status") == "ok")
                     .select("topic", "partition", "offset", "timestamp", "t_ms"))
     append_ms = F.unix_millis("timestamp")
     first = d.groupBy("topic", "partition").agg(F.min("offset").alias("_first"))
+    if earlier is None:
+        first = first.withColumn("_highest", F.lit(None).cast("long"))
+    else:
+        first = first.join(earlier.withColumnRenamed("highest", "_highest"), ["topic", "partition"], "left")
     d = d.join(first, ["topic", "partition"])
     contrib = F.when(F.col("t_ms").isNotNull(), F.col("t_ms")).when(
-        F.col("offset") == F.col("_first"), append_ms)
+        F.col("offset") == F.col("_first"), F.coalesce("_highest", append_ms))
     d = d.withColumn("_contrib", contrib)
     d = running_max_before(d, ["topic", "partition"], "offset", "_contrib",
                            F.floor(F.col("offset") / F.lit(OFFSET_BLOCK)), out="_prior")
+    d = d.withColumn("_prior", F.greatest("_prior", "_highest"))
     event = F.coalesce("t_ms", "_prior", append_ms)
     source = (F.when(F.col("t_ms").isNotNull(), F.lit("payload"))
                .when(F.col("_prior").isNotNull(), F.lit("partition")).otherwise(F.lit("append")))

@@ -11,7 +11,9 @@ from logweave.operators.windows import closed_windows
 from logweave.plans.logs import decoded_quotes
 from logweave.plans.sensors import readings_of
 from logweave.session import materialize, new_folder
+from logweave.sources.stored import store_tables
 from logweave.sources.tables import load_log, load_table
+from logweave.sources.topics import to_records
 from logweave.streaming.batches import replace_partitions
 from logweave.streaming.sinks import read_if_exists
 
@@ -160,6 +162,8 @@ def stats_lines_of(log: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
         source.alias("source"), "sensor_id", "window_ms", line.alias("line"))
 
 
-def window_stats_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The text lines of the merged window statistics."""
-    return stats_lines_of(load_log(spark, data_dir, "temperature_log"))
+def window_stats_lines(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """The text lines of the merged window statistics, published as records of the topic ``window_lines``."""
+    lines = stats_lines_of(load_log(spark, data_dir, "temperature_log"))
+    records = to_records(lines, "window_lines", "sensor_id", "line")
+    return store_tables(spark, {"window_lines": records}, store)["window_lines"].select(*lines.columns)

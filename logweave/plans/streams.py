@@ -35,8 +35,9 @@ def line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """``line_log`` of ``data_dir``, one file or a folder of them, as a file stream.
 
     The braces make the path a pattern; a stream takes a single file only from one.
+    All files go into one batch: those of a table need not follow the order of time.
     """
-    return (spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", "1")
+    return (spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", str((1 << 31) - 1))
                  .parquet(table_path(data_dir, "{line_log}")))
 
 

@@ -13,6 +13,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 LOG_SCHEMA = ("key binary, value binary, topic string, partition int, offset long, "
               "timestamp timestamp, timestampType int")
@@ -63,25 +64,33 @@ def as_text(df: DataFrame, *cols: str) -> DataFrame:
 
 def write_topic(df: DataFrame, sink: str, topic: str | Column | None = None,
                 key: Column | str | None = None, value: Column | str | None = None,
-                partition: Column | str | None = None, fmt: str = "parquet",
-                mode: str = "append", options: dict[str, str] | None = None) -> None:
-    """Publish rows as keyed records of ``topic``.
+                partition: Column | str | None = None, headers: Column | None = None, fmt: str = "parquet",
+                mode: str = "append", options: dict[str, str] | None = None,
+                checkpoint: str | None = None, trigger: dict | None = None) -> StreamingQuery | None:
+    """Publish rows as keyed records of ``topic``; a stream starts a query with ``checkpoint`` and returns it.
 
     ``key`` and ``value`` are expressions over ``df`` (text or binary).  For
-    Kafka, ``sink`` is the bootstrap servers; otherwise a folder of records.
+    Kafka, ``sink`` is the bootstrap servers; otherwise a folder of records.  A
+    folder gets every record of a stream once.  Kafka may get those of a repeated
+    batch again; with :func:`origin_headers`, :func:`first_deliveries` tells them apart.
     """
-    out = to_records(df, topic, key, value, partition)
-    if fmt == "kafka":
-        (out.select("topic", "key", "value", *(["partition"] if partition is not None else []))
-            .write.format("kafka").option("kafka.bootstrap.servers", sink)
-            .options(**(options or {})).save())
-        return
-    out.write.mode(mode).options(**(options or {})).format(fmt).save(sink)
+    given = ["partition"] * (partition is not None) + ["headers"] * (headers is not None)
+    out = to_records(df, topic, key, value, partition, headers).select("topic", "key", "value", *given)
+    options = {**(options or {}), **({"kafka.bootstrap.servers": sink} if fmt == "kafka" else {"path": sink})}
+    if not df.isStreaming:
+        writer = out.write.format(fmt).options(**options)
+        (writer if fmt == "kafka" else writer.mode(mode)).save()
+        return None
+    if checkpoint is None:
+        raise ValueError("a stream needs a checkpoint folder")
+    query = out.writeStream.format(fmt).options(**options).option("checkpointLocation", checkpoint)
+    return (query.trigger(**trigger) if trigger else query).start()
 
 
 def to_records(df: DataFrame, topic: str | Column | None, key: Column | str | None,
-               value: Column | str | None, partition: Column | str | None = None) -> DataFrame:
-    """Shape rows as log records: topic, key and value, plus an optional partition."""
+               value: Column | str | None, partition: Column | str | None = None,
+               headers: Column | None = None) -> DataFrame:
+    """Add what a log record holds to rows: topic, key and value, and a partition and headers if given."""
     def col(c):
         return F.col(c) if isinstance(c, str) else c
     exprs = {
@@ -91,9 +100,36 @@ def to_records(df: DataFrame, topic: str | Column | None, key: Column | str | No
     }
     if partition is not None:
         exprs["partition"] = col(partition).cast("int")
+    if headers is not None:
+        exprs["headers"] = headers
     return df.withColumns(exprs)
 
 
+# Names of the headers that say which record another one was made from.
+ORIGIN = ["source-topic", "source-partition", "source-offset"]
+
+
+def origin_headers(topic: Column | str, partition: Column | str, offset: Column | str) -> Column:
+    """Record headers with the place of the record that a new one is made from."""
+    place = [F.col(c) if isinstance(c, str) else c for c in (topic, partition, offset)]
+    return F.array(*[F.struct(F.lit(name).alias("key"), c.cast("string").cast("binary").alias("value"))
+                     for name, c in zip(ORIGIN, place)])
+
+
+def first_deliveries(records: DataFrame) -> DataFrame:
+    """Records without repeated deliveries, by topic and the place in their headers.
+
+    Records without such headers all stay.  Repeats differ only in their own
+    place in the log; any one of them may be the one that stays.
+    """
+    def header(name: str) -> Column:
+        return F.get(F.filter("headers", lambda h: h["key"] == name), F.lit(0))["value"]
+    names = [f"_origin{k}" for k in range(len(ORIGIN))]
+    placed = records.withColumns({c: header(name) for c, name in zip(names, ORIGIN)})
+    known = F.col(names[0]).isNotNull()
+    return placed.where(known).dropDuplicates(["topic", *names]).unionByName(placed.where(~known)).drop(*names)
+
+
 def resume_from_offsets(log: DataFrame, offsets: DataFrame, consumer: str) -> DataFrame:
     """Records a consumer still has to read: offset >= its saved next offset.
 

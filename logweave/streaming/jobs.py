@@ -18,7 +18,7 @@ from logweave.functions.time import utc_day
 from logweave.operators.readings import HIGH, INDOOR, LOW, OUTDOOR, decode_readings
 from logweave.plans.logs import reading_relay_of, storable_quotes, stream_pipe_of
 from logweave.sources.files import hoist_and_tag, read_lines
-from logweave.sources.topics import read_topic, to_records
+from logweave.sources.topics import origin_headers, read_topic, write_topic
 from logweave.streaming.sinks import append_new
 
 LOG_KEY = ["topic", "partition", "offset"]
@@ -47,6 +47,23 @@ def pipe(spark: SparkSession, source: str, sink: str, checkpoint: str, topic: st
     return _start(s.writeStream.format("parquet"), checkpoint, trigger).start(sink)
 
 
+def publish_readings(spark: SparkSession, source: str, sink: str, checkpoint: str, to_topic: str, by: str = "reading_id",
+                     fmt: str = "parquet", sink_fmt: str = "parquet", options=None, trigger=None) -> StreamingQuery:
+    """Publish valid readings of both topics as records of ``to_topic``, keyed by ``reading_id`` or ``sensor_id``.
+
+    Headers name the record that each was made from, so that readers of a Kafka
+    topic can drop what a repeated batch sent again.
+    """
+    s = _valid(log_stream(spark, source, [INDOOR, OUTDOOR], fmt, options, committed_only=True)).where(F.col(by).isNotNull())
+    return write_topic(s, sink, to_topic, by, "value_text", headers=origin_headers("topic", "partition", "offset"),
+                       fmt=sink_fmt, checkpoint=checkpoint, trigger=trigger)
+
+
+def _valid(log: DataFrame) -> DataFrame:
+    value = F.col("value")
+    return decode_readings(log).where((F.col("status") == "ok") & F.col("sensor_id").isNotNull() & (value > LOW) & (value < HIGH))
+
+
 def relay_readings(spark: SparkSession, source: str, sink: str, checkpoint: str, fmt: str = "parquet",
                    options=None, trigger=None) -> StreamingQuery:
     """Re-key readings by reading id and produce them once each, with their source coordinates."""
@@ -129,12 +146,11 @@ def landed_readings(log: DataFrame) -> tuple[DataFrame, DataFrame]:
 # ---------------------------------------------------------------- text
 
 def file_lines_to_topic(spark: SparkSession, folder: str, sink: str, checkpoint: str,
-                        trigger=None) -> StreamingQuery:
-    """New text files in ``folder`` become records ``{line, data_source}`` of a topic folder."""
+                        trigger=None, sink_fmt: str = "parquet") -> StreamingQuery:
+    """New text files in ``folder`` become records ``{line, data_source}`` of the topic ``lines``."""
     lines = hoist_and_tag(read_lines(spark, folder, stream=True), "value").drop("value")
-    rec = to_records(lines, "lines", None, F.to_json(F.struct("line", "data_source")))
-    return _start(rec.select("topic", "key", "value").writeStream.format("parquet"), checkpoint,
-                  trigger).start(sink)
+    return write_topic(lines, sink, "lines", None, F.to_json(F.struct("line", "data_source")), fmt=sink_fmt,
+                       checkpoint=checkpoint, trigger=trigger)
 
 
 def topic_to_text_files(spark: SparkSession, source: str, topic: str, folder: str, checkpoint: str,
@@ -163,9 +179,7 @@ def latest_counts(updates: DataFrame) -> DataFrame:
 def filtered_merge_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, fmt: str = "parquet",
                           options=None, trigger=None) -> StreamingQuery:
     """Valid readings of both topics merged unchanged into one output topic (exactly once)."""
-    d = decode_readings(log_stream(spark, source, [INDOOR, OUTDOOR], fmt, options))
-    keep = (F.col("status") == "ok") & F.col("sensor_id").isNotNull() & (F.col("value") > LOW) & (F.col("value") < HIGH)
-    out = d.where(keep).select("topic", "partition", "offset", "key", F.col("value_text").alias("value"))
+    out = _valid(log_stream(spark, source, [INDOOR, OUTDOOR], fmt, options)).select("topic", "partition", "offset", "key", F.col("value_text").alias("value"))
     return _start(out.writeStream.format("parquet"), checkpoint, trigger).start(sink)
 
 

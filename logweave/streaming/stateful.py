@@ -66,7 +66,7 @@ def stateful_word_count(spark: SparkSession, lines: DataFrame, sink: str, checkp
         count = (F.col("running_count") + F.coalesce("n", F.lit(0))).alias("running_count")
         counted = rows.join(earlier, "word", "left").select("line_id", "position", "word", count, "ts")
         if not started and read_if_exists(spark, sink) is not None:
-            append_new(counted, sink, ["word", "running_count"], ["word"], "running_count")
+            append_new(counted, sink, ["word", "running_count"], range_col="line_id")
         else:
             counted.write.mode("append").parquet(sink)
         started = True
