@@ -20,25 +20,34 @@ _PHONES = [
     r"\+\d{1,3}[ -]?(?:\(\d{1,4}\)[ -]?)?\d{2,4}(?:[ -]?\d{2,4}){1,4}(?!\d)",
     r"\+\d{1,3}(?: ?\(0\))?[ -]\d(?:[ -]\d{2,4}){3,5}(?!\d)",                 # +33 1 23 45 67 89
     r"\+\d{1,3}[ .]?\(?\d{1,4}\)?(?:\.\d{2,4}){2,5}(?!\d)",                    # +1.743.555.3824
-    r"(?<!\p{N}[.-])(?:1[ .-])?(?:\(\d{3}\)[ -]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",          # (743) 555-3824
+    r"(?<!\p{N}[.-])(?:1[ .-])?(?:\(\d{3}\)[ -]?\d{3}[ .-]|\d{3}[.-]\d{3}[ .-]|\d{3} \d{3}[.-])\d{4}(?!\d)",    # (743) 555-3824
     r"(?<!\p{N}[.-])(?:\(0\d{1,4}\) ?|0\d{2,4}(?: ?[/-] ?| ))(?:\d{5,8}|\d{3,4}[ -]\d{3,4})(?!\d)",  # 0171 1234567
     r"(?<!\p{N}[.-])0\d(?:[ .-]\d\d){4}(?!\d)",                                             # 01 23 45 67 89
 ]
+#: Groups with spaces only may count anything, so a word such as "call" has to introduce them.
+_SPACED = r"(?:1 )?\d{3} \d{3} \d{4}(?!\d)"
+_CALL = r"(?<=(?i:call|phone|telephone|tel|mobile|cell|fax|ring|dial|text)[^\p{L}\p{N}]{1,3})"
 _HEX = "[0-9A-Fa-f]{1,4}"
+#: A word of a name, without the "'s" of a possessive.
+_NAME_WORD = r"\p{Lu}(?:[\p{L}-]|'(?!s(?!\p{L})))++"
 _IPV4 = r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 #: What is detected, in order of precedence.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
     "secret": rf"(?<![\p{{L}}\p{{N}}_]){_SECRET_NAME}[^\s\"]{{8,}}",
     "access_key": r"(?<![\p{L}\p{N}])AKIA[A-Z0-9]{16}(?![\p{L}\p{N}])",
-    "name": rf"(?<![\p{{L}}\p{{N}}]){_TITLE}\p{{Lu}}[\p{{L}}'-]++(?: \p{{Lu}}[\p{{L}}'-]++){{0,2}}",
+    "name": rf"(?<![\p{{L}}\p{{N}}]){_TITLE}{_NAME_WORD}(?: {_NAME_WORD}){{0,2}}",
     "ipv6": rf"(?<![\p{{L}}\p{{N}}:.])(?:(?:{_HEX}:){{6}}(?:{_IPV4}|{_HEX}:{_HEX})|(?=[A-Fa-f:]*\d)[0-9A-Fa-f]{{2,4}}(?::{_HEX}){{0,6}}::"
             rf"(?:(?:{_HEX}:){{0,5}}(?:{_IPV4}|{_HEX}))?)(?![\p{{L}}\p{{N}}:])",
-    "phone": rf"(?<![\p{{N}}+])(?:{'|'.join(_PHONES)})",
+    "phone": rf"(?<![\p{{N}}+])(?:{'|'.join(_PHONES)}|{_CALL}{_SPACED})",
     "ip": rf"(?<![\d.]){_IPV4}(?!\.?\d)",
     "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
 }
 _ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+#: What a text is searched for once it introduces somebody by title: any word may be a mention of that name.
+_ANY_OR_MENTION = rf"{_ANY}|(?<![\p{{L}}\p{{N}}]){_NAME_WORD}"
+#: Every detected entity has one of these, which most texts lack and which are found much faster.
+_HINT = (rf"[0-9@]|AKIA|[A-Fa-f]:[A-Fa-f]|{_SECRET_NAME}|(?<![\p{{L}}\p{{N}}])(?=\p{{Lu}})(?:{'|'.join(_MALE + _FEMALE + _EITHER)})\.? ")
 #: A secret that is masked already: one symbol all through, perhaps with the punctuation behind it.
 _MASK = r"^([^\p{L}\p{N}])\1{5,}[^\p{L}\p{N}]{0,2}$"
 _SYMBOLS = "!#$%&*+-=?@^_~"
@@ -125,7 +134,10 @@ def surrogate(kind: Column, core: Column, attempt: Column, key: str) -> Column:
 
 
 def _parts(raw: Column) -> Column:
-    """An entity as (kind, piece): titles, names of secrets, masks and numbers that fail their check digit have kind ``keep``."""
+    """An entity as (kind, piece): titles, names of secrets, masks and numbers that fail their check digit have kind ``keep``.
+
+    A single capitalised word has kind ``mention``, as it may repeat a name.
+    """
     def part(kind: str | Column, piece: Column) -> Column:
         return F.struct((F.lit(kind) if isinstance(kind, str) else kind).alias("kind"), piece.alias("piece"))
 
@@ -142,11 +154,12 @@ def _parts(raw: Column) -> Column:
     value = F.substring(raw, F.length(label) + 1, F.length(raw))
     secret = F.array(part("keep", label), part(F.when(value.rlike(_MASK), "keep").otherwise("secret"), value))
     card = F.when(F.call_function("luhn_check", F.regexp_replace(raw, r"\D", "")), "card").otherwise("keep")
-    out = F.array(part(card, raw))
+    out = F.when(raw.rlike(f"^{_NAME_WORD}$"), F.array(part("mention", raw))).otherwise(F.array(part(card, raw)))
     whole = {kind: F.array(part(kind, raw)) for kind in ("email", "access_key", "ipv6", "phone", "ip")}
     for kind in reversed([k for k in PATTERNS if k != "card"]):
         parts = {"name": named, "secret": secret, **whole}[kind]
-        out = F.when(raw.rlike(f"^(?:{PATTERNS[kind]})$"), parts).otherwise(out)
+        shape = f"{PATTERNS[kind]}|{_SPACED}" if kind == "phone" else PATTERNS[kind]
+        out = F.when(raw.rlike(f"^(?:{shape})$"), parts).otherwise(out)
     return out
 
 
@@ -157,7 +170,7 @@ def _core(kind: Column, piece: Column) -> Column:
     groups = F.concat(head, F.array_repeat(F.lit("0"), 8 - F.size(head) - F.size(tail)), tail)
     address = F.array_join(F.transform(groups, lambda g: F.regexp_replace(g, "^0+(?=.)", "")), ":")
     return (F.when(kind == "ipv6", address).when(kind.isin("phone", "card"), F.regexp_replace(piece, r"[^\d+]", ""))
-             .when((kind == "email") | kind.startswith("name:"), F.lower(piece)).otherwise(piece))
+             .when(kind.isin("email", "mention") | kind.startswith("name:"), F.lower(piece)).otherwise(piece))
 
 
 def _formatted(kind: Column, piece: Column, new: Column) -> Column:
@@ -194,33 +207,44 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     """(row, text, n_replaced) of every row; ``row`` holds its columns, ``text`` the text with surrogates.
 
     E-mail and IP addresses, telephone and card numbers, access keys, named
-    secrets and names behind a title are replaced.  A surrogate keeps the kind,
+    secrets and names behind a title are replaced, and so is every other mention
+    of such a name, or of a part of it, in the same text.  A surrogate keeps the kind,
     separators, length and capitals of what it replaces, a valid check digit, the
     country code, and the script and gender of a name.  Telephone numbers without
-    ``+`` are found by the way their digits are grouped.  Mentions of one entity
-    get one surrogate in all documents, and different entities get different
-    ones.  Who has ``key`` can repeat the mapping.  Null texts stay null.
+    ``+`` are found by the way their digits are grouped; groups with spaces only
+    need a word such as "call" before them.  Mentions of one entity get one
+    surrogate in all documents, and different entities get different ones.  Who
+    has ``key`` can repeat the mapping.  Null texts stay null, repeated rows all
+    stay, and texts of any length are searched whole.
     """
     text = F.col("_text")
     rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("_text"))
     hashes = [F.xxhash64(F.lit(seed), text).alias(f"_h{seed}") for seed in (1, 2)]
     rows = rows.select("*", *hashes)
-    found = rows.select("_h1", "_h2", F.regexp_extract_all("_text", F.lit(_ANY), F.lit(0)).alias("found"))
+    introduces = text.rlike(PATTERNS["name"])
+    found = (F.when(introduces, F.regexp_extract_all(text, F.lit(_ANY_OR_MENTION), F.lit(0)))
+              .otherwise(F.regexp_extract_all(text, F.lit(_ANY), F.lit(0))))
+    found = rows.where(text.rlike(_HINT)).select("_h1", "_h2", found.alias("found"))
     found = found.where(F.size("found") > 0).dropDuplicates(["_h1", "_h2"])
     found = found.select("_h1", "_h2", F.posexplode("found").alias("at", "raw"))
     parts = found.select("_h1", "_h2", "at", F.posexplode(_parts(F.col("raw"))).alias("nth", "part"))
     kind, piece = F.col("part.kind"), F.col("part.piece")
     parts = materialize(parts.select("_h1", "_h2", "at", "nth", kind.alias("kind"), piece.alias("piece"), _core(kind, piece).alias("core")))
-    entities = materialize(parts.where("kind != 'keep'").select("kind", "core").distinct())
+    entities = materialize(parts.where("kind not in ('keep', 'mention')").select("kind", "core").distinct())
     mapping = assign_surrogates(entities, key)
+    # Small sides are stored before they are joined: only then are very common keys split between tasks.
+    names = materialize(parts.where("kind like 'name:%'").groupBy("_h1", "_h2", "core").agg(F.min("kind").alias("known")))
+    known = F.when(F.col("kind") == "mention", F.coalesce("known", F.lit("keep"))).otherwise(F.col("kind"))
+    parts = parts.join(names, ["_h1", "_h2", "core"], "left").withColumn("kind", known)
     new = F.when(F.col("new").isNull(), F.col("piece")).otherwise(_formatted(F.col("kind"), F.col("piece"), F.col("new")))
     in_order = F.sort_array(F.collect_list(F.struct("nth", "piece")))
     placed = (parts.join(mapping, ["kind", "core"], "left").select("_h1", "_h2", "at", "nth", "kind", new.alias("piece"))
                    .groupBy("_h1", "_h2", "at").agg(F.array_join(F.transform(in_order, lambda x: x.piece), "").alias("piece"),
                                                     F.max((F.col("kind") != "keep").cast("int")).alias("n")))
     # One text's entities in one row, like the text itself.
-    texts = placed.groupBy("_h1", "_h2").agg(F.sort_array(F.collect_list(F.struct("at", "piece"))).alias("new"), F.sum("n").alias("n"))
-    between = F.split(text, _ANY, -1)
+    texts = materialize(placed.groupBy("_h1", "_h2").agg(F.sort_array(F.collect_list(F.struct("at", "piece"))).alias("new"),
+                                                         F.sum("n").alias("n")))
+    between = F.when(introduces, F.split(text, _ANY_OR_MENTION, -1)).otherwise(F.split(text, _ANY, -1))
     whole = F.array_join(F.transform(between, lambda p, k: F.concat(p, F.coalesce(F.get("new", k)["piece"], F.lit("")))), "")
     return rows.join(texts, ["_h1", "_h2"], "left").select(
         "row", F.when(F.col("new").isNull(), text).otherwise(whole).alias("text"), F.coalesce("n", F.lit(0)).alias("n_replaced"))
