@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 _BUCKETS = 1 << 16
 #: Texts are handled in groups of about so many characters.
 _GROUP = 1 << 21
+_BETWEEN_WORDS = re.compile(r"[\W\d_]")
 UNKNOWN = "und"
 
 
@@ -49,8 +51,8 @@ def learn_languages(texts: DataFrame) -> tuple[list[str], np.ndarray]:
         for frame in frames:
             for lang, own in frame.groupby("lang")["text"]:
                 for group in _groups(own.tolist()):
-                    bucket = word_ngrams(group)[0]
-                    total[lang] = total.get(lang, 0) + np.bincount(bucket, minlength=_BUCKETS)
+                    for part in [group] if len(group) > 1 else ([block] for block in _blocks(group[0])):
+                        total[lang] = total.get(lang, 0) + np.bincount(word_ngrams(part)[0], minlength=_BUCKETS)
         for lang, n in total.items():
             at = np.flatnonzero(n)
             yield pd.DataFrame({"lang": lang, "bucket": at, "n": n[at]})
@@ -67,58 +69,131 @@ def learn_languages(texts: DataFrame) -> tuple[list[str], np.ndarray]:
     return names, np.log(table / table.sum(0)).astype(np.float32) if names else table
 
 
+def _blocks(text: str) -> Iterator[str]:
+    """A text in blocks of about ``_GROUP`` characters, cut between words; only a longer run of letters is cut itself."""
+    start = 0
+    while len(text) - start > 2 * _GROUP:
+        cut = _BETWEEN_WORDS.search(text, start + _GROUP, start + 2 * _GROUP)
+        end = cut.start() if cut else start + 2 * _GROUP
+        yield text[start:end]
+        start = end
+    yield text[start:]
+
+
 def _groups(texts: list[str]) -> Iterator[list[str]]:
-    start = size = 0
-    for k, text in enumerate(texts):
+    """The texts in groups of about ``_GROUP`` characters; one that is much longer stands alone."""
+    group, size = [], 0
+    for text in texts:
+        if group and size + len(text) > 2 * _GROUP:
+            yield group
+            group, size = [], 0
+        group.append(text)
         size += len(text)
         if size >= _GROUP:
-            yield texts[start:k + 1]
-            start, size = k + 1, 0
-    if start < len(texts):
-        yield texts[start:]
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
+
+def _word_evidence(texts: list[str], table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(evidence, text) of each word: its log likelihood by language, less the best one's, in steps of 1/16."""
+    bucket, word, text = word_ngrams(texts)
+    if not len(bucket):
+        return np.zeros((0, table.shape[1])), text
+    logs = np.add.reduceat(table[bucket], np.flatnonzero(np.diff(word, prepend=-1)), axis=0)
+    return np.round(np.maximum(logs - logs.max(1, keepdims=True), -30) * 16) / 16, text
+
+
+def _merged_evidence(text: str, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(evidence, words) of a very long text: words with equal evidence are one row, so memory doesn't grow with the text."""
+    langs = list(range(table.shape[1]))
+    total = pd.DataFrame(columns=[*langs, "n"], dtype=float)
+    for block in _blocks(text):
+        own = pd.DataFrame(_word_evidence([block], table)[0], columns=langs).assign(n=1.0)
+        own = own.groupby(langs, as_index=False, sort=False)["n"].sum()
+        total = pd.concat([total, own]).groupby(langs, as_index=False, sort=False)["n"].sum() if len(total) else own
+    return total[langs].to_numpy(float), total["n"].to_numpy(float)
+
+
+class _Words:
+    """The words of some texts, in the order of the texts, for expectation-maximisation."""
+
+    def __init__(self, evidence: np.ndarray, weight: np.ndarray, text: np.ndarray) -> None:
+        self.evidence, self.weight, self.text = evidence, weight, text
+        self.like = np.exp(evidence)
+        self.first = np.flatnonzero(np.diff(text, prepend=-1))
+        self.place = np.repeat(np.arange(len(self.first)), np.diff(np.append(self.first, len(text))))
+        self.total = np.add.reduceat(weight, self.first)
+
+    def of(self, texts: np.ndarray) -> _Words:
+        """The words of the texts for which a condition holds."""
+        own = texts[self.place]
+        return _Words(self.evidence[own], self.weight[own], self.text[own])
+
+    def fit(self, allowed: np.ndarray, rounds: int) -> tuple[np.ndarray, np.ndarray]:
+        """(proportions, log likelihood) of each text with its allowed languages."""
+        theta = allowed / allowed.sum(1, keepdims=True)
+        for _ in range(rounds):
+            part = self.like * theta[self.place]
+            part *= (self.weight / part.sum(1))[:, None]
+            theta = np.add.reduceat(part, self.first, axis=0) / self.total[:, None]
+        return theta, np.add.reduceat(self.weight * np.log((self.like * theta[self.place]).sum(1)), self.first)
+
+
+def _chosen_mixtures(words: _Words, penalty: float, rounds: int) -> np.ndarray:
+    """Each text's proportions with the languages that have the best penalised likelihood."""
+    langs = words.like.shape[1]
+    theta, value = words.fit(np.ones((len(words.first), langs)), rounds)
+    cost = penalty * np.log(words.total + 1)
+    # If all languages together gain less than a second one costs, the best single language is the answer.
+    alone = np.add.reduceat(words.evidence * words.weight[:, None], words.first, axis=0)
+    single = value - alone.max(1) <= cost
+    theta[single] = np.eye(langs)[alone[single].argmax(1)]
+    at = np.flatnonzero(~single)
+    words, value, allowed = words.of(~single) if len(at) else words, value[at], np.ones((len(at), langs), bool)
+    while len(at):
+        # Leave out one language at a time, and let the others take over its words.
+        trials = []
+        for k in range(langs):
+            rest = allowed.copy()
+            rest[:, k] = False
+            possible = allowed[:, k] & rest.any(1)
+            rest[~possible] = allowed[~possible]
+            share, left = words.fit(rest, rounds)
+            trials.append((share, np.where(possible, left, -np.inf)))
+        left = np.stack([t[1] for t in trials], 1)
+        drop = left.argmax(1)
+        better = value - left.max(1) <= cost[at]
+        rows = np.flatnonzero(better)
+        theta[at[rows]] = np.stack([t[0] for t in trials], 1)[rows, drop[rows]]
+        allowed[rows, drop[rows]] = False
+        if not len(rows):
+            break
+        words, at, value, allowed = words.of(better), at[rows], left.max(1)[rows], allowed[rows]
+    return theta
 
 
 def mixtures(texts: list[str], table: np.ndarray, rounds: int = 8, penalty: float = 2.0) -> np.ndarray:
     """Each text's language proportions; a row of zeros for a text without letters.
 
-    Expectation-maximisation treats every word as drawn from one language.  A
-    language then stays in a text's set only if leaving it out would cost more
-    log likelihood than ``penalty`` times the logarithm of the number of words.
+    Expectation-maximisation treats every word as drawn from one language.  From
+    all languages, the least useful one is then left out and the others are fitted
+    again, as long as that costs no more log likelihood than ``penalty`` times the
+    logarithm of the number of words.
     """
-    n, langs = len(texts), table.shape[1]
-    bucket, word, text = word_ngrams(texts)
-    share = np.zeros((n, langs))
-    if not len(bucket) or not langs:
+    share = np.zeros((len(texts), table.shape[1]))
+    if not table.shape[1]:
         return share
-    begin = np.flatnonzero(np.diff(word, prepend=-1))
-    like = np.add.reduceat(table[bucket], begin, axis=0).astype(np.float64)
-    like = np.exp(np.maximum(like - like.max(1, keepdims=True), -30))
-    first = np.flatnonzero(np.diff(text, prepend=-1))
-    own = text[first]
-    words = np.diff(np.append(first, len(text)))
-    place = np.repeat(np.arange(len(own)), words)
-    theta = np.full((len(own), langs), 1 / langs)
-
-    def maximise(theta: np.ndarray, rounds: int) -> np.ndarray:
-        for _ in range(rounds):
-            part = like * theta[place]
-            part /= part.sum(1, keepdims=True)
-            theta = np.add.reduceat(part, first, axis=0) / words[:, None]
-        return theta
-
-    theta = maximise(theta, rounds)
-    whole = np.add.reduceat(np.log((like * theta[place]).sum(1)), first)
-    keep = np.ones_like(theta, bool)
-    for k in range(langs):
-        without = theta.copy()
-        without[:, k] = 0
-        left = without.sum(1, keepdims=True)
-        without = np.where(left > 1e-6, without / np.maximum(left, 1e-300), 0)
-        loss = whole - np.add.reduceat(np.log(np.maximum((like * without[place]).sum(1), 1e-300)), first)
-        keep[:, k] = loss > penalty * np.log(words + 1)
-    keep[np.arange(len(own)), theta.argmax(1)] = True
-    theta = np.where(keep, theta, 0)
-    share[own] = maximise(theta / theta.sum(1, keepdims=True), 3)
+    if len(texts) == 1 and len(texts[0]) > 2 * _GROUP:
+        evidence, weight = _merged_evidence(texts[0], table)
+        text = np.zeros(len(weight), np.int64)
+    else:
+        evidence, text = _word_evidence(texts, table)
+        weight = np.ones(len(text))
+    if len(text):
+        words = _Words(evidence, weight, text)
+        share[text[words.first]] = _chosen_mixtures(words, penalty, rounds)
     return share
 
 
@@ -130,7 +205,8 @@ def identify_languages(docs: DataFrame, learn: Column, id_col: str = "doc_id", t
     ``lang_pred`` is the largest one and ``score`` its proportion.  Null texts and
     texts without letters get ``und`` and 0.  Learns from the text and non-null
     language of all rows for which ``learn``, a condition on ``doc_id``, holds;
-    without any, every text is ``und``.
+    without any, every text is ``und``.  Repeated rows all stay and count as often
+    as they occur.  Very long texts are read whole, in blocks.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
                        F.col(lang_col).alias("lang"))
