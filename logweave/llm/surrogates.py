@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,8 +47,9 @@ PATTERNS = {
 _ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 #: What a text is searched for once it introduces somebody by title: any word may be a mention of that name.
 _ANY_OR_MENTION = rf"{_ANY}|(?<![\p{{L}}\p{{N}}]){_NAME_WORD}"
-#: Every detected entity has one of these, which most texts lack and which are found much faster.
-_HINT = (rf"[0-9@]|AKIA|[A-Fa-f]:[A-Fa-f]|{_SECRET_NAME}|(?<![\p{{L}}\p{{N}}])(?=\p{{Lu}})(?:{'|'.join(_MALE + _FEMALE + _EITHER)})\.? ")
+_TITLES = _MALE + _FEMALE + _EITHER
+#: Titles that hold no other title: a text without any of these names nobody by title.
+_SHORT_TITLES = [t for t in _TITLES if not any(other != t and other in t for other in _TITLES)]
 #: A secret that is masked already: one symbol all through, perhaps with the punctuation behind it.
 _MASK = r"^([^\p{L}\p{N}])\1{5,}[^\p{L}\p{N}]{0,2}$"
 _SYMBOLS = "!#$%&*+-=?@^_~"
@@ -133,6 +135,12 @@ def surrogate(kind: Column, core: Column, attempt: Column, key: str) -> Column:
              .when((kind == "secret") & core.rlike("^[0-9a-f]+$"), F.concat(hexadecimal, more)).otherwise(F.concat(plain, more)))
 
 
+def _may_hold_entities(text: Column) -> Column:
+    """A quick test that no text with an entity fails, and most others do."""
+    titled = reduce(Column.__or__, [text.contains(title) for title in _SHORT_TITLES]) & text.rlike(_TITLE)
+    return F.coalesce(text.rlike("[0-9@=:]") | text.contains("AKIA") | titled, F.lit(False))
+
+
 def _parts(raw: Column) -> Column:
     """An entity as (kind, piece): titles, names of secrets, masks and numbers that fail their check digit have kind ``keep``.
 
@@ -224,7 +232,7 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     introduces = text.rlike(PATTERNS["name"])
     found = (F.when(introduces, F.regexp_extract_all(text, F.lit(_ANY_OR_MENTION), F.lit(0)))
               .otherwise(F.regexp_extract_all(text, F.lit(_ANY), F.lit(0))))
-    found = rows.where(text.rlike(_HINT)).select("_h1", "_h2", found.alias("found"))
+    found = rows.where(_may_hold_entities(text)).select("_h1", "_h2", found.alias("found"))
     found = found.where(F.size("found") > 0).dropDuplicates(["_h1", "_h2"])
     found = found.select("_h1", "_h2", F.posexplode("found").alias("at", "raw"))
     parts = found.select("_h1", "_h2", "at", F.posexplode(_parts(F.col("raw"))).alias("nth", "part"))
@@ -246,5 +254,7 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
                                                          F.sum("n").alias("n")))
     between = F.when(introduces, F.split(text, _ANY_OR_MENTION, -1)).otherwise(F.split(text, _ANY, -1))
     whole = F.array_join(F.transform(between, lambda p, k: F.concat(p, F.coalesce(F.get("new", k)["piece"], F.lit("")))), "")
-    return rows.join(texts, ["_h1", "_h2"], "left").select(
+    # Other texts stay where they are.  A merge join keeps long lists of entities out of broadcasts.
+    changed = rows.where(_may_hold_entities(text)).join(texts.hint("merge"), ["_h1", "_h2"], "left").select(
         "row", F.when(F.col("new").isNull(), text).otherwise(whole).alias("text"), F.coalesce("n", F.lit(0)).alias("n_replaced"))
+    return changed.unionAll(rows.where(~_may_hold_entities(text)).select("row", text.alias("text"), F.lit(0).alias("n_replaced")))
