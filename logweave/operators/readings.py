@@ -52,14 +52,22 @@ def decode_mixed_times(log: DataFrame) -> DataFrame:
     """Readings whose time is either epoch milliseconds or a date-time array in UTC.
 
     Records without an id, a sensor id, a numeric value or a time in one of the two
-    forms are left out.  Only values without a number as time are parsed again.
+    forms are left out.  Every value is parsed once, whichever form its time has.
     """
-    d = decode_readings(log).where("status = 'ok' and reading_id is not null and sensor_id is not null and value is not null")
-    time = F.try_variant_get(F.try_parse_json(F.when(F.col("t_ms").isNull(), F.col("value_text"))), "$.timestamp", "variant")
-    parts = F.when(F.schema_of_variant(time) == "ARRAY<BIGINT>", F.try_variant_get(time, "$", "array<bigint>"))
-    micros = F.coalesce(F.col("t_ms") * 1000, micros_of_parts(parts))
-    return d.select("topic", "partition", "offset", "reading_id", "sensor_id", "value",
-                    F.timestamp_micros(micros).alias("reading_time")).where("reading_time is not null")
+    text = log.select("topic", "partition", "offset", F.col("value").cast("string").alias("value_text"))
+    parsed = with_parsed(text, "value_text", "id string, sensorId string, value double, timestamp variant", "_j")
+    # Each step comes from a one-element generator, so it runs once per record: the optimizer
+    # would copy it to every place that names it, and the steps together name them hundreds of times.
+    d = parsed.select("topic", "partition", "offset", F.inline(F.array("_j"))).where(
+        "_ok and id is not null and sensorId is not null and value is not null")
+    kind = F.schema_of_variant("timestamp")
+    millis = F.when(kind == "BIGINT", F.try_variant_get("timestamp", "$", "bigint"))
+    parts = F.when(kind == "ARRAY<BIGINT>", F.try_variant_get("timestamp", "$", "array<bigint>"))
+    d = d.select("*", F.inline(F.array(F.struct(millis.alias("_millis"), parts.alias("_parts")))))
+    micros = F.coalesce(F.col("_millis") * 1000, micros_of_parts("_parts"))
+    d = d.select("*", F.explode(F.array(F.timestamp_micros(micros))).alias("reading_time"))
+    return d.select("topic", "partition", "offset", F.col("id").alias("reading_id"), F.col("sensorId").alias("sensor_id"),
+                    "value", "reading_time").where("reading_time is not null")
 
 
 def in_bounds(value: Column | str, low: float = LOW, high: float = HIGH) -> Column:

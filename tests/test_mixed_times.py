@@ -30,3 +30,10 @@ def test_times_in_either_form(spark, zone):
     epoch = datetime(1970, 1, 1)
     want = {k: round((t - epoch).total_seconds() * 1_000_000) for k, t in enumerate(GOOD.values())}
     assert {r.offset: r.t for r in found} == want
+
+
+def test_each_value_is_parsed_once(spark):
+    log = spark.createDataFrame([("t", 0, 0, "{}")], "topic string, partition int, offset long, value string")
+    plan = decode_mixed_times(log)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1
+    assert plan.count("parseJson(") <= 2  # for an id or a sensor id that looks like a number
