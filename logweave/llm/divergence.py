@@ -17,8 +17,8 @@ from logweave.session import materialize
 
 #: Of the ASCII bytes only letters belong to a term, in lower case; all others end one.
 _FOLD = bytes(b if b > 127 else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(256))
-#: Counted terms that a task holds before it hands them on.
-_HELD = 500_000
+#: Counted terms that a task holds before it hands them on; Spark adds them up further before the shuffle.
+_HELD = 250_000
 
 
 def count_terms(docs: DataFrame, lang_col: str = "lang", source_col: str = "source",
@@ -27,31 +27,39 @@ def count_terms(docs: DataFrame, lang_col: str = "lang", source_col: str = "sour
 
     Every task adds up its own documents first, so a frequent term is a few rows.
     """
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        groups: dict[tuple[str, str], tuple[Counter, Counter]] = {}
-        for batch in batches:
-            for lang, source, text in batch.itertuples(index=False):
-                terms = Counter(text.encode().translate(_FOLD).split())
-                n, docs_ = groups.setdefault((lang, source), (Counter(), Counter()))
-                n.update(terms)
-                docs_.update(terms.keys())
-                if len(n) > _HELD:
-                    yield _counted({(lang, source): groups.pop((lang, source))})
-            if sum(len(n) for n, _ in groups.values()) > _HELD:
-                yield _counted(groups)
-                groups = {}
-        yield _counted(groups)
-
     texts = docs.select(*(F.coalesce(F.col(c), F.lit("")).alias(name) for c, name in
                           ((lang_col, "lang"), (source_col, "source"), (text_col, "text"))))
-    parts = texts.mapInPandas(count, "lang string, source string, term string, n long, docs long")
+    parts = texts.mapInPandas(count_batches, "lang string, source string, term string, n long, docs long")
     return parts.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
 
 
+def count_batches(batches: Iterator[pd.DataFrame], most: int = _HELD) -> Iterator[pd.DataFrame]:
+    """Counts of (lang, source, text) rows, handed on whenever all groups together hold more than ``most`` terms."""
+    groups: dict[tuple[str, str], tuple[Counter, Counter]] = {}
+    held = 0
+    for batch in batches:
+        for lang, source, text in batch.itertuples(index=False):
+            terms = text.encode().translate(_FOLD).split()
+            n, docs = groups.setdefault((lang, source), (Counter(), Counter()))
+            held -= len(n)
+            n.update(terms)
+            docs.update(set(terms))
+            held += len(n)
+            if held > most:
+                yield _counted(groups)
+                groups, held = {}, 0
+    yield _counted(groups)
+
+
 def _counted(groups: dict[tuple[str, str], tuple[Counter, Counter]]) -> pd.DataFrame:
-    rows = [(lang, source, term.decode(), times, docs[term])
-            for (lang, source), (n, docs) in groups.items() for term, times in n.items()]
-    return pd.DataFrame(rows, columns=["lang", "source", "term", "n", "docs"])
+    columns: dict[str, list] = {"lang": [], "source": [], "term": [], "n": [], "docs": []}
+    for (lang, source), (n, docs) in groups.items():
+        columns["lang"] += [lang] * len(n)
+        columns["source"] += [source] * len(n)
+        columns["term"] += map(bytes.decode, n)
+        columns["n"] += n.values()
+        columns["docs"] += map(docs.__getitem__, n)
+    return pd.DataFrame(columns)
 
 
 def share(count: str, total: str, terms: str) -> Column:

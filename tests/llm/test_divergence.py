@@ -4,9 +4,10 @@ import random
 import re
 from collections import Counter
 
+import pandas as pd
 from pyspark.sql import functions as F
 
-from logweave.llm.divergence import source_divergence
+from logweave.llm.divergence import count_batches, source_divergence
 
 SCHEMA = "doc_id long, lang string, source string, text string"
 
@@ -56,3 +57,11 @@ def test_divergence_equals_sums_over_all_terms(spark):
         assert len(found) == len(set(found))
         assert {tuple(r) for r in found} == slow_divergence(rows, min_docs, top)
     assert source_divergence(docs.limit(0)).count() == 0
+
+
+def test_counts_are_handed_on_however_many_groups_share_them():
+    rows = pd.DataFrame([("x", f"s{k}", f"common word{chr(97 + k % 26)} common") for k in range(500)], columns=["lang", "source", "text"])
+    parts = list(count_batches(iter([rows]), most=20))
+    assert max(map(len, parts)) <= 22
+    counted = pd.concat(parts).groupby("term")[["n", "docs"]].sum()
+    assert tuple(counted.loc["common"]) == (1000, 500) and counted["n"].sum() == 1500
