@@ -68,7 +68,9 @@ def with_parsed(df: DataFrame, text: Column | str, schema: str, out: str) -> Dat
            .otherwise(is_json_object(tc)))
     named = [f.split() for f in schema.split(", ")]
     fields = [(_only_text(r[name], tc, name) if kind == "string" else r[name]).alias(name) for name, kind in named]
-    return parsed.withColumn(out, F.struct(*fields, ok.alias("_ok"))).drop(raw, "_text_" + out)
+    # The tests of the fields come from a generator as well, so they too run once, however often a field is named.
+    checked = F.explode(F.array(F.struct(*fields, ok.alias("_ok")))).alias(out)
+    return parsed.select("*", checked).drop(raw, "_text_" + out)
 
 
 # Everything up to a number outside strings, and that number.

@@ -92,15 +92,16 @@ def window_start(t_ms: Column | str, size_ms: int = WINDOW_MS) -> Column:
 
 
 def with_lateness(valid: DataFrame, size_ms: int = WINDOW_MS, grace_ms: int = 0,
-                  offset_block: int = OFFSET_BLOCK) -> DataFrame:
+                  offset_block: int = OFFSET_BLOCK, once: bool = False) -> DataFrame:
     """Add ``window_ms``, ``stream_ms`` (largest earlier-offset time in the partition) and ``late``.
 
     The running maximum is a blocked prefix scan over offsets, so a busy log
-    partition is spread over many tasks.
+    partition is spread over many tasks.  With ``once``, a record that was
+    delivered again counts once.
     """
     df = valid.withColumn("window_ms", window_start("t_ms", size_ms))
     df = running_max_before(df, ["topic", "partition"], "offset", "t_ms",
-                            F.floor(F.col("offset") / F.lit(offset_block)), out="stream_ms")
+                            F.floor(F.col("offset") / F.lit(offset_block)), out="stream_ms", once=once)
     late = F.coalesce(F.col("stream_ms") >= F.col("window_ms") + F.lit(size_ms + grace_ms), F.lit(False))
     return df.withColumn("late", late)
 

@@ -30,18 +30,21 @@ def _cols(names: Sequence[str]) -> list[Column]:
 
 def running_max_before(df: DataFrame, keys: Sequence[str], order: str, value: str,
                        block: Column, out: str = "prior_max",
-                       where: Column | None = None) -> DataFrame:
+                       where: Column | None = None, once: bool = False) -> DataFrame:
     """Add ``out`` = max of ``value`` over earlier rows (by ``order``) of the same key.
 
     ``block`` must be a non-decreasing function of ``order`` within a key, such as
     ``offset div 1048576``.  Only rows where ``where`` holds contribute (all rows
-    receive a value); rows without an earlier contributing row get null.
+    receive a value); rows without an earlier contributing row get null.  With
+    ``once``, only the first of a key's rows with the same ``order`` stays.
     """
     keys = list(keys)
     contrib = F.when(where, F.col(value)) if where is not None else F.col(value)
     b = df.withColumns({"_blk": block, "_contrib": contrib})
     part = Window.partitionBy(*keys, "_blk")
+    again = F.lag(order).over(part.orderBy(order)).eqNullSafe(F.col(order)) if once else F.lit(False)
     b = b.withColumns({
+        "_again": again,
         "_inner": F.max("_contrib").over(part.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)),
         # The block summary comes from the windowed rows, so the summary and the
         # rows share one shuffle instead of reading and decoding the input twice.
@@ -50,7 +53,7 @@ def running_max_before(df: DataFrame, keys: Sequence[str], order: str, value: st
     summary = b.groupBy(*keys, "_blk").agg(F.max("_bmax").alias("_bmax"))
     carry_w = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.withColumn("_carry", F.max("_bmax").over(carry_w)).drop("_bmax")
-    return (b.drop("_bmax").join(summary, [*keys, "_blk"], "left")
+    return (b.where(~F.col("_again")).drop("_again", "_bmax").join(summary, [*keys, "_blk"], "left")
              .withColumn(out, F.greatest("_carry", "_inner"))
              .drop("_blk", "_contrib", "_inner", "_carry"))
 

@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logweave.operators.readings import WINDOW_MS, decode_readings, valid_readings, with_lateness
-from logweave.session import delete_folder
+from logweave.session import delete_folder, discard, materialize
 from logweave.sources.topics import read_topic
 from logweave.streaming.sinks import append_new, read_if_exists
 
 PROGRESS = "topic string, partition int, next_offset long, max_ms long"
 WINDOWS = ("topic string, sensor_id string, window_ms long, n long, total double, min_value double, max_value double, "
            "last struct<t_ms:long,timestamp:timestamp,partition:int,offset:long,value:double>, updated boolean, closed boolean")
+RECORD = ["topic", "partition", "offset", "timestamp", "status", "sensor_id", "value", "t_ms"]
 PROGRESS_KEY = ["topic", "partition"]
 WINDOW_KEY = ["topic", "sensor_id", "window_ms"]
 
@@ -68,17 +69,15 @@ def first_progress(spark: SparkSession, partitions: Mapping[str, int]) -> DataFr
     return spark.createDataFrame(rows, PROGRESS)
 
 
-def merge_batch(batch: DataFrame, progress: DataFrame, windows: DataFrame,
+def merge_batch(records: DataFrame, progress: DataFrame, windows: DataFrame,
                 size_ms: int = WINDOW_MS) -> tuple[DataFrame, DataFrame]:
-    """(progress, windows) after the records of ``batch``, given both before it."""
-    valid = valid_readings(decode_readings(batch)).select(
-        "topic", "partition", "offset", "timestamp", "sensor_id", "value", "t_ms").dropDuplicates(
-        ["topic", "partition", "offset"])
+    """(progress, windows) after a batch of decoded ``records``, which are read several times, given both before it."""
+    valid = valid_readings(records).drop("status")
     # One row per partition of the log, so it is small whatever the readings are.
     before = F.broadcast(progress)
     in_time = (~F.col("late") & (F.col("offset") >= F.coalesce("next_offset", F.lit(0)))
                & ~F.coalesce(F.col("max_ms") >= F.col("window_ms") + size_ms, F.lit(False)))
-    fresh = (with_lateness(valid, size_ms).join(before, PROGRESS_KEY, "left").where(in_time)
+    fresh = (with_lateness(valid, size_ms, once=True).join(before, PROGRESS_KEY, "left").where(in_time)
              .groupBy(*WINDOW_KEY)
              .agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("total"), F.min("value").alias("min_value"),
                   F.max("value").alias("max_value"),
@@ -88,7 +87,7 @@ def merge_batch(batch: DataFrame, progress: DataFrame, windows: DataFrame,
               .agg(F.sum("n").alias("n"), F.sum("total").alias("total"), F.min("min_value").alias("min_value"),
                    F.max("max_value").alias("max_value"), F.max("last").alias("last"),
                    F.bool_or("updated").alias("updated")))
-    read = batch.groupBy(*PROGRESS_KEY).agg((F.max("offset") + 1).alias("next_offset"))
+    read = records.groupBy(*PROGRESS_KEY).agg((F.max("offset") + 1).alias("next_offset"))
     times = valid.groupBy(*PROGRESS_KEY).agg(F.max("t_ms").alias("max_ms"))
     progress = (progress.unionByName(read, allowMissingColumns=True).unionByName(times, allowMissingColumns=True)
                 .groupBy(*PROGRESS_KEY).agg(F.max("next_offset").alias("next_offset"), F.max("max_ms").alias("max_ms")))
@@ -120,10 +119,13 @@ def advance(tables: BatchTables, batch: DataFrame, batch_id: int, partitions: Ma
     else:
         progress = tables.read("progress", batch_id - 1, PROGRESS)
     known = tables.read("windows", batch_id - 1, WINDOWS).where("not closed").drop("closed")
-    progress, windows = merge_batch(batch, progress, known, size_ms)
+    # Stored narrow, so that the JSON of a record is parsed once and not for every use of its fields.
+    records = materialize(decode_readings(batch).select(*RECORD))
+    progress, windows = merge_batch(records, progress, known, size_ms)
     progress = tables.write("progress", batch_id, progress, PROGRESS_KEY)
-    return progress, tables.write("windows", batch_id, mark_closed(windows, closing_times(progress), size_ms),
-                                  WINDOW_KEY)
+    windows = tables.write("windows", batch_id, mark_closed(windows, closing_times(progress), size_ms), WINDOW_KEY)
+    discard(records)
+    return progress, windows
 
 
 def window_stats_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,

@@ -11,7 +11,7 @@ from logs import BASE_MS, make_log, reading_value
 from logweave.plans import sensors
 from logweave.sources.tables import load_table
 from logweave.streaming.heating import finish_bill, heating_bill_stream, published_lines
-from logweave.streaming.windows import window_results, window_stats_stream
+from logweave.streaming.windows import BatchTables, advance, window_results, window_stats_stream
 
 OPTIONS = {"maxFilesPerTrigger": "1", "recursiveFileLookup": "true"}
 NOW = {"availableNow": True}
@@ -84,3 +84,21 @@ def test_redelivered_records_and_slow_partitions(spark, scratch):
         assert published == (i == 1)
     assert [(r.window_ms - BASE_MS, r.n, r.total, r.last_value) for r in final] == [(0, 2, 50.0, 30.0),
                                                                                    (5000, 1, 22.0, 22.0)]
+
+
+def test_each_record_of_a_batch_is_parsed_once(spark, scratch):
+    # Made-up readings: the second comes twice, and the last one is late.
+    times = [(0, 1000), (1, 2000), (1, 2000), (2, 6000), (3, 3000)]
+    log = make_log(spark, [("temp-indoor", 0, offset, "s1", reading_value("s1", 20.0, BASE_MS + t), BASE_MS + t)
+                           for offset, t in times])
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(value):
+        read.add(1)
+        return value
+    batch = log.withColumn("value", F.udf(counted, "binary").asNondeterministic()("value"))
+    progress, windows = advance(BatchTables(spark, scratch), batch, 0, {"temp-indoor": 1})
+    assert [(r.window_ms - BASE_MS, r.n, r.closed) for r in windows.orderBy("window_ms").collect()] == [
+        (0, 2, True), (5000, 1, False)]
+    assert [(r.next_offset, r.max_ms - BASE_MS) for r in progress.collect()] == [(4, 6000)]
+    assert read.value == len(times)

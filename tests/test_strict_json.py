@@ -26,3 +26,11 @@ def test_text_fields_hold_text(spark, value, kept):
     reading = with_parsed(rows, "t", READING_SCHEMA, "r").select("r.id", "r.sensorId", "r._ok").first()
     assert tuple(reading) == (kept, kept, True)
     assert with_parsed(rows, "t", QUOTE_SCHEMA, "q").select("q.symbol").first()[0] == kept
+
+
+def test_fields_are_checked_once_however_often_they_are_named(spark):
+    rows = spark.createDataFrame([(GOOD,)], "t string")
+    sensor = with_parsed(rows, "t", READING_SCHEMA, "r").where("r.sensorId is not null and length(r.sensorId) < 9")
+    used = sensor.selectExpr("r.sensorId", "upper(r.sensorId) name", "r.id")
+    assert used.first().name == "S"
+    assert used._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 2  # one for each text field
